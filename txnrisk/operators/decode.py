@@ -14,6 +14,7 @@ from txnrisk.functions.payloads import (
     payload_text,
     undecodable_reason,
 )
+from txnrisk.functions.columns import select_once
 from txnrisk.functions.times import parse_event_time
 from txnrisk.schemas import TXN_FIELDS, WIRE_TXN
 
@@ -29,15 +30,16 @@ def decode(records: DataFrame, keep: Sequence[str] = RECORD_ID) -> DataFrame:
     fields are read in the next.
     """
     text = payload_text("value")
-    parsed = records.select(
-        *keep,
-        F.when(ends_like_object(text), F.from_json(text, WIRE_TXN, STRICT_JSON)).alias("_txn"),
-        text.alias("_text"),
+    parsed = select_once(
+        records,
+        tuple(keep),
+        _txn=F.when(ends_like_object(text), F.from_json(text, WIRE_TXN, STRICT_JSON)),
+        _text=text,
     )
-    fields = [F.col(f"_txn.{name}").alias(name) for name in TXN_FIELDS]
-    fields[2] = json_number_amount(F.col("_text"), F.col("_txn.amount")).alias("amount")
-    fields[5] = parse_event_time(F.col("_txn.event_time")).alias("event_time")
-    return parsed.select(*keep, *fields)
+    fields = {name: F.col(f"_txn.{name}") for name in TXN_FIELDS}
+    fields["amount"] = json_number_amount(F.col("_text"), F.col("_txn.amount"))
+    fields["event_time"] = parse_event_time(F.col("_txn.event_time"))
+    return select_once(parsed, tuple(keep), **fields)
 
 
 def quarantine(records: DataFrame) -> DataFrame:

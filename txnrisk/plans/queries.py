@@ -44,6 +44,7 @@ from txnrisk.sources.tables import (
     read_raw_transactions,
     read_score_models,
     read_topic_records,
+    spread,
 )
 from txnrisk.streaming.jobs import start_decode_job, start_feature_job, start_scoring_job
 from txnrisk.streaming.metrics import FEATURE_FIGURE, SCORING_FIGURE, StageMetrics
@@ -57,11 +58,11 @@ RESTART_CUT = "2026-01-16 00:00:00"
 
 
 def _topic(spark: SparkSession, tables: str) -> DataFrame:
-    return read_topic_records(spark, table_path(tables, "txn_messages"))
+    return spread(read_topic_records(spark, table_path(tables, "txn_messages")))
 
 
 def _raw(spark: SparkSession, tables: str) -> DataFrame:
-    return read_raw_transactions(spark, table_path(tables, "raw_txns"))
+    return spread(read_raw_transactions(spark, table_path(tables, "raw_txns")))
 
 
 def _store(spark: SparkSession, tables: str) -> DataFrame:
@@ -151,7 +152,7 @@ def clean_amounts_query(spark: SparkSession, tables: str) -> DataFrame:
 
 def read_json_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Landed JSON lines parsed to transaction rows, amount kept as text."""
-    return parse_json_lines(read_lines_table(spark, table_path(tables, "txn_lines")))
+    return parse_json_lines(spread(read_lines_table(spark, table_path(tables, "txn_lines"))))
 
 
 def topic_user_spend(spark: SparkSession, tables: str) -> DataFrame:

@@ -9,6 +9,7 @@ from txnrisk.sources.tables import (
     read_score_models,
     read_table,
     read_topic_records,
+    spread,
 )
 
 __all__ = [
@@ -21,4 +22,5 @@ __all__ = [
     "read_score_models",
     "read_table",
     "read_topic_records",
+    "spread",
 ]

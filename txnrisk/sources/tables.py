@@ -37,3 +37,20 @@ def read_feature_store(spark: SparkSession, path: str) -> DataFrame:
 def read_score_models(spark: SparkSession, path: str) -> DataFrame:
     """The coefficients table of fixed fraud models."""
     return read_table(spark, path, SCORE_MODEL)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input that arrives in fewer splits than there are cores.
+
+    A table stored as one large row group is read by one task; CPU-heavy
+    steps after it (JSON decoding) would then run on one core. Such an input
+    is redistributed round-robin. Inputs with at least as many splits as
+    cores, the normal case for large tables, are returned unchanged, with no
+    shuffle.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
