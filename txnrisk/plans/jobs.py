@@ -52,7 +52,13 @@ def export_spend(lines: DataFrame) -> DataFrame:
 
 def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
     """Read a spend CSV export back with its declared schema."""
-    return spark.read.schema(USER_SPEND).option("header", True).csv(path)
+    return (
+        spark.read.schema(USER_SPEND)
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def spend_export_job(spark: SparkSession, src: str, dst: str, preview_rows: int = 5) -> list[Row]:

@@ -53,11 +53,19 @@ def write_csv(df: DataFrame, path: str, order_by: str | None = None, inputs: Ite
     """CSV with a header row, replacing earlier output.
 
     With ``order_by`` the rows are range-partitioned and sorted, so the part
-    files, read in name order, hold the rows in key order.
+    files, read in name order, hold the rows in key order. Values are written
+    as they are: Spark's CSV writer would otherwise trim white space around
+    text, merging ids such as ``"u7 "`` and ``"u7"``.
     """
     check_no_overlap(path, inputs)
     out = df.orderBy(F.col(order_by).asc_nulls_last()) if order_by else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    (
+        out.write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def preview(df: DataFrame, n: int = 10, order_by: str | Column | None = None) -> DataFrame:
