@@ -171,3 +171,22 @@ def test_scoring_stream_publishes_json_predictions(spark, scratch):
     assert a["prediction"] == pred and a["probability"] == pytest.approx(prob, rel=1e-12)
     frauds = sum(v for _, _, name, v in run.metrics.rows() if name == "frauds_detected")
     assert frauds == sum(1 for m in msgs if m["prediction"] == 1.0)
+
+
+def test_scoring_stream_accepts_a_saved_mllib_pipeline(spark, scratch):
+    from txnrisk.operators.labels import label_by_threshold
+    from txnrisk.operators.training import load_model, save_model, train
+    from txnrisk.schemas import FEATURE_ROW
+
+    w = dt.datetime(2024, 1, 1)
+    rows = [(w, w, f"u{i}", float(s), 1, float(s)) for i, s in enumerate(range(0, 30000, 500))]
+    save_model(train(label_by_threshold(spark.createDataFrame(rows, FEATURE_ROW))), f"{scratch}/model")
+    events = [(1, "a", at(0, 1), 25000.0, at(0, 1)), (1, "b", at(0, 2), 30.0, at(0, 2)), (1, "z", at(15), 1.0, at(15))]
+    topic(spark, events).write.parquet(f"{scratch}/in")
+    run = start_scoring_job(
+        topic_file_stream(spark, f"{scratch}/in"), load_model(f"{scratch}/model"), f"{scratch}/ck",
+        topic_table=f"{scratch}/topic", predictions_table=f"{scratch}/preds", available_now=True,
+    ).finish()
+    preds = {r.user_id: r.prediction for r in spark.read.parquet(f"{scratch}/preds").collect()}
+    assert preds == {"a": 1.0, "b": 0.0}
+    assert sum(v for _, _, name, v in run.metrics.rows() if name == "frauds_detected") == 1

@@ -15,6 +15,7 @@ from txnrisk.operators.scoring import (
     prediction_messages,
     prediction_view,
     score,
+    score_with,
 )
 from txnrisk.operators.spend import user_spend
 from txnrisk.operators.summaries import feature_summary, score_summary
@@ -35,6 +36,7 @@ __all__ = [
     "quarantine",
     "score",
     "score_summary",
+    "score_with",
     "training_rows",
     "usable_features",
     "user_spend",

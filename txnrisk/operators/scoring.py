@@ -65,6 +65,20 @@ def score(df: DataFrame, model: LinearModel, skip_unusable: bool = True) -> Data
     ).drop("_p")
 
 
+def score_with(df: DataFrame, model) -> DataFrame:
+    """Score with fixed coefficients (:class:`LinearModel`) or a fitted MLlib pipeline.
+
+    A pipeline (assembler + classifier, as :func:`txnrisk.operators.training.train`
+    fits) is applied with ``transform``; its probability vector becomes an
+    array. Rows with a null or NaN feature are skipped either way.
+    """
+    if isinstance(model, LinearModel):
+        return score(df, model)
+    from txnrisk.operators.training import mllib_predictions
+
+    return mllib_predictions(model, usable_features(df, FEATURES))
+
+
 def prediction_view(df: DataFrame, keep_window: bool = True) -> DataFrame:
     """The published prediction columns, optionally with the window bounds."""
     cols = PREDICTION_COLUMNS if keep_window else PREDICTION_COLUMNS[2:]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.operators.decode import decode
-from txnrisk.operators.scoring import LinearModel, prediction_messages, prediction_view, score
+from txnrisk.operators.scoring import prediction_messages, prediction_view, score_with
 from txnrisk.operators.windows import window_features
 from txnrisk.schemas import LATENESS, PREDICTION_TOPIC, SERVING_WINDOW, TRAINING_WINDOW
 from txnrisk.sinks.kafka import publish
@@ -109,17 +109,19 @@ def start_feature_job(
     return StreamRun(_start(writer, checkpoint, available_now, query_name), metrics)
 
 
-def scoring_stream(
-    records: DataFrame, model: LinearModel, duration: str = SERVING_WINDOW, lateness: str = LATENESS
-) -> DataFrame:
-    """Scored serving features of a topic stream, with window bounds."""
+def scoring_stream(records: DataFrame, model, duration: str = SERVING_WINDOW, lateness: str = LATENESS) -> DataFrame:
+    """Scored serving features of a topic stream, with window bounds.
+
+    ``model`` is a :class:`~txnrisk.operators.scoring.LinearModel` or a fitted
+    MLlib pipeline, loaded once before the stream starts.
+    """
     features = window_features(decode(records, keep=()), duration, average="per_row", lateness=lateness)
-    return prediction_view(score(features, model))
+    return prediction_view(score_with(features, model))
 
 
 def start_scoring_job(
     records: DataFrame,
-    model: LinearModel,
+    model,
     checkpoint: str,
     *,
     topic: str = PREDICTION_TOPIC,
@@ -136,8 +138,9 @@ def start_scoring_job(
 
     Messages go to ``servers`` (Kafka) or, offline, to ``topic_table``;
     ``predictions_table`` optionally keeps the scored rows with their window.
-    The model is fixed when the job starts. Nothing is published for an empty
-    batch; publishing is at least once.
+    The model (fixed coefficients or a fitted MLlib pipeline) is fixed when
+    the job starts. Nothing is published for an empty batch; publishing is at
+    least once.
     """
     metrics = metrics or StageMetrics(SCORING_FIGURE)
 
