@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.times import truncate_to_millis
-from txnrisk.operators.windows import AVERAGES
+from txnrisk.operators.windows import features_from_partials
 from txnrisk.schemas import FEATURE_COLUMNS
+from txnrisk.session import cut_lineage
 
 
 def batch_watermarks(per_batch_max: DataFrame, lateness: str) -> DataFrame:
@@ -62,6 +63,9 @@ def late_cut(
     as the stream does. One row per (window, user, late) with ``spend``,
     ``rows``, ``amounts`` (non-null amounts) and ``final_watermark``; feed it
     to :func:`kept_features` and :func:`late_row_count`.
+
+    The partials feed both the batch watermarks and the late test; they are
+    checkpointed so the input is read and decoded once, not once per consumer.
     """
     timed = rows.where(F.col(time_col).isNotNull())
     groups = timed.groupBy(
@@ -74,6 +78,7 @@ def late_cut(
         F.count(amount).alias("amounts"),
         F.max(truncate_to_millis(time_col)).alias("max_time"),
     )
+    groups = cut_lineage(groups)
     marks = batch_watermarks(groups.groupBy("batch").agg(F.max("max_time").alias("max_time")), lateness)
     # One row per arrival batch: adaptive execution broadcasts it when small
     # and falls back to a shuffle join otherwise.
@@ -90,18 +95,8 @@ def late_cut(
 
 def kept_features(cut: DataFrame, average: str = "non_null") -> DataFrame:
     """Feature rows of the windows the stream emits, from :func:`late_cut` output."""
-    if average not in AVERAGES:
-        raise ValueError(f"average must be one of {AVERAGES}, got {average!r}")
     kept = cut.where(~F.col("late") & (F.col("window.end") <= F.col("final_watermark")))
-    divisor = F.col("amounts") if average == "non_null" else F.col("rows")
-    return kept.select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "user_id",
-        F.col("spend").alias("total_spend"),
-        F.col("rows").cast("long").alias("transaction_count"),
-        F.try_divide(F.col("spend"), divisor).alias("avg_amount"),
-    ).select(*FEATURE_COLUMNS)
+    return features_from_partials(kept, average).select(*FEATURE_COLUMNS)
 
 
 def late_row_count(cut: DataFrame) -> int:

@@ -47,3 +47,48 @@ def window_features(
         F.col("window.end").alias("window_end"),
         *FEATURE_COLUMNS[2:],
     )
+
+
+def window_partials(
+    df: DataFrame,
+    duration: str,
+    *,
+    time_col: str = "event_time",
+    key: str = "user_id",
+    amount: str = "amount",
+) -> DataFrame:
+    """Per (window, user): ``spend``, ``rows`` and ``amounts`` (non-null amounts).
+
+    Partials combine by addition, so coarser windows whose width is a multiple
+    of ``duration`` can be rolled up from them without reading the rows again.
+    """
+    return df.groupBy(F.window(time_col, duration).alias("window"), F.col(key).alias("user_id")).agg(
+        F.sum(amount).alias("spend"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count(amount).alias("amounts"),
+    )
+
+
+def rollup_partials(partials: DataFrame, duration: str) -> DataFrame:
+    """Combine window partials into epoch-aligned windows of ``duration``."""
+    coarse = F.window(F.col("window.start"), duration).alias("window")
+    return partials.groupBy(coarse, "user_id").agg(
+        F.sum("spend").alias("spend"),
+        F.sum("rows").alias("rows"),
+        F.sum("amounts").alias("amounts"),
+    )
+
+
+def features_from_partials(partials: DataFrame, average: str = "non_null") -> DataFrame:
+    """Feature rows from window partials (see :func:`window_features` for ``average``)."""
+    if average not in AVERAGES:
+        raise ValueError(f"average must be one of {AVERAGES}, got {average!r}")
+    divisor = F.col("amounts") if average == "non_null" else F.col("rows")
+    return partials.select(
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        "user_id",
+        F.col("spend").alias("total_spend"),
+        F.col("rows").cast("long").alias("transaction_count"),
+        F.try_divide(F.col("spend"), divisor).alias("avg_amount"),
+    )

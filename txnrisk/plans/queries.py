@@ -35,7 +35,8 @@ from txnrisk.schemas import (
     SERVING_WINDOW,
     TRAINING_WINDOW,
 )
-from txnrisk.session import run_folder, table_path
+from txnrisk.operators.windows import features_from_partials, rollup_partials, window_partials
+from txnrisk.session import cut_lineage, run_folder, table_path
 from txnrisk.sinks.files import check_output, schema_rows, write_table
 from txnrisk.sinks.kafka import publish
 from txnrisk.sources.tables import (
@@ -229,11 +230,13 @@ def train_fraud_model(spark: SparkSession, tables: str, threshold: float = LABEL
 
 def train_and_score(spark: SparkSession, tables: str, threshold: float = LABEL_THRESHOLD) -> DataFrame:
     """Train on 5-minute topic features, save and reload, score 30-second features."""
-    topic = _topic(spark, tables)
-    training = jobs.training_frame(jobs.topic_features(topic, TRAINING_WINDOW), threshold)
+    # One decode of the topic: 30-second partials serve as they are and roll
+    # up exactly into the 5-minute training windows.
+    partials = cut_lineage(window_partials(decode(_topic(spark, tables), keep=()), SERVING_WINDOW))
+    training = jobs.training_frame(features_from_partials(rollup_partials(partials, TRAINING_WINDOW)), threshold)
     model_path = f"{run_folder(spark, 'model')}/fraud_model"
     save_model(train(training), model_path)
-    serving = usable_features(jobs.topic_features(topic, SERVING_WINDOW, average="per_row"))
+    serving = usable_features(features_from_partials(partials, average="per_row"))
     return mllib_predictions(load_model(model_path), serving, keep=FEATURE_COLUMNS)
 
 

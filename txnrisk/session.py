@@ -46,3 +46,14 @@ def run_folder(spark: SparkSession, name: str) -> str:
 def table_path(folder: str, name: str) -> str:
     """Path of a table called ``name`` inside a tables folder."""
     return os.path.join(folder, f"{name}.parquet") if "://" not in folder else f"{folder.rstrip('/')}/{name}.parquet"
+
+
+def cut_lineage(df):
+    """Materialize ``df`` in the checkpoint folder and continue from the copy.
+
+    Used where a plan would otherwise be computed twice (two consumers of one
+    aggregate), and to keep a long plan from being recomputed after a lost
+    executor. The copy lives in shared storage, unlike a local checkpoint.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
