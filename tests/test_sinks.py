@@ -67,3 +67,13 @@ def test_offline_publish_writes_unkeyed_messages(spark, scratch):
     assert [f.name for f in as_messages(df).schema.fields] == ["key", "value", "topic"]
     with pytest.raises(ValueError):
         publish(df, "fraud_predictions")
+
+
+def test_single_file_csv_keeps_order(spark, scratch):
+    df = spark.createDataFrame([(f"u{i}", float(i), i) for i in range(50)], "user_id string, total_spend double, transaction_count long")
+    write_csv(df.repartition(4), f"{scratch}/one", order_by="user_id", single_file=True)
+    parts = [p for p in os.listdir(f"{scratch}/one") if p.startswith("part-")]
+    assert len(parts) == 1
+    with open(f"{scratch}/one/{parts[0]}") as fh:
+        users = [ln.split(",")[0] for ln in fh.read().splitlines()[1:]]
+    assert users == sorted(f"u{i}" for i in range(50))

@@ -49,16 +49,22 @@ def append_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -
     writer.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, order_by: str | None = None, inputs: Iterable[str] = ()) -> None:
+def write_csv(
+    df: DataFrame, path: str, order_by: str | None = None, inputs: Iterable[str] = (), single_file: bool = False
+) -> None:
     """CSV with a header row, replacing earlier output.
 
     With ``order_by`` the rows are range-partitioned and sorted, so the part
-    files, read in name order, hold the rows in key order. Values are written
+    files, read in name order, hold the rows in key order. ``single_file``
+    funnels the sorted rows into one file: meant for small exports only, as
+    one task writes everything. Values are written
     as they are: Spark's CSV writer would otherwise trim white space around
     text, merging ids such as ``"u7 "`` and ``"u7"``.
     """
     check_no_overlap(path, inputs)
     out = df.orderBy(F.col(order_by).asc_nulls_last()) if order_by else df
+    if single_file:
+        out = out.coalesce(1)
     (
         out.write.mode("overwrite")
         .option("header", True)
