@@ -5,9 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import functions as F
-
 from helpers import rows_of
 from txnrisk.operators.labels import label_by_threshold, training_rows, usable_features
 from txnrisk.operators.scoring import LinearModel, load_linear_model, score

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import os
 
-import pytest
-
 import brute
 from txnrisk.sources import read_jsonl, read_raw_transactions, spread
 

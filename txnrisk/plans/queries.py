@@ -37,7 +37,7 @@ from txnrisk.schemas import (
 )
 from txnrisk.operators.windows import features_from_partials, rollup_partials, window_partials
 from txnrisk.session import cut_lineage, run_folder, table_path
-from txnrisk.sinks.files import check_output, schema_rows, write_table
+from txnrisk.sinks.files import schema_rows, write_table
 from txnrisk.sinks.kafka import publish
 from txnrisk.sources.tables import (
     read_feature_store,
@@ -48,7 +48,7 @@ from txnrisk.sources.tables import (
     spread,
 )
 from txnrisk.streaming.jobs import start_decode_job, start_feature_job, start_scoring_job
-from txnrisk.streaming.metrics import FEATURE_FIGURE, SCORING_FIGURE, StageMetrics
+from txnrisk.streaming.metrics import FEATURE_FIGURE, StageMetrics
 from txnrisk.streaming.replay import replay
 from txnrisk.streaming.source import topic_file_stream
 
