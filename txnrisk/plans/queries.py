@@ -248,11 +248,22 @@ def _whole_topic_stream(spark: SparkSession, tables: str):
 
 
 def stream_decode_to_table(spark: SparkSession, tables: str) -> DataFrame:
-    """Decoded topic records appended by a stream, run, stopped and restarted."""
+    """Decoded topic records appended by a stream that stops and restarts mid-topic.
+
+    The topic arrives in two deliveries (before and after the restart cut of
+    broker time); the job catches up, stops, and resumes on its checkpoint.
+    The file sink commits each batch with its offsets, so every record lands
+    exactly once.
+    """
     folder = run_folder(spark, "decode_stream")
     table, ck = f"{folder}/transactions", f"{folder}/checkpoint"
-    for _ in range(2):  # the second run finds nothing new: each record lands once
-        start_decode_job(_whole_topic_stream(spark, tables), table, ck, available_now=True).finish()
+    replay(
+        spark,
+        _topic(spark, tables),
+        _restart_deliveries(),
+        f"{folder}/deliveries",
+        lambda stream: start_decode_job(stream, table, ck, available_now=True),
+    )
     return spark.read.parquet(table)
 
 
