@@ -144,6 +144,11 @@ LINES = [
     "[1, 2]",
     "null",
     '{"event_id":"e4","user_id":null,"amount":null}',
+    '{"event_id":"e5","amount":136.60,"device":"has \\"amount\\": 9 inside"}',
+    '{"event_id":"e6","amount" : 1.50e2}',
+    '{"event_id":"e7","amount":NaN}',
+    '{"event_id":"e8","amount":-0.0}',
+    '{"event_id":"e9","meta":{"amount":5},"amount":"7"}',
 ]
 
 
@@ -157,6 +162,7 @@ def test_decode_text_transaction_lines(spark):
         if exp is not None:
             assert {n: row[n] for n in brute.FIELDS} == exp
     assert rows[0].amount == "136.6" and rows[1].amount == " 71.76 " and rows[2].amount == "150"
+    assert [r.amount for r in rows[10:]] == ["136.60", "1.50e2", "NaN", "-0.0", "7"]
 
 
 def test_encode_json_leaves_out_nulls_and_keeps_order(spark):

@@ -74,17 +74,28 @@ def decode_transaction(value: Column | str) -> dict[str, Column]:
     return fields
 
 
+# An unquoted JSON number (or non-finite token) right after the "amount" key.
+_AMOUNT_LITERAL = '"amount"[ \\t\\r\\n]*:[ \\t\\r\\n]*(-?(?:[0-9][0-9.eE+-]*|NaN|Infinity))'
+
+
 def decode_text_transaction(text: Column | str) -> tuple[Column, dict[str, Column]]:
     """Parse one JSON-lines row whose every field is kept as text.
 
     Returns ``(is_object, fields)``. A leading byte-order mark and surrounding
-    white space are ignored. A number's text is Spark's rendering of it
-    (``150``, ``136.6``); a string's content is kept as written.
+    white space are ignored. A string field keeps its content as written. An
+    amount written as a JSON number keeps its literal text (``136.60`` stays
+    ``136.60``; Spark's JSON reader alone would render the value, ``136.6``).
     """
     t = F.regexp_replace(as_column(text), "^\\uFEFF", "")
     parsed = F.from_json(t, _TEXT_WITH_CORRUPT, _JSON_OPTIONS)
     ok = F.coalesce(parsed.isNotNull() & parsed[CORRUPT].isNull() & ends_like_object(t), F.lit(False))
-    return ok, {name: parsed[name] for name in TXN_FIELDS}
+    fields = {name: parsed[name] for name in TXN_FIELDS}
+    literal = F.regexp_extract(t, _AMOUNT_LITERAL, 1)
+    # Use the literal only when it is the parsed amount (same value), never a
+    # number found under some other "amount" key in the line.
+    same_value = literal.try_cast("double") == F.regexp_replace(fields["amount"], '"', "").try_cast("double")
+    fields["amount"] = F.when(F.coalesce(same_value, F.lit(False)), literal).otherwise(fields["amount"])
+    return ok, fields
 
 
 def undecodable_reason(value: Column | str) -> Column:
