@@ -61,10 +61,11 @@ def valid_amount(a):
 
 
 def _text_field(v):
+    """A JSON string as written, or a number's text; other values are null."""
+    if isinstance(v, Literal):
+        return None if str(v) in ("NaN", "Infinity", "-Infinity") else str(v)
     if isinstance(v, str):
         return v
-    if isinstance(v, int) and not isinstance(v, bool):
-        return str(v)
     return None
 
 
@@ -96,8 +97,9 @@ def decode_value(value):
     obj = load_object(text)
     if obj is None:
         return out
+    lit = load_object(text, literal_numbers=True)
     for name in ("event_id", "user_id", "device", "location"):
-        out[name] = _text_field(obj.get(name))
+        out[name] = _text_field(lit.get(name))
     a = obj.get("amount")
     out["amount"] = float(a) if isinstance(a, (int, float)) and not isinstance(a, bool) else None
     out["event_time"] = parse_time(obj.get("event_time"))
@@ -124,8 +126,15 @@ def parse_line(line):
     obj = load_object(text.strip(" \t\r\n"), literal_numbers=True)
     if obj is None:
         return None
-    # Strings and number literals are kept as text; other values are null.
-    return {name: (str(obj[name]) if isinstance(obj.get(name), str) else None) for name in FIELDS}
+    # Strings are kept as text, and an amount's number literal too; other values are null.
+    out = {}
+    for name in FIELDS:
+        v = obj.get(name)
+        if name == "amount":
+            out[name] = str(v) if isinstance(v, str) else None
+        else:
+            out[name] = v if isinstance(v, str) and not isinstance(v, Literal) else None
+    return out
 
 
 def fsum(values):

@@ -89,6 +89,8 @@ PAYLOADS = [
     "{'event_id':'e9'}",
     '{"event_id":"e10","event_time":null}',
     '{"event_id":"e11","event_time":1767225600}',
+    '{"event_id":true,"user_id":{"a":1},"device":["x"],"location":"[not a list]","event_time":"2026-01-01T00:00:13"}',
+    '{"event_id":"true","user_id":7.5,"device":"{}","location":false}',
     '  {"event_id":"e12","user_id":"u1\\u200b","location":"S\\u00e3o Paulo","event_time":"2026-01-01T00:00:12"}\r\n',
     None,
 ]
@@ -108,6 +110,8 @@ def test_decode_transaction_matches_rules(spark):
     assert math.isnan(out[3].amount) and out[4].amount is None and out[5].amount is None
     assert all(v is None for v in out[6].asDict().values())
     assert all(v is None for v in out[13].asDict().values())
+    assert (out[16].event_id, out[16].user_id, out[16].device, out[16].location) == (None, None, None, "[not a list]")
+    assert (out[17].event_id, out[17].user_id, out[17].device, out[17].location) == ("true", "7.5", "{}", None)
 
 
 def test_undecodable_reasons(spark):
@@ -118,6 +122,7 @@ def test_undecodable_reasons(spark):
         if row.t is None:
             assert row.r == brute.undecodable_reason(None if payload is None else payload.encode()), payload
     reasons = {p: r.r for p, r in zip(PAYLOADS, rows)}
+    assert reasons[PAYLOADS[17]] == "no_event_time"
     assert reasons[""] == "no_payload" and reasons[None] == "no_payload"
     assert reasons["[]"] == "not_json_object" and reasons["null"] == "not_json_object"
     assert reasons[PAYLOADS[6]] == "not_json_object" and reasons[PAYLOADS[7]] == "not_json_object"
@@ -149,6 +154,7 @@ LINES = [
     '{"event_id":"e7","amount":NaN}',
     '{"event_id":"e8","amount":-0.0}',
     '{"event_id":"e9","meta":{"amount":5},"amount":"7"}',
+    '{"event_id":10,"user_id":true,"device":"123","location":{"c":"IT"},"amount":5}',
 ]
 
 
@@ -162,7 +168,8 @@ def test_decode_text_transaction_lines(spark):
         if exp is not None:
             assert {n: row[n] for n in brute.FIELDS} == exp
     assert rows[0].amount == "136.6" and rows[1].amount == " 71.76 " and rows[2].amount == "150"
-    assert [r.amount for r in rows[10:]] == ["136.60", "1.50e2", "NaN", "-0.0", "7"]
+    assert [r.amount for r in rows[10:]] == ["136.60", "1.50e2", "NaN", "-0.0", "7", "5"]
+    assert (rows[15].event_id, rows[15].user_id, rows[15].device, rows[15].location) == (None, None, "123", None)
 
 
 def test_encode_json_leaves_out_nulls_and_keeps_order(spark):

@@ -22,6 +22,8 @@ from txnrisk.functions.times import parse_event_time
 from txnrisk.schemas import TEXT_TXN, TXN_FIELDS, WIRE_TXN
 
 CORRUPT = "_corrupt_record"
+# Identifier and label fields: text, or a number's text on the topic.
+TEXT_FIELDS = ("event_id", "user_id", "device", "location")
 # Text-typed parse: any JSON value converts to text, so only a record that is
 # not an object lands in the corrupt-record field.
 _TEXT_WITH_CORRUPT = T.StructType(list(TEXT_TXN.fields) + [T.StructField(CORRUPT, T.StringType())])
@@ -51,6 +53,40 @@ def is_json_object(text: Column | str) -> Column:
     return F.coalesce(parsed.isNotNull() & parsed[CORRUPT].isNull() & ends_like_object(t), F.lit(False))
 
 
+def _field_token_is(text: Column, field: str, data_type: T.DataType) -> Column:
+    """True when ``field`` of the JSON object converts to ``data_type``.
+
+    A one-field parse: booleans only convert to boolean, objects to a map,
+    arrays to an array and numbers to double, so it tells token kinds apart.
+    """
+    schema = T.StructType([T.StructField(field, data_type)])
+    return F.from_json(text, schema, STRICT_JSON)[field].isNotNull()
+
+
+def json_text_field(text: Column, field: str, rendered: Column, allow_numbers: bool) -> Column:
+    """A text field: the JSON string as written (or a number's text), else null.
+
+    ``rendered`` is Spark's text for the field, which for a boolean, object or
+    array is its JSON text. Such values become null. The typed re-parse runs
+    only for the rare values whose text looks like one of those tokens.
+    """
+    looks_bool = rendered.isin("true", "false")
+    looks_nested = rendered.startswith("{") | rendered.startswith("[")
+    not_text = (looks_bool & _field_token_is(text, field, T.BooleanType())) | (
+        looks_nested
+        & (
+            _field_token_is(text, field, T.MapType(T.StringType(), T.StringType()))
+            | _field_token_is(text, field, T.ArrayType(T.StringType()))
+        )
+    )
+    # Bare NaN/Infinity tokens render quoted; they are not a number's digits.
+    looks_number = rendered.isin('"NaN"', '"Infinity"', '"-Infinity"')
+    if not allow_numbers:
+        looks_number = looks_number | rendered.rlike("^-?[0-9]")
+    not_text = not_text | (looks_number & _field_token_is(text, field, T.DoubleType()))
+    return F.when(F.coalesce(not_text, F.lit(False)), F.lit(None).cast("string")).otherwise(rendered)
+
+
 def json_number_amount(text: Column, amount: Column) -> Column:
     """Keep a decoded amount only when it came from a JSON number token."""
     non_finite = F.isnan(amount) | (F.abs(amount) == F.lit(float("inf")))
@@ -69,6 +105,8 @@ def decode_transaction(value: Column | str) -> dict[str, Column]:
     text = payload_text(value)
     parsed = F.when(ends_like_object(text), F.from_json(text, WIRE_TXN, STRICT_JSON))
     fields = {name: parsed[name] for name in TXN_FIELDS}
+    for name in TEXT_FIELDS:
+        fields[name] = json_text_field(text, name, fields[name], allow_numbers=True)
     fields["amount"] = json_number_amount(text, fields["amount"])
     fields["event_time"] = parse_event_time(fields["event_time"])
     return fields
@@ -89,7 +127,10 @@ def decode_text_transaction(text: Column | str) -> tuple[Column, dict[str, Colum
     t = F.regexp_replace(as_column(text), "^\\uFEFF", "")
     parsed = F.from_json(t, _TEXT_WITH_CORRUPT, _JSON_OPTIONS)
     ok = F.coalesce(parsed.isNotNull() & parsed[CORRUPT].isNull() & ends_like_object(t), F.lit(False))
-    fields = {name: parsed[name] for name in TXN_FIELDS}
+    fields = {
+        name: json_text_field(t, name, parsed[name], allow_numbers=False) if name != "amount" else parsed[name]
+        for name in TXN_FIELDS
+    }
     literal = F.regexp_extract(t, _AMOUNT_LITERAL, 1)
     # Use the literal only when it is the parsed amount (same value), never a
     # number found under some other "amount" key in the line.

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.payloads import (
     STRICT_JSON,
+    TEXT_FIELDS,
+    json_text_field,
     json_number_amount,
     ends_like_object,
     payload_text,
@@ -37,6 +39,8 @@ def decode(records: DataFrame, keep: Sequence[str] = RECORD_ID) -> DataFrame:
         _text=text,
     )
     fields = {name: F.col(f"_txn.{name}") for name in TXN_FIELDS}
+    for name in TEXT_FIELDS:
+        fields[name] = json_text_field(F.col("_text"), name, fields[name], allow_numbers=True)
     fields["amount"] = json_number_amount(F.col("_text"), F.col("_txn.amount"))
     fields["event_time"] = parse_event_time(F.col("_txn.event_time"))
     return select_once(parsed, tuple(keep), **fields)
