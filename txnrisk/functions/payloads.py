@@ -82,7 +82,7 @@ def json_text_field(text: Column, field: str, rendered: Column, allow_numbers: b
     # Bare NaN/Infinity tokens render quoted; they are not a number's digits.
     looks_number = rendered.isin('"NaN"', '"Infinity"', '"-Infinity"')
     if not allow_numbers:
-        looks_number = looks_number | rendered.rlike("^-?[0-9]")
+        looks_number = looks_number | rendered.rlike("^-?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?$")
     not_text = not_text | (looks_number & _field_token_is(text, field, T.DoubleType()))
     return F.when(F.coalesce(not_text, F.lit(False)), F.lit(None).cast("string")).otherwise(rendered)
 
@@ -116,27 +116,55 @@ def decode_transaction(value: Column | str) -> dict[str, Column]:
 _AMOUNT_LITERAL = '"amount"[ \\t\\r\\n]*:[ \\t\\r\\n]*(-?(?:[0-9][0-9.eE+-]*|NaN|Infinity))'
 
 
-def decode_text_transaction(text: Column | str) -> tuple[Column, dict[str, Column]]:
-    """Parse one JSON-lines row whose every field is kept as text.
+def strip_bom(text: Column | str) -> Column:
+    """Drop a leading byte-order mark."""
+    return F.regexp_replace(as_column(text), "^\\uFEFF", "")
 
-    Returns ``(is_object, fields)``. A leading byte-order mark and surrounding
-    white space are ignored. A string field keeps its content as written. An
-    amount written as a JSON number keeps its literal text (``136.60`` stays
-    ``136.60``; Spark's JSON reader alone would render the value, ``136.6``).
+
+def parse_text_transaction(text: Column | str) -> tuple[Column, dict[str, Column]]:
+    """First step of reading a JSON line: ``(is_object, rendered fields)``.
+
+    ``text`` should already be free of a byte-order mark. The rendered fields
+    are Spark's text for each value; :func:`finish_text_fields` turns them
+    into the final fields.
     """
-    t = F.regexp_replace(as_column(text), "^\\uFEFF", "")
+    t = as_column(text)
     parsed = F.from_json(t, _TEXT_WITH_CORRUPT, _JSON_OPTIONS)
     ok = F.coalesce(parsed.isNotNull() & parsed[CORRUPT].isNull() & ends_like_object(t), F.lit(False))
+    return ok, {name: parsed[name] for name in TXN_FIELDS}
+
+
+def finish_text_fields(text: Column, rendered: dict[str, Column]) -> dict[str, Column]:
+    """Final JSON-line fields from their rendered text.
+
+    Non-amount fields keep JSON strings only. An amount written as a JSON
+    number keeps its literal text (``136.60`` stays ``136.60``; Spark's JSON
+    reader alone renders the value, ``136.6``); a string amount keeps its
+    content.
+    """
     fields = {
-        name: json_text_field(t, name, parsed[name], allow_numbers=False) if name != "amount" else parsed[name]
-        for name in TXN_FIELDS
+        name: json_text_field(text, name, col, allow_numbers=False) if name != "amount" else col
+        for name, col in rendered.items()
     }
-    literal = F.regexp_extract(t, _AMOUNT_LITERAL, 1)
+    literal = F.regexp_extract(text, _AMOUNT_LITERAL, 1)
     # Use the literal only when it is the parsed amount (same value), never a
     # number found under some other "amount" key in the line.
     same_value = literal.try_cast("double") == F.regexp_replace(fields["amount"], '"', "").try_cast("double")
     fields["amount"] = F.when(F.coalesce(same_value, F.lit(False)), literal).otherwise(fields["amount"])
-    return ok, fields
+    return fields
+
+
+def decode_text_transaction(text: Column | str) -> tuple[Column, dict[str, Column]]:
+    """Parse one JSON-lines row whose every field is kept as text.
+
+    Returns ``(is_object, fields)``. A leading byte-order mark and surrounding
+    white space are ignored. For DataFrames prefer
+    :func:`txnrisk.operators.cleaning.parse_json_lines`, which evaluates the
+    parse once per row.
+    """
+    t = strip_bom(text)
+    ok, rendered = parse_text_transaction(t)
+    return ok, finish_text_fields(t, rendered)
 
 
 def undecodable_reason(value: Column | str) -> Column:

@@ -39,11 +39,15 @@ def decode(records: DataFrame, keep: Sequence[str] = RECORD_ID) -> DataFrame:
         _text=text,
     )
     fields = {name: F.col(f"_txn.{name}") for name in TXN_FIELDS}
-    for name in TEXT_FIELDS:
-        fields[name] = json_text_field(F.col("_text"), name, fields[name], allow_numbers=True)
     fields["amount"] = json_number_amount(F.col("_text"), F.col("_txn.amount"))
     fields["event_time"] = parse_event_time(F.col("_txn.event_time"))
-    return select_once(parsed, tuple(keep), **fields)
+    typed = select_once(parsed, (*keep, "_text"), **fields)
+    # Rare-case checks on the text fields, in a plain projection after the parse.
+    out = {
+        name: json_text_field(F.col("_text"), name, F.col(name), allow_numbers=True) if name in TEXT_FIELDS else F.col(name)
+        for name in TXN_FIELDS
+    }
+    return typed.select(*keep, *[c.alias(n) for n, c in out.items()])
 
 
 def quarantine(records: DataFrame) -> DataFrame:
