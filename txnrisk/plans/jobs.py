@@ -17,6 +17,7 @@ from txnrisk.operators.training import save_model, train
 from txnrisk.operators.windows import window_features
 from txnrisk.schemas import LABEL_THRESHOLD, SERVING_WINDOW, TRAINING_WINDOW, USER_SPEND
 from txnrisk.sinks.files import OutputCheck, append_table, check_no_overlap, check_output, write_csv, write_table
+from txnrisk.sources.jsonl import read_jsonl
 from txnrisk.sources.tables import (
     read_feature_store,
     read_lines_table,
@@ -46,8 +47,12 @@ def spend_job(spark: SparkSession, src: str, dst: str, preview_rows: int = 10) -
 
 def export_spend(lines: DataFrame) -> DataFrame:
     """Spend per user from JSON-lines rows; lines without a user are dropped."""
-    txns = parse_json_lines(lines).where(F.col("user_id").isNotNull())
-    return user_spend(clean_amounts(txns))
+    return spend_of_text_rows(parse_json_lines(lines))
+
+
+def spend_of_text_rows(txns: DataFrame) -> DataFrame:
+    """Spend per user from parsed text rows with a user (amount as text)."""
+    return user_spend(clean_amounts(txns.where(F.col("user_id").isNotNull())))
 
 
 def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
@@ -72,6 +77,14 @@ def spend_export_job(spark: SparkSession, src: str, dst: str, preview_rows: int
     return head
 
 
+def jsonl_export_job(spark: SparkSession, src: str, dst: str, preview_rows: int = 5) -> list[Row]:
+    """As :func:`spend_export_job`, reading ``.jsonl`` files directly."""
+    write_csv(spend_of_text_rows(read_jsonl(spark, src)), dst, order_by="user_id", inputs=[src])
+    head = read_csv_export(spark, dst).orderBy("user_id").limit(preview_rows).collect()
+    log.info("spend export %s, first rows: %s", dst, head)
+    return head
+
+
 def raw_features(raw: DataFrame, duration: str = TRAINING_WINDOW) -> DataFrame:
     """Window features from landed rows: lenient amounts, strict event times."""
     return window_features(parse_event_times(coerce_amounts(raw)), duration)
