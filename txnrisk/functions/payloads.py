@@ -9,6 +9,9 @@ or mistyped fields become null, extra fields are ignored). Two gaps between
 * ``from_json`` turns the quoted strings "NaN" and "Infinity" into numbers for
   a double field; only the bare JSON tokens should give non-finite amounts.
   The second, text-typed parse runs only for non-finite values.
+* ``from_json`` renders a boolean, object or array as text in a string field;
+  such values should be null. A one-field typed parse confirms the token
+  kind, and runs only for values whose text looks like one.
 """
 
 from __future__ import annotations
@@ -56,7 +59,7 @@ def is_json_object(text: Column | str) -> Column:
 def _field_token_is(text: Column, field: str, data_type: T.DataType) -> Column:
     """True when ``field`` of the JSON object converts to ``data_type``.
 
-    A one-field parse: booleans only convert to boolean, objects to a map,
+    A one-field parse: booleans only convert to boolean, objects to a struct,
     arrays to an array and numbers to double, so it tells token kinds apart.
     """
     schema = T.StructType([T.StructField(field, data_type)])
@@ -75,7 +78,7 @@ def json_text_field(text: Column, field: str, rendered: Column, allow_numbers: b
     not_text = (looks_bool & _field_token_is(text, field, T.BooleanType())) | (
         looks_nested
         & (
-            _field_token_is(text, field, T.MapType(T.StringType(), T.StringType()))
+            _field_token_is(text, field, T.StructType([]))
             | _field_token_is(text, field, T.ArrayType(T.StringType()))
         )
     )
