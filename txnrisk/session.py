@@ -25,10 +25,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     cluster an unset setting is an error, since a machine-local folder would
     not survive the loss of an executor or the driver.
     """
-    sc = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or sc.getConf().get(CHECKPOINT_SETTING, None)
-    if not root:
-        root = sc.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_SETTING, None)
+    if root:
+        return root.rstrip("/")
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a remote session: the server must name the folder
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder shared by the cluster") from None
+    root = sc.getConf().get(CHECKPOINT_SETTING, None) or sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not sc.master.startswith("local"):
