@@ -46,6 +46,7 @@ from txnrisk.sources.tables import (
     read_score_models,
     read_topic_records,
     spread,
+    spread_target,
 )
 from txnrisk.streaming.jobs import start_decode_job, start_feature_job, start_scoring_job
 from txnrisk.streaming.metrics import FEATURE_FIGURE, StageMetrics
@@ -244,7 +245,9 @@ def train_and_score(spark: SparkSession, tables: str, threshold: float = LABEL_T
 
 
 def _whole_topic_stream(spark: SparkSession, tables: str):
-    return topic_file_stream(spark, tables, glob="txn_messages.parquet")
+    """The stored topic as a stream, spread when it is stored in fewer splits than cores."""
+    target = spread_target(read_topic_records(spark, table_path(tables, "txn_messages")))
+    return topic_file_stream(spark, tables, glob="txn_messages.parquet", min_partitions=target)
 
 
 def stream_decode_to_table(spark: SparkSession, tables: str) -> DataFrame:

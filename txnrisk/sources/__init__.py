@@ -10,6 +10,7 @@ from txnrisk.sources.tables import (
     read_table,
     read_topic_records,
     spread,
+    spread_target,
 )
 
 __all__ = [
@@ -23,4 +24,5 @@ __all__ = [
     "read_table",
     "read_topic_records",
     "spread",
+    "spread_target",
 ]

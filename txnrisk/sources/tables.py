@@ -39,6 +39,20 @@ def read_score_models(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, SCORE_MODEL)
 
 
+def spread_target(df: DataFrame) -> int | None:
+    """Cores to spread a batch input over, or None when its splits suffice.
+
+    Counting splits plans the scan (file listing and row-group split); no job
+    runs. Sessions without the RDD API (Spark Connect) get None.
+    """
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # no RDD API: keep the input as it is
+        return None
+    return cores if splits < cores else None
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a batch input that arrives in fewer splits than there are cores.
 
@@ -50,9 +64,5 @@ def spread(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without the RDD API (Spark Connect) keep the input as it is
-        return df
-    return df if splits >= cores else df.repartition(cores)
+    target = spread_target(df)
+    return df if target is None else df.repartition(target)

@@ -17,15 +17,21 @@ def topic_file_stream(
     folder: str,
     glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Stream the topic-record Parquet files of ``folder``.
 
     ``glob`` limits the files read (a stream cannot point at one file, only at
     a folder). ``max_files_per_trigger`` caps each micro-batch.
+    ``min_partitions`` redistributes each micro-batch over that many tasks
+    before decoding, like the Kafka source's ``minPartitions``; it costs a
+    shuffle, so use it only for stores of few, large files (see
+    :func:`txnrisk.sources.tables.spread_target`).
     """
     reader = spark.readStream.schema(TOPIC_RECORD)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    stream = reader.parquet(folder)
+    return stream.repartition(int(min_partitions)) if min_partitions else stream
