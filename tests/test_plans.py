@@ -61,7 +61,7 @@ def test_summary_reads_only_spend(spark, data_root):
 BATCH_QUERIES = [
     "window_features_5min", "window_features_30s", "window_features_daily", "serving_features_aligned",
     "feature_summary", "rule_labels", "training_rows", "decode_payloads", "parse_event_times", "coerce_amounts",
-    "clean_amounts_query", "read_json_lines", "topic_user_spend", "spend_preview", "score_feature_store",
+    "clean_amounts", "read_json_lines", "topic_user_spend", "spend_preview", "score_feature_store",
     "score_summary",
 ]
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.amounts import coerce_amount
 from txnrisk.functions.times import parse_event_time
-from txnrisk.operators.cleaning import clean_amounts, parse_json_lines, valid_amounts
+from txnrisk.operators import cleaning
+from txnrisk.operators.cleaning import parse_json_lines, valid_amounts
 from txnrisk.operators.decode import decode, quarantine
 from txnrisk.operators.labels import label_by_threshold, training_rows as labelled_training_rows, usable_features
 from txnrisk.operators.lateness import kept_features, late_cut, late_row_count
@@ -147,9 +148,9 @@ def coerce_amounts(spark: SparkSession, tables: str) -> DataFrame:
     return raw.select("event_id", F.col("amount").alias("amount_text"), coerce_amount("amount").alias("amount"))
 
 
-def clean_amounts_query(spark: SparkSession, tables: str) -> DataFrame:
+def clean_amounts(spark: SparkSession, tables: str) -> DataFrame:
     """Raw transactions with a positive amount, amount as double."""
-    return clean_amounts(_raw(spark, tables))
+    return cleaning.clean_amounts(_raw(spark, tables))
 
 
 def read_json_lines(spark: SparkSession, tables: str) -> DataFrame:
