@@ -201,3 +201,22 @@ def test_late_cut_without_broadcast_gives_the_same_rows(spark, monkeypatch):
     monkeypatch.setattr(sys.modules["txnrisk.operators.lateness"], "MAX_BROADCAST_BATCHES", 0)
     shuffled = late_cut_features(rows, "5 minutes", batch_col="delivery")
     assert {tuple(r.values()) for r in rows_of(shuffled)} == broadcast
+
+
+def test_metrics_keep_every_batch_beyond_the_progress_history(spark, scratch):
+    events = [(h, "a", at(h * 60 + 1), 10.0, at(h * 60 + 1)) for h in range(5)]
+    records = topic(spark, events)
+    metrics = StageMetrics(FEATURE_FIGURE)
+    old = spark.conf.get("spark.sql.streaming.numRecentProgressUpdates")
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "1")
+    try:
+        replay(
+            spark, records, [F.col("delivery") == h for h in range(5)], f"{scratch}/in",
+            lambda s: start_feature_job(s, f"{scratch}/store", f"{scratch}/ck", metrics=metrics, available_now=True),
+        )
+    finally:
+        spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", old)
+    rows = metrics.rows()
+    assert sum(v for _, _, name, v in rows if name == "input_rows") == 5
+    batches = sorted({b for b, _, _, _ in rows})
+    assert batches == list(range(len(batches))) and len(batches) >= 5

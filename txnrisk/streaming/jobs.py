@@ -8,6 +8,7 @@ state partitions at a query's first start, so set them before that.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,7 @@ from txnrisk.operators.windows import window_features
 from txnrisk.schemas import LATENESS, PREDICTION_TOPIC, SERVING_WINDOW, TRAINING_WINDOW
 from txnrisk.sinks.kafka import publish
 from txnrisk.streaming.batches import each_batch, write_batch
-from txnrisk.streaming.metrics import FEATURE_FIGURE, SCORING_FIGURE, StageMetrics
+from txnrisk.streaming.metrics import FEATURE_FIGURE, SCORING_FIGURE, ProgressRecorder, StageMetrics
 
 
 @dataclass
@@ -29,12 +30,18 @@ class StreamRun:
 
     query: StreamingQuery
     metrics: StageMetrics | None = None
+    recorder: ProgressRecorder | None = None
+    streams: object | None = None
 
     def finish(self) -> "StreamRun":
         """Wait for the query to end (``availableNow`` runs end by themselves)."""
-        self.query.awaitTermination()
-        if self.metrics is not None:
-            self.metrics.record_progress(_progress_dicts(self.query.recentProgress))
+        try:
+            self.query.awaitTermination()
+        finally:
+            if self.metrics is not None:
+                self.metrics.record_progress(_progress_dicts(self.query.recentProgress))
+            if self.recorder is not None and self.streams is not None:
+                self.streams.removeListener(self.recorder)
         return self
 
 
@@ -57,6 +64,20 @@ def _start(writer, checkpoint: str, available_now: bool, query_name: str | None,
     return writer.start(path) if path else writer.start()
 
 
+def _start_recorded(df: DataFrame, writer, checkpoint, available_now, query_name, metrics, stage) -> StreamRun:
+    """Start a query whose progress reports feed ``metrics`` as batches complete."""
+    name = query_name or f"{stage}-{uuid.uuid4().hex[:12]}"
+    recorder = ProgressRecorder(metrics, name)
+    streams = df.sparkSession.streams
+    streams.addListener(recorder)
+    try:
+        query = _start(writer, checkpoint, available_now, name)
+    except Exception:
+        streams.removeListener(recorder)
+        raise
+    return StreamRun(query, metrics, recorder, streams)
+
+
 def start_decode_job(
     records: DataFrame, table: str, checkpoint: str, *, available_now: bool = False, query_name: str | None = None
 ) -> StreamRun:
@@ -106,7 +127,7 @@ def start_feature_job(
 
     out = feature_stream(records, duration, lateness, average)
     writer = out.writeStream.foreachBatch(each_batch(summarize, write, "features"))
-    return StreamRun(_start(writer, checkpoint, available_now, query_name), metrics)
+    return _start_recorded(out, writer, checkpoint, available_now, query_name, metrics, "features")
 
 
 def scoring_stream(records: DataFrame, model, duration: str = SERVING_WINDOW, lateness: str = LATENESS) -> DataFrame:
@@ -160,4 +181,4 @@ def start_scoring_job(
 
     out = scoring_stream(records, model, duration, lateness)
     writer = out.writeStream.foreachBatch(each_batch(summarize, write, "prediction"))
-    return StreamRun(_start(writer, checkpoint, available_now, query_name), metrics)
+    return _start_recorded(out, writer, checkpoint, available_now, query_name, metrics, "prediction")

@@ -4,7 +4,9 @@ Each micro-batch, empty ones included, gets three rows
 ``(batch_id, stage, metric, value)``: the rows the batch emitted, the topic
 records it read, and a stage figure (mean emitted spend for the feature
 stream, frauds detected for the scoring stream). Emitted-row figures come
-from the batch itself; records read come from the query's progress reports.
+from the batch itself; records read come from the query's progress reports,
+received by a listener as each batch completes (a query keeps only its most
+recent reports).
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQueryListener
 
 METRICS_SCHEMA = T.StructType(
     [
@@ -65,3 +68,26 @@ class StageMetrics:
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The metrics as a DataFrame (a few rows per batch)."""
         return spark.createDataFrame(self.rows(), METRICS_SCHEMA)
+
+
+class ProgressRecorder(StreamingQueryListener):
+    """Feeds the progress reports of one named query into :class:`StageMetrics`."""
+
+    def __init__(self, metrics: StageMetrics, query_name: str):
+        super().__init__()
+        self.metrics = metrics
+        self.query_name = query_name
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        p = event.progress
+        if p.name == self.query_name:
+            self.metrics.record_progress([{"batchId": p.batchId, "numInputRows": p.numInputRows}])
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
