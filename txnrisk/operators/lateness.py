@@ -49,7 +49,7 @@ def batch_watermarks(per_batch_max: DataFrame, lateness: str) -> DataFrame:
     )
 
 
-def late_cut(
+def judged_partials(
     rows: DataFrame,
     duration: str,
     *,
@@ -59,13 +59,13 @@ def late_cut(
     key: str = "user_id",
     amount: str = "amount",
 ) -> DataFrame:
-    """Window partials split into the rows a batch-fed stream keeps and drops.
+    """Per (arrival batch, window, user) partials, each judged late or not.
 
     ``batch_col`` orders the arrival batches (any sortable value, such as the
     start of the ingest hour). Rows with a null event time are dropped first,
-    as the stream does. One row per (window, user, late) with ``spend``,
-    ``rows``, ``amounts`` (non-null amounts) and ``final_watermark``; feed it
-    to :func:`kept_features` and :func:`late_row_count`.
+    as the stream does. Columns: ``batch``, ``window``, ``user_id``, ``spend``,
+    ``rows``, ``amounts`` (non-null amounts), ``max_time``, ``watermark``,
+    ``final_watermark``, ``late``.
 
     The partials feed both the batch watermarks and the late test; they are
     checkpointed so the input is read and decoded once, not once per consumer.
@@ -89,9 +89,19 @@ def late_cut(
     # counted size is within bounds, else join by shuffle.
     if marks.count() <= MAX_BROADCAST_BATCHES:
         marks = F.broadcast(marks)
-    judged = groups.join(marks, "batch").withColumn(
+    return groups.join(marks, "batch").withColumn(
         "late", F.coalesce(F.col("window.end") <= F.col("watermark"), F.lit(False))
     )
+
+
+def late_cut(rows: DataFrame, duration: str, *, batch_col: str, **kw) -> DataFrame:
+    """Window partials split into the rows a batch-fed stream keeps and drops.
+
+    One row per (window, user, late) with ``spend``, ``rows``, ``amounts`` and
+    ``final_watermark``; feed it to :func:`kept_features` and
+    :func:`late_row_count`. Arguments as for :func:`judged_partials`.
+    """
+    judged = judged_partials(rows, duration, batch_col=batch_col, **kw)
     return judged.groupBy("window", "user_id", "late").agg(
         F.sum("spend").alias("spend"),
         F.sum("rows").alias("rows"),
@@ -100,6 +110,30 @@ def late_cut(
     )
 
 
+def arrival_report(judged: DataFrame, arrivals: DataFrame, lateness: str = "10 minutes") -> DataFrame:
+    """Per arrival batch: records, rows with an event time, rows dropped as
+    late, the watermark in force while the batch ran, and its latest event time.
+
+    ``arrivals`` has one row per arrival batch (``batch``, ``records``), so
+    batches without any decodable event time are reported too.
+    """
+    stats = judged.groupBy("batch").agg(
+        F.sum("rows").alias("timed_rows"),
+        F.sum(F.when(F.col("late"), F.col("rows"))).alias("late_rows"),
+        F.max("max_time").alias("max_time"),
+    )
+    per_batch = arrivals.join(stats, "batch", "left")
+    marks = batch_watermarks(per_batch.select("batch", "max_time"), lateness)
+    return per_batch.join(marks, "batch").select(
+        "batch",
+        "records",
+        F.coalesce("timed_rows", F.lit(0)).cast("long").alias("timed_rows"),
+        F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows"),
+        "watermark",
+        F.col("max_time").alias("latest_event_time"),
+    )
+
+
 def kept_features(cut: DataFrame, average: str = "non_null") -> DataFrame:
     """Feature rows of the windows the stream emits, from :func:`late_cut` output."""
     kept = cut.where(~F.col("late") & (F.col("window.end") <= F.col("final_watermark")))

@@ -21,7 +21,7 @@ from txnrisk.operators import cleaning
 from txnrisk.operators.cleaning import parse_json_lines, valid_amounts
 from txnrisk.operators.decode import decode, quarantine
 from txnrisk.operators.labels import label_by_threshold, training_rows as labelled_training_rows, usable_features
-from txnrisk.operators.lateness import kept_features, late_cut, late_row_count
+from txnrisk.operators.lateness import arrival_report, judged_partials, kept_features, late_cut, late_row_count
 from txnrisk.operators.scoring import load_linear_model, prediction_messages as encode_predictions, prediction_view, score
 from txnrisk.operators.spend import user_spend
 from txnrisk.operators.summaries import feature_summary as summarize_features, score_summary as summarize_scores
@@ -371,13 +371,32 @@ def published_predictions(spark: SparkSession, topic_table: str) -> DataFrame:
     return parsed.dropDuplicates(["window_start", "user_id"]).select(*PREDICTION_COLUMNS)
 
 
-def _hourly_late_cut(spark: SparkSession, tables: str, duration: str, name: str) -> DataFrame:
-    """Window partials of the topic fed hour by hour of ingest time, materialized once."""
-    rows = decode(_topic(spark, tables), keep=("timestamp",)).withColumn(
+def _hourly_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Decoded topic rows with the start of their ingest hour as arrival batch."""
+    return decode(_topic(spark, tables), keep=("timestamp",)).withColumn(
         "arrival_hour", F.window("timestamp", "1 hour").start
     )
+
+
+def late_arrival_report(spark: SparkSession, tables: str, duration: str = TRAINING_WINDOW) -> DataFrame:
+    """Per ingest hour of the topic fed hour by hour to the feature stream.
+
+    Records read, rows with an event time, rows dropped as late, the
+    watermark in force during the hour (null for the first) and the latest
+    event time seen in it, cut to milliseconds.
+    """
+    judged = judged_partials(_hourly_rows(spark, tables), duration, batch_col="arrival_hour", lateness=LATENESS)
+    topic = read_topic_records(spark, table_path(tables, "txn_messages"))
+    arrivals = topic.groupBy(F.window("timestamp", "1 hour").start.alias("batch")).agg(
+        F.count(F.lit(1)).alias("records")
+    )
+    return arrival_report(judged, arrivals, LATENESS).withColumnRenamed("batch", "hour_start")
+
+
+def _hourly_late_cut(spark: SparkSession, tables: str, duration: str, name: str) -> DataFrame:
+    """Window partials of the topic fed hour by hour of ingest time, materialized once."""
     path = f"{run_folder(spark, name)}/window_partials"
-    write_table(late_cut(rows, duration, batch_col="arrival_hour", lateness=LATENESS), path)
+    write_table(late_cut(_hourly_rows(spark, tables), duration, batch_col="arrival_hour", lateness=LATENESS), path)
     cut = spark.read.parquet(path)
     log.info("%s: %d rows dropped as late", name, late_row_count(cut))
     return cut
