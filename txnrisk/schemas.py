@@ -84,7 +84,7 @@ FEATURES = ("total_spend", "transaction_count", "avg_amount")
 FEATURE_COLUMNS = tuple(field.name for field in FEATURE_ROW.fields)
 PREDICTION_COLUMNS = FEATURE_COLUMNS + ("prediction", "probability")
 
-# Defaults taken from the original scripts.
+# Defaults: topic names, window widths, allowed lateness and the fraud label threshold.
 TRANSACTION_TOPIC = "transaction_events"
 PREDICTION_TOPIC = "fraud_predictions"
 TRAINING_WINDOW = "5 minutes"
