@@ -58,6 +58,7 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--starting-offsets", default="latest")
         s.add_argument("--checkpoint", required=True)
         s.add_argument("--available-now", action="store_true", help="stop once caught up")
+        s.add_argument("--metrics", help="write the per-batch stage metrics to this Parquet table at the end")
         if name == "stream-features":
             s.add_argument("--store", required=True)
         else:
@@ -130,6 +131,10 @@ def run(argv: list[str], spark: SparkSession | None = None) -> int:
         run_.finish()
         for row in run_.metrics.rows():
             log.info("batch %s %s %s=%s", *row)
+        if args.metrics:
+            from txnrisk.sinks.files import write_table
+
+            write_table(run_.metrics.to_frame(spark), args.metrics)
     return 0
 
 

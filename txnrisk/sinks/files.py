@@ -123,6 +123,7 @@ def check_output(spark: SparkSession, path: str, n: int = 10, reader=None) -> Ou
             return OutputCheck(path, False, message=msg)
         raise
     rows = df.limit(n).collect()
-    msg = f"output at {path}: schema {schema.simpleString()}, {len(rows)} preview rows"
+    shown = "\n".join(str(r) for r in rows)
+    msg = f"output at {path}: schema {schema.simpleString()}, first {len(rows)} rows:\n{shown}"
     log.info(msg)
     return OutputCheck(path, True, schema, rows, msg)
