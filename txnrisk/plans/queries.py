@@ -26,6 +26,7 @@ from txnrisk.operators.scoring import load_linear_model, prediction_messages as
 from txnrisk.operators.spend import user_spend
 from txnrisk.operators.summaries import feature_summary as summarize_features, score_summary as summarize_scores
 from txnrisk.operators.training import load_model, mllib_predictions, save_model, train
+from txnrisk.operators.windows import features_from_partials, rollup_partials, window_partials
 from txnrisk.plans import jobs
 from txnrisk.schemas import (
     FEATURE_COLUMNS,
@@ -36,7 +37,6 @@ from txnrisk.schemas import (
     SERVING_WINDOW,
     TRAINING_WINDOW,
 )
-from txnrisk.operators.windows import features_from_partials, rollup_partials, window_partials
 from txnrisk.session import cut_lineage, run_folder, table_path
 from txnrisk.sinks.files import schema_rows, write_table
 from txnrisk.sinks.kafka import publish
@@ -56,8 +56,8 @@ from txnrisk.streaming.source import topic_file_stream
 
 log = logging.getLogger(__name__)
 
-# Restart rehearsals stop the first run at this broker time.
-RESTART_CUT = "2026-01-16 00:00:00"
+# Default broker time (UTC) at which restart rehearsals stop the first run.
+RESTART_AT = "2026-01-16 00:00:00"
 
 
 def _topic(spark: SparkSession, tables: str) -> DataFrame:
@@ -251,7 +251,7 @@ def _whole_topic_stream(spark: SparkSession, tables: str):
     return topic_file_stream(spark, tables, glob="txn_messages.parquet", min_partitions=target)
 
 
-def stream_decode_to_table(spark: SparkSession, tables: str) -> DataFrame:
+def stream_decode_to_table(spark: SparkSession, tables: str, restart_at: str = RESTART_AT) -> DataFrame:
     """Decoded topic records appended by a stream that stops and restarts mid-topic.
 
     The topic arrives in two deliveries (before and after the restart cut of
@@ -264,7 +264,7 @@ def stream_decode_to_table(spark: SparkSession, tables: str) -> DataFrame:
     replay(
         spark,
         _topic(spark, tables),
-        _restart_deliveries(),
+        _restart_deliveries(restart_at),
         f"{folder}/deliveries",
         lambda stream: start_decode_job(stream, table, ck, available_now=True),
     )
@@ -320,12 +320,13 @@ def scoring_stage_metrics(spark: SparkSession, tables: str, model_id: int = 1) -
     return spark.read.parquet(f"{folder}/stage_metrics")
 
 
-def _restart_deliveries():
-    cut = F.to_timestamp(F.lit(RESTART_CUT + "+00:00"), "yyyy-MM-dd HH:mm:ssXXX")
+def _restart_deliveries(restart_at: str):
+    """Records before and after ``restart_at`` (UTC broker time), in that order."""
+    cut = F.to_timestamp(F.lit(restart_at + "+00:00"), "yyyy-MM-dd HH:mm:ssXXX")
     return [F.col("timestamp") < cut, F.col("timestamp") >= cut]
 
 
-def stream_features_restart(spark: SparkSession, tables: str) -> DataFrame:
+def stream_features_restart(spark: SparkSession, tables: str, restart_at: str = RESTART_AT) -> DataFrame:
     """Feature stream stopped after the first half of the topic and restarted."""
     folder = run_folder(spark, "feature_restart")
     store, ck = f"{folder}/feature_store", f"{folder}/checkpoint"
@@ -333,14 +334,16 @@ def stream_features_restart(spark: SparkSession, tables: str) -> DataFrame:
     replay(
         spark,
         _topic(spark, tables),
-        _restart_deliveries(),
+        _restart_deliveries(restart_at),
         f"{folder}/deliveries",
         lambda stream: start_feature_job(stream, store, ck, metrics=metrics, available_now=True),
     )
     return read_feature_store(spark, store)
 
 
-def stream_scoring_restart(spark: SparkSession, tables: str, model_id: int = 1) -> DataFrame:
+def stream_scoring_restart(
+    spark: SparkSession, tables: str, model_id: int = 1, restart_at: str = RESTART_AT
+) -> DataFrame:
     """Scoring stream stopped after the first half of the topic and restarted."""
     folder = run_folder(spark, "scoring_restart")
     topic, ck = f"{folder}/{PREDICTION_TOPIC}", f"{folder}/checkpoint"
@@ -348,7 +351,7 @@ def stream_scoring_restart(spark: SparkSession, tables: str, model_id: int = 1)
     replay(
         spark,
         _topic(spark, tables),
-        _restart_deliveries(),
+        _restart_deliveries(restart_at),
         f"{folder}/deliveries",
         lambda stream: start_scoring_job(stream, model, ck, topic_table=topic, available_now=True),
     )
