@@ -382,11 +382,12 @@ def _hourly_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def late_arrival_report(spark: SparkSession, tables: str, duration: str = TRAINING_WINDOW) -> DataFrame:
-    """Per ingest hour of the topic fed hour by hour to the feature stream.
+    """Records read, rows with a time and rows dropped as late, per ingest hour.
 
-    Records read, rows with an event time, rows dropped as late, the
-    watermark in force during the hour (null for the first) and the latest
-    event time seen in it, cut to milliseconds.
+    For the topic fed hour by hour to the feature stream: records read, rows
+    with an event time, rows dropped as late, the watermark in force during
+    the hour (null for the first) and the latest event time seen in it, cut to
+    milliseconds.
     """
     judged = judged_partials(_hourly_rows(spark, tables), duration, batch_col="arrival_hour", lateness=LATENESS)
     topic = read_topic_records(spark, table_path(tables, "txn_messages"))
