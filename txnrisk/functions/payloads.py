@@ -10,8 +10,8 @@ or mistyped fields become null, extra fields are ignored). Two gaps between
   a double field; only the bare JSON tokens should give non-finite amounts.
   The second, text-typed parse runs only for non-finite values.
 * ``from_json`` renders a boolean, object or array as text in a string field;
-  such values should be null. A one-field typed parse confirms the token
-  kind, and runs only for values whose text looks like one.
+  such values should be null. The raw text after the field's key tells the
+  token kind, looked at only for values whose rendering resembles one.
 """
 
 from __future__ import annotations
@@ -56,38 +56,48 @@ def is_json_object(text: Column | str) -> Column:
     return F.coalesce(parsed.isNotNull() & parsed[CORRUPT].isNull() & ends_like_object(t), F.lit(False))
 
 
-def _field_token_is(text: Column, field: str, data_type: T.DataType) -> Column:
-    """True when ``field`` of the JSON object converts to ``data_type``.
+def _after_key(field: str, token: str) -> str:
+    """Regex: the field's key, a colon, then ``token`` (JSON white space allowed)."""
+    return f'"{field}"[ \\t\\r\\n]*:[ \\t\\r\\n]*{token}'
 
-    A one-field parse: booleans only convert to boolean, objects to a struct,
-    arrays to an array and numbers to double, so it tells token kinds apart.
-    """
-    schema = T.StructType([T.StructField(field, data_type)])
-    return F.from_json(text, schema, STRICT_JSON)[field].isNotNull()
+
+# A JSON number's text.
+_NUMBER_TEXT = "^-?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?$"
 
 
 def json_text_field(text: Column, field: str, rendered: Column, allow_numbers: bool) -> Column:
     """A text field: the JSON string as written (or a number's text), else null.
 
-    ``rendered`` is Spark's text for the field, which for a boolean, object or
-    array is its JSON text. Such values become null. The typed re-parse runs
-    only for the rare values whose text looks like one of those tokens.
+    ``rendered`` is Spark's text for the field, which for a boolean, object,
+    array or bare NaN/Infinity is its JSON text; such values become null, and
+    so do numbers unless ``allow_numbers``. Only values whose first character
+    could start such a token are looked at further; for those, the raw text
+    right after the field's key tells whether the value was a string. (A
+    nested object repeating the same key earlier in the text can mislead that
+    look-up.) A fractional number keeps its text as written rather than
+    Spark's rendering (``1.0E7``).
     """
-    looks_bool = rendered.isin("true", "false")
-    looks_nested = rendered.startswith("{") | rendered.startswith("[")
-    not_text = (looks_bool & _field_token_is(text, field, T.BooleanType())) | (
-        looks_nested
-        & (
-            _field_token_is(text, field, T.StructType([]))
-            | _field_token_is(text, field, T.ArrayType(T.StringType()))
-        )
+    t = as_column(text)
+    first = F.ascii(rendered)  # code of the first character, no copy
+    gate = first.isin(*[ord(c) for c in ("tf[{\"" if allow_numbers else "tf[{\"-0123456789")])
+    not_text = (
+        (rendered.isin("true", "false") & t.rlike(_after_key(field, "(true|false)")))
+        | first.isin(ord("{"), ord("[")) & t.rlike(_after_key(field, "[\\[{]"))
+        | (rendered.isin('"NaN"', '"Infinity"', '"-Infinity"') & t.rlike(_after_key(field, "-?(NaN|Infinity)")))
     )
-    # Bare NaN/Infinity tokens render quoted; they are not a number's digits.
-    looks_number = rendered.isin('"NaN"', '"Infinity"', '"-Infinity"')
     if not allow_numbers:
-        looks_number = looks_number | rendered.rlike("^-?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?$")
-    not_text = not_text | (looks_number & _field_token_is(text, field, T.DoubleType()))
-    return F.when(F.coalesce(not_text, F.lit(False)), F.lit(None).cast("string")).otherwise(rendered)
+        not_text = not_text | (rendered.rlike(_NUMBER_TEXT) & t.rlike(_after_key(field, "-?[0-9]")))
+        return F.when(gate & F.coalesce(not_text, F.lit(False)), F.lit(None).cast("string")).otherwise(rendered)
+    # Spark renders a fractional number from its value (1.0E7); keep its text
+    # as written when the literal after the key has the same value.
+    fractional = first.isin(*[ord(c) for c in "-0123456789"]) & rendered.rlike("[.E]") & rendered.rlike(_NUMBER_TEXT)
+    literal = F.regexp_extract(t, _after_key(field, "(-?[0-9][0-9.eE+-]*)"), 1)
+    as_written = F.when(literal.try_cast("double") == rendered.try_cast("double"), literal).otherwise(rendered)
+    return (
+        F.when(gate & F.coalesce(not_text, F.lit(False)), F.lit(None).cast("string"))
+        .when(fractional, as_written)
+        .otherwise(rendered)
+    )
 
 
 def json_number_amount(text: Column, amount: Column) -> Column:

@@ -15,16 +15,21 @@ from txnrisk.functions.columns import as_column
 
 # Whole seconds with an optional fraction of 1 to 6 digits, then the appended offset.
 EVENT_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+# The exact text shape; Spark's parser alone is case-insensitive (accepts "t").
+EVENT_TIME_SHAPE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?$"
 
 
 def parse_event_time(text: Column | str) -> Column:
     """Event-time text to a timestamp; any other form gives null, never an error.
 
-    Accepts ``yyyy-MM-ddTHH:mm:ss`` with an optional 1-6 digit fraction and a
-    real calendar date and time.
+    Accepts exactly ``yyyy-MM-ddTHH:mm:ss`` with an optional 1-6 digit
+    fraction and a real calendar date and time: a regular expression checks
+    the shape, the parser the calendar.
     """
-    return F.try_to_timestamp(
-        F.concat(as_column(text), F.lit("+00:00")), F.lit(EVENT_TIME_PATTERN)
+    t = as_column(text)
+    return F.when(
+        t.rlike(EVENT_TIME_SHAPE),
+        F.try_to_timestamp(F.concat(t, F.lit("+00:00")), F.lit(EVENT_TIME_PATTERN)),
     )
 
 
