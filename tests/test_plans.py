@@ -71,3 +71,16 @@ def test_no_python_or_cross_join_in_query_plans(spark, data_root, name):
     p = plan(getattr(q, name)(spark, str(data_root / "sf0.01")))
     for slow in SLOW_PATHS:
         assert slow not in p, (name, slow)
+
+
+def test_late_cut_reads_the_topic_once_and_broadcasts_watermarks(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from txnrisk.operators.lateness import kept_features, late_cut
+
+    topic = read_topic_records(spark, f"{data_root}/sf0.01/txn_messages.parquet")
+    rows = decode(topic, keep=("timestamp",)).withColumn("hour", F.window("timestamp", "1 hour").start)
+    cut = late_cut(rows, "5 minutes", batch_col="hour")  # partials are checkpointed here
+    p = plan(kept_features(cut))
+    assert "FileScan" not in p and "from_json" not in p
+    assert "BroadcastHashJoin" in p or "BroadcastExchange" in p
