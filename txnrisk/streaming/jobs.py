@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryManager
 
 from txnrisk.operators.decode import decode
 from txnrisk.operators.scoring import prediction_messages, prediction_view, score_with
@@ -31,7 +31,7 @@ class StreamRun:
     query: StreamingQuery
     metrics: StageMetrics | None = None
     recorder: ProgressRecorder | None = None
-    streams: object | None = None
+    streams: StreamingQueryManager | None = None
 
     def finish(self) -> "StreamRun":
         """Wait for the query to end (``availableNow`` runs end by themselves)."""
