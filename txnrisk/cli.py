@@ -56,6 +56,10 @@ def _parser() -> argparse.ArgumentParser:
         src.add_argument("--files", metavar="DIR", help="read stored topic-record Parquet files")
         s.add_argument("--topic", default=TRANSACTION_TOPIC)
         s.add_argument("--starting-offsets", default="latest")
+        s.add_argument(
+            "--kafka-option", action="append", default=[], metavar="KEY=VALUE",
+            help="extra Kafka source option, e.g. minPartitions=2000 or maxOffsetsPerTrigger=50000000",
+        )
         s.add_argument("--checkpoint", required=True)
         s.add_argument("--available-now", action="store_true", help="stop once caught up")
         s.add_argument("--metrics", help="write the per-batch stage metrics to this Parquet table at the end")
@@ -77,7 +81,8 @@ def _source(spark: SparkSession, args):
     if args.kafka:
         from txnrisk.sources.kafka import read_kafka
 
-        return read_kafka(spark, args.kafka, args.topic, args.starting_offsets)
+        options = dict(opt.split("=", 1) for opt in args.kafka_option)
+        return read_kafka(spark, args.kafka, args.topic, args.starting_offsets, **options)
     from txnrisk.streaming.source import topic_file_stream
 
     return topic_file_stream(spark, args.files)
