@@ -46,3 +46,14 @@ def test_spread_only_when_splits_are_few(spark, scratch):
     assert spread(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     wide = spark.range(100).repartition(spark.sparkContext.defaultParallelism * 2)
     assert spread(wide) is wide
+
+
+def test_kafka_source_is_declared_or_reports_the_missing_connector(spark):
+    from txnrisk.sources import read_kafka
+
+    try:
+        df = read_kafka(spark, "localhost:9092", "transaction_events", minPartitions="4")
+    except Exception as e:  # the connector package is not on the classpath
+        assert "kafka" in str(e).lower()
+    else:  # declared lazily; no broker is contacted before a query starts
+        assert df.isStreaming and df.columns[:2] == ["key", "value"]
