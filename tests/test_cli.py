@@ -42,3 +42,22 @@ def test_streaming_jobs_from_the_command_line(spark, sf, scratch):
             "--publish-table", f"{scratch}/out", "--available-now"]
     assert run(args, spark) == 0
     assert spark.read.parquet(f"{scratch}/out").count() > 0
+
+
+def test_export_reads_jsonl_files(spark, scratch):
+    # Made-up landed lines, including a junk line and a line without a user.
+    lines = [
+        '{"event_id":"e1","user_id":"u2","amount":" 10.5 ","event_time":"2026-01-01T00:00:01"}',
+        '{"event_id":"e2","user_id":"u10","amount":4,"event_time":"2026-01-01T00:00:02"}',
+        '{"event_id":"e3","user_id":"u2","amount":"NaN"}',
+        "not json",
+        '{"event_id":"e4","amount":7}',
+    ]
+    os.makedirs(f"{scratch}/landing")
+    with open(f"{scratch}/landing/a.jsonl", "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    assert run(["export", "--jsonl", f"{scratch}/landing", f"{scratch}/csv"], spark) == 0
+    from txnrisk.plans.jobs import read_csv_export
+
+    rows = read_csv_export(spark, f"{scratch}/csv").orderBy("user_id").collect()
+    assert [(r.user_id, r.total_spend, r.transaction_count) for r in rows] == [("u10", 4.0, 1), ("u2", 10.5, 1)]
