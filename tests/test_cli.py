@@ -35,7 +35,7 @@ def test_streaming_jobs_from_the_command_line(spark, sf, scratch):
     folder = f"{scratch}/topic"
     spark.read.parquet(f"{sf}/txn_messages.parquet").write.parquet(folder)
     assert run(["stream-features", "--files", folder, "--store", f"{scratch}/fs", "--checkpoint", f"{scratch}/ck1",
-                "--available-now", "--metrics", f"{scratch}/metrics"], spark) == 0
+                "--available-now", "--metrics", f"{scratch}/metrics", "--state-partitions", "2"], spark) == 0
     assert spark.read.parquet(f"{scratch}/fs").count() > 0
     assert {r.metric for r in spark.read.parquet(f"{scratch}/metrics").collect()} == {"records_ingested", "input_rows", "avg_total_spend"}
     args = ["stream-scoring", "--files", folder, "--models", f"{sf}/score_models.parquet", "--checkpoint", f"{scratch}/ck2",

@@ -220,3 +220,19 @@ def test_metrics_keep_every_batch_beyond_the_progress_history(spark, scratch):
     assert sum(v for _, _, name, v in rows if name == "input_rows") == 5
     batches = sorted({b for b, _, _, _ in rows})
     assert batches == list(range(len(batches))) and len(batches) >= 5
+
+
+def test_state_partitions_apply_to_the_query_only(spark, scratch):
+    import glob
+
+    records = topic(spark, [(1, "a", at(1), 10, at(1)), (1, "a", at(30), 5, at(30))])
+    records.write.parquet(f"{scratch}/in")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    start_feature_job(topic_file_stream(spark, f"{scratch}/in"), f"{scratch}/store", f"{scratch}/ck",
+                      available_now=True, state_partitions=3).finish()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    offsets = sorted(glob.glob(f"{scratch}/ck/offsets/[0-9]*"))
+    with open(offsets[0]) as fh:
+        meta = json.loads(fh.read().splitlines()[1])
+    assert meta["conf"]["spark.sql.shuffle.partitions"] == "3"
+    assert len(glob.glob(f"{scratch}/ck/state/0/[0-9]*")) == 3

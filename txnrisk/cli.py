@@ -63,6 +63,7 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--checkpoint", required=True)
         s.add_argument("--available-now", action="store_true", help="stop once caught up")
         s.add_argument("--metrics", help="write the per-batch stage metrics to this Parquet table at the end")
+        s.add_argument("--state-partitions", type=int, help="state partitions, fixed at the query's first start")
         if name == "stream-features":
             s.add_argument("--store", required=True)
         else:
@@ -112,7 +113,13 @@ def run(argv: list[str], spark: SparkSession | None = None) -> int:
         from txnrisk.streaming.jobs import start_feature_job, start_scoring_job
 
         if args.job == "stream-features":
-            run_ = start_feature_job(_source(spark, args), args.store, args.checkpoint, available_now=args.available_now)
+            run_ = start_feature_job(
+                _source(spark, args),
+                args.store,
+                args.checkpoint,
+                available_now=args.available_now,
+                state_partitions=args.state_partitions,
+            )
         else:
             if args.model:
                 from txnrisk.operators.training import load_model
@@ -132,6 +139,7 @@ def run(argv: list[str], spark: SparkSession | None = None) -> int:
                 topic_table=args.publish_table,
                 predictions_table=args.predictions,
                 available_now=args.available_now,
+                state_partitions=args.state_partitions,
             )
         run_.finish()
         for row in run_.metrics.rows():

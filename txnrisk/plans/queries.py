@@ -246,9 +246,14 @@ def train_and_score(spark: SparkSession, tables: str, threshold: float = LABEL_T
 
 
 def _whole_topic_stream(spark: SparkSession, tables: str):
-    """The stored topic as a stream, spread when it is stored in fewer splits than cores."""
+    """The stored topic as a stream, and the state partitions to give its query.
+
+    A topic stored in fewer splits than cores is small: its micro-batches are
+    spread over the cores and its state kept in as many partitions. Otherwise
+    both follow the session's settings.
+    """
     target = spread_target(read_topic_records(spark, table_path(tables, "txn_messages")))
-    return topic_file_stream(spark, tables, glob="txn_messages.parquet", min_partitions=target)
+    return topic_file_stream(spark, tables, glob="txn_messages.parquet", min_partitions=target), target
 
 
 def stream_decode_to_table(spark: SparkSession, tables: str, restart_at: str = RESTART_AT) -> DataFrame:
@@ -274,9 +279,8 @@ def stream_decode_to_table(spark: SparkSession, tables: str, restart_at: str = R
 def _feature_stream_run(spark: SparkSession, tables: str):
     folder = run_folder(spark, "feature_stream")
     store = f"{folder}/feature_store"
-    run = start_feature_job(
-        _whole_topic_stream(spark, tables), store, f"{folder}/checkpoint", available_now=True
-    ).finish()
+    stream, parts = _whole_topic_stream(spark, tables)
+    run = start_feature_job(stream, store, f"{folder}/checkpoint", available_now=True, state_partitions=parts).finish()
     write_table(run.metrics.to_frame(spark), f"{folder}/stage_metrics")
     return folder, store
 
@@ -296,13 +300,15 @@ def feature_stage_metrics(spark: SparkSession, tables: str) -> DataFrame:
 def _scoring_stream_run(spark: SparkSession, tables: str, model_id: int):
     folder = run_folder(spark, "scoring_stream")
     preds = f"{folder}/predictions"
+    stream, parts = _whole_topic_stream(spark, tables)
     run = start_scoring_job(
-        _whole_topic_stream(spark, tables),
+        stream,
         _model(spark, tables, model_id),
         f"{folder}/checkpoint",
         topic_table=f"{folder}/{PREDICTION_TOPIC}",
         predictions_table=preds,
         available_now=True,
+        state_partitions=parts,
     ).finish()
     write_table(run.metrics.to_frame(spark), f"{folder}/stage_metrics")
     return folder, preds
@@ -331,12 +337,13 @@ def stream_features_restart(spark: SparkSession, tables: str, restart_at: str =
     folder = run_folder(spark, "feature_restart")
     store, ck = f"{folder}/feature_store", f"{folder}/checkpoint"
     metrics = StageMetrics(FEATURE_FIGURE)
+    parts = spread_target(read_topic_records(spark, table_path(tables, "txn_messages")))
     replay(
         spark,
         _topic(spark, tables),
         _restart_deliveries(restart_at),
         f"{folder}/deliveries",
-        lambda stream: start_feature_job(stream, store, ck, metrics=metrics, available_now=True),
+        lambda stream: start_feature_job(stream, store, ck, metrics=metrics, available_now=True, state_partitions=parts),
     )
     return read_feature_store(spark, store)
 
@@ -348,12 +355,13 @@ def stream_scoring_restart(
     folder = run_folder(spark, "scoring_restart")
     topic, ck = f"{folder}/{PREDICTION_TOPIC}", f"{folder}/checkpoint"
     model = _model(spark, tables, model_id)
+    parts = spread_target(read_topic_records(spark, table_path(tables, "txn_messages")))
     replay(
         spark,
         _topic(spark, tables),
         _restart_deliveries(restart_at),
         f"{folder}/deliveries",
-        lambda stream: start_scoring_job(stream, model, ck, topic_table=topic, available_now=True),
+        lambda stream: start_scoring_job(stream, model, ck, topic_table=topic, available_now=True, state_partitions=parts),
     )
     return published_predictions(spark, topic)
 

@@ -9,6 +9,7 @@ state partitions at a query's first start, so set them before that.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -55,23 +56,48 @@ def _progress_dicts(progress) -> list[dict]:
     return out
 
 
-def _start(writer, checkpoint: str, available_now: bool, query_name: str | None, path: str | None = None):
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def _state_partitions(spark, n: int | None):
+    """Start a query with ``n`` state partitions, leaving the session setting as it was.
+
+    A query copies the session settings when it starts, and its first batch
+    records the partition count in the checkpoint; a restart keeps it.
+    """
+    if n is None:
+        yield
+        return
+    old = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(int(n)))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, old)
+
+
+def _start(writer, checkpoint: str, available_now: bool, query_name: str | None, path: str | None = None,
+           spark=None, state_partitions: int | None = None):
     writer = writer.option("checkpointLocation", checkpoint).outputMode("append")
     if available_now:
         writer = writer.trigger(availableNow=True)
     if query_name:
         writer = writer.queryName(query_name)
-    return writer.start(path) if path else writer.start()
+    with _state_partitions(spark, state_partitions if spark is not None else None):
+        return writer.start(path) if path else writer.start()
 
 
-def _start_recorded(df: DataFrame, writer, checkpoint, available_now, query_name, metrics, stage) -> StreamRun:
+def _start_recorded(
+    df: DataFrame, writer, checkpoint, available_now, query_name, metrics, stage, state_partitions=None
+) -> StreamRun:
     """Start a query whose progress reports feed ``metrics`` as batches complete."""
     name = query_name or f"{stage}-{uuid.uuid4().hex[:12]}"
     recorder = ProgressRecorder(metrics, name)
     streams = df.sparkSession.streams
     streams.addListener(recorder)
     try:
-        query = _start(writer, checkpoint, available_now, name)
+        query = _start(writer, checkpoint, available_now, name, spark=df.sparkSession, state_partitions=state_partitions)
     except Exception:
         streams.removeListener(recorder)
         raise
@@ -108,11 +134,14 @@ def start_feature_job(
     metrics: StageMetrics | None = None,
     available_now: bool = False,
     query_name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamRun:
     """Append each batch of closed windows to a Parquet feature store.
 
     Empty batches write nothing. Each batch lands in its own ``batch_id``
     partition, so a batch replayed after a failure replaces itself.
+    ``state_partitions`` sets the number of state partitions at the first
+    start (default: the session's shuffle partitions).
     """
     metrics = metrics or StageMetrics(FEATURE_FIGURE)
 
@@ -127,7 +156,7 @@ def start_feature_job(
 
     out = feature_stream(records, duration, lateness, average)
     writer = out.writeStream.foreachBatch(each_batch(summarize, write, "features"))
-    return _start_recorded(out, writer, checkpoint, available_now, query_name, metrics, "features")
+    return _start_recorded(out, writer, checkpoint, available_now, query_name, metrics, "features", state_partitions)
 
 
 def scoring_stream(records: DataFrame, model, duration: str = SERVING_WINDOW, lateness: str = LATENESS) -> DataFrame:
@@ -154,6 +183,7 @@ def start_scoring_job(
     metrics: StageMetrics | None = None,
     available_now: bool = False,
     query_name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamRun:
     """Score closed windows and publish one JSON message per prediction.
 
@@ -181,4 +211,4 @@ def start_scoring_job(
 
     out = scoring_stream(records, model, duration, lateness)
     writer = out.writeStream.foreachBatch(each_batch(summarize, write, "prediction"))
-    return _start_recorded(out, writer, checkpoint, available_now, query_name, metrics, "prediction")
+    return _start_recorded(out, writer, checkpoint, available_now, query_name, metrics, "prediction", state_partitions)
