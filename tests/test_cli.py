@@ -20,6 +20,9 @@ def test_batch_jobs_from_the_command_line(spark, sf, scratch):
     assert run(["export", f"{sf}/txn_lines.parquet", f"{scratch}/csv"], spark) == 0
     assert any(p.startswith("part-") for p in os.listdir(f"{scratch}/csv"))
     assert run(["backfill", f"{sf}/raw_txns.parquet", f"{scratch}/store"], spark) == 0
+    assert run(["quarantine", f"{sf}/txn_messages.parquet", f"{scratch}/quarantine"], spark) == 0
+    reasons = {r.reason for r in spark.read.parquet(f"{scratch}/quarantine").collect()}
+    assert reasons and reasons <= {"no_payload", "not_json_object", "no_event_time", "bad_event_time"}
     assert run(["score", f"{sf}/txn_messages.parquet", f"{sf}/score_models.parquet", f"{scratch}/scores"], spark) == 0
     assert spark.read.parquet(f"{scratch}/scores").columns[-2:] == ["prediction", "probability"]
 

@@ -35,6 +35,10 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("src")
     s.add_argument("store")
 
+    s = sub.add_parser("quarantine", help="write undecodable topic records, with the reason, as a table")
+    s.add_argument("topic")
+    s.add_argument("dst")
+
     s = sub.add_parser("train", help="fit the fraud classifier on a feature store and save it")
     s.add_argument("store")
     s.add_argument("model")
@@ -104,6 +108,8 @@ def run(argv: list[str], spark: SparkSession | None = None) -> int:
             print(row)
     elif args.job == "backfill":
         jobs.backfill_job(spark, args.src, args.store)
+    elif args.job == "quarantine":
+        print(jobs.quarantine_job(spark, args.topic, args.dst).message)
     elif args.job == "train":
         jobs.training_job(spark, args.store, args.model, args.threshold)
         print(f"model saved at {args.model}")

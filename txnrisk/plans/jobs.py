@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.operators.cleaning import clean_amounts, coerce_amounts, parse_event_times, parse_json_lines
-from txnrisk.operators.decode import decode
+from txnrisk.operators.decode import decode, quarantine
 from txnrisk.operators.labels import label_by_threshold, usable_features
 from txnrisk.operators.scoring import load_linear_model, prediction_view, score
 from txnrisk.operators.spend import user_spend
@@ -96,6 +96,13 @@ def backfill_job(spark: SparkSession, src: str, store: str, duration: str = TRAI
     append_table(raw_features(read_raw_transactions(spark, src), duration), store)
 
 
+def quarantine_job(spark: SparkSession, topic_src: str, dst: str) -> OutputCheck:
+    """Write the topic records that carry no decodable event time, with the reason."""
+    check_no_overlap(dst, [topic_src])
+    write_table(quarantine(read_topic_records(spark, topic_src)), dst)
+    return check_output(spark, dst)
+
+
 def topic_features(records: DataFrame, duration: str, average: str = "non_null") -> DataFrame:
     """Window features from stored topic records, every window, no watermark."""
     return window_features(decode(records, keep=()), duration, average=average)
