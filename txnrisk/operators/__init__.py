@@ -9,6 +9,14 @@ from txnrisk.operators.cleaning import (
 )
 from txnrisk.operators.decode import decode, quarantine
 from txnrisk.operators.labels import label_by_threshold, training_rows, usable_features
+from txnrisk.operators.lateness import (
+    arrival_report,
+    judged_partials,
+    kept_features,
+    late_cut,
+    late_cut_features,
+    late_row_count,
+)
 from txnrisk.operators.scoring import (
     LinearModel,
     load_linear_model,
@@ -19,10 +27,19 @@ from txnrisk.operators.scoring import (
 )
 from txnrisk.operators.spend import user_spend
 from txnrisk.operators.summaries import feature_summary, score_summary
-from txnrisk.operators.windows import window_features
+from txnrisk.operators.windows import features_from_partials, rollup_partials, window_features, window_partials
 
 __all__ = [
     "LinearModel",
+    "arrival_report",
+    "features_from_partials",
+    "judged_partials",
+    "kept_features",
+    "late_cut",
+    "late_cut_features",
+    "late_row_count",
+    "rollup_partials",
+    "window_partials",
     "clean_amounts",
     "coerce_amounts",
     "decode",
