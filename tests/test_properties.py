@@ -94,3 +94,44 @@ def test_decode_property(spark, cases):
         exp = brute.decode_value(v.encode())
         for name in brute.FIELDS:
             assert brute.close(got[i][name], exp[name]), (v, name, got[i][name], exp[name])
+
+
+line_amount = st.one_of(
+    st.none(), st.integers(-10**9, 10**9), st.floats(allow_nan=False, allow_infinity=False, width=64),
+    st.text(alphabet="0123456789. -eNa", max_size=8), st.booleans(),
+)
+line_object = st.fixed_dictionaries(
+    {},
+    optional={
+        "event_id": field_value,
+        "user_id": field_value,
+        "amount": line_amount,
+        "device": field_value,
+        "location": field_value,
+        "event_time": st.one_of(time_text, scalar),
+    },
+)
+
+
+def _line(obj, how):
+    text = json.dumps(obj)
+    return {
+        "plain": text, "bom": "﻿" + text, "pad": f" \t{text}\r", "cut": text[: max(1, len(text) // 2)],
+        "junk": "<html>", "blank": "", "null": "null", "array": f"[{text}]",
+    }[how]
+
+
+@SETTINGS
+@given(cases=st.lists(st.tuples(line_object, st.sampled_from(["plain", "plain", "plain", "bom", "pad", "cut", "junk", "blank", "null", "array"])), min_size=1, max_size=40))
+def test_parse_json_lines_property(spark, cases):
+    from txnrisk.operators.cleaning import parse_json_lines
+
+    lines = [_line(obj, how) for obj, how in cases]
+    df = spark.createDataFrame([("f", i, ln) for i, ln in enumerate(lines)], "file_name string, line_no long, line string")
+    got = {r.line_no: r for r in parse_json_lines(df).collect()}
+    for i, ln in enumerate(lines):
+        exp = brute.parse_line(ln)
+        if exp is None:
+            assert i not in got, ln
+        else:
+            assert {f: got[i][f] for f in brute.FIELDS} == exp, ln

@@ -65,6 +65,13 @@ def _after_key(field: str, token: str) -> str:
 _NUMBER_TEXT = "^-?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?$"
 
 
+def _boolean_or_nested(text: Column, field: str, rendered: Column, first: Column) -> Column:
+    """True when the field's value is a JSON boolean, object or array."""
+    return (rendered.isin("true", "false") & text.rlike(_after_key(field, "(true|false)"))) | (
+        first.isin(ord("{"), ord("[")) & text.rlike(_after_key(field, "[\\[{]"))
+    )
+
+
 def json_text_field(text: Column, field: str, rendered: Column, allow_numbers: bool) -> Column:
     """A text field: the JSON string as written (or a number's text), else null.
 
@@ -80,10 +87,8 @@ def json_text_field(text: Column, field: str, rendered: Column, allow_numbers: b
     t = as_column(text)
     first = F.ascii(rendered)  # code of the first character, no copy
     gate = first.isin(*[ord(c) for c in ("tf[{\"" if allow_numbers else "tf[{\"-0123456789")])
-    not_text = (
-        (rendered.isin("true", "false") & t.rlike(_after_key(field, "(true|false)")))
-        | first.isin(ord("{"), ord("[")) & t.rlike(_after_key(field, "[\\[{]"))
-        | (rendered.isin('"NaN"', '"Infinity"', '"-Infinity"') & t.rlike(_after_key(field, "-?(NaN|Infinity)")))
+    not_text = _boolean_or_nested(t, field, rendered, first) | (
+        rendered.isin('"NaN"', '"Infinity"', '"-Infinity"') & t.rlike(_after_key(field, "-?(NaN|Infinity)"))
     )
     if not allow_numbers:
         not_text = not_text | (rendered.rlike(_NUMBER_TEXT) & t.rlike(_after_key(field, "-?[0-9]")))
@@ -150,8 +155,8 @@ def parse_text_transaction(text: Column | str) -> tuple[Column, dict[str, Column
 def finish_text_fields(text: Column, rendered: dict[str, Column]) -> dict[str, Column]:
     """Final JSON-line fields from their rendered text.
 
-    Non-amount fields keep JSON strings only. An amount written as a JSON
-    number keeps its literal text (``136.60`` stays ``136.60``; Spark's JSON
+    Non-amount fields keep JSON strings only. An amount that is a boolean,
+    object or array is null; one written as a JSON number keeps its literal text (``136.60`` stays ``136.60``; Spark's JSON
     reader alone renders the value, ``136.6``); a string amount keeps its
     content.
     """
@@ -159,11 +164,16 @@ def finish_text_fields(text: Column, rendered: dict[str, Column]) -> dict[str, C
         name: json_text_field(text, name, col, allow_numbers=False) if name != "amount" else col
         for name, col in rendered.items()
     }
+    amount = fields["amount"]
     literal = F.regexp_extract(text, _AMOUNT_LITERAL, 1)
     # Use the literal only when it is the parsed amount (same value), never a
     # number found under some other "amount" key in the line.
-    same_value = literal.try_cast("double") == F.regexp_replace(fields["amount"], '"', "").try_cast("double")
-    fields["amount"] = F.when(F.coalesce(same_value, F.lit(False)), literal).otherwise(fields["amount"])
+    same_value = literal.try_cast("double") == F.regexp_replace(amount, '"', "").try_cast("double")
+    fields["amount"] = (
+        F.when(F.coalesce(_boolean_or_nested(text, "amount", amount, F.ascii(amount)), F.lit(False)), F.lit(None).cast("string"))
+        .when(F.coalesce(same_value, F.lit(False)), literal)
+        .otherwise(amount)
+    )
     return fields
 
 
