@@ -104,8 +104,9 @@ def test_late_rows_and_restarts_follow_the_watermark(spark, scratch):
     assert sum(v for _, _, name, v in m if name == "records_ingested") == 4
 
 
-def test_hour_fed_stream_equals_one_pass_and_brute_force(spark, scratch):
-    rnd = random.Random(7)
+@pytest.mark.parametrize("seed", [7, 11, 19])
+def test_hour_fed_stream_equals_one_pass_and_brute_force(spark, scratch, seed):
+    rnd = random.Random(seed)
     events = []
     for i in range(400):
         ingest = at(rnd.uniform(0, 4 * 60))
