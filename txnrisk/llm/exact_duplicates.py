@@ -18,6 +18,8 @@ from txnrisk.session import cut_lineage
 
 #: Bits of a fingerprint, the first ones of the text's SHA-256.
 BITS = 48
+#: Words of 64 bits in the table that keeps unsuspected texts where they are: about 4 MB.
+FILTER_WORDS = 1 << 18
 
 _MESSAGE = "sender int, owner int, n int, width int, quotients binary, remainders binary"
 
@@ -99,6 +101,19 @@ def _suspects(owners: int):
     return marked
 
 
+def _likely(texts: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Texts whose ``print`` may be a suspect's, found without moving them.
+
+    Suspects set one bit each in a table of fixed size, which is broadcast.
+    Texts that share a bit by chance pass too; the more suspects there are,
+    the more do.
+    """
+    marked = suspects.selectExpr(f"print % {FILTER_WORDS} as word", f"shiftleft(1L, cast(print div {FILTER_WORDS} % 64 as int)) as bit")
+    words = marked.groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    found = F.expr(f"word = print % {FILTER_WORDS} and getbit(bits, cast(print div {FILTER_WORDS} % 64 as int)) = 1")
+    return texts.join(F.broadcast(words), found, "left_semi")
+
+
 def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """For every document: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``.
 
@@ -119,15 +134,14 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     answers = numbers.mapInArrow(_send(owners), _MESSAGE).groupBy("owner").applyInArrow(
         _answer, "sender int, owner int, shared binary"
     )
-    suspects = (
+    suspects = cut_lineage(
         numbers.groupBy("sender")
         .cogroup(answers.groupBy("sender"))
         .applyInArrow(_suspects(owners), "print long")
         .distinct()
     )
     verified = (
-        texts.withColumn("sha", sha)
-        .withColumn("print", as_number)
+        _likely(texts.withColumn("sha", sha).withColumn("print", as_number), suspects)
         .join(suspects, "print", "left_semi")
         .groupBy("text")
         .agg(F.first("sha").alias("sha"), F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
