@@ -46,11 +46,11 @@ def test_csv_export_has_header_and_code_point_order(spark, scratch):
     for p in parts:
         with open(f"{out}/{p}") as fh:
             content = fh.read().splitlines()
-        assert content[0] == "user_id,total_spend,transaction_count"
+        assert content[0] == '"user_id","total_spend","transaction_count"'
         lines += content[1:]
     assert [ln.split(",")[0].strip('"') for ln in lines] == sorted(users, key=lambda u: u.encode())
-    back = jobs.read_csv_export(spark, out).collect()
-    assert len(back) == len(users)
+    back = [tuple(r) for r in jobs.read_csv_export(spark, out).collect()]
+    assert sorted(back) == sorted((u, float(i), i) for i, u in enumerate(users))
 
 
 def test_preview_is_repeatable_with_nulls_last(spark):
@@ -75,5 +75,5 @@ def test_single_file_csv_keeps_order(spark, scratch):
     parts = [p for p in os.listdir(f"{scratch}/one") if p.startswith("part-")]
     assert len(parts) == 1
     with open(f"{scratch}/one/{parts[0]}") as fh:
-        users = [ln.split(",")[0] for ln in fh.read().splitlines()[1:]]
+        users = [ln.split(",")[0].strip('"') for ln in fh.read().splitlines()[1:]]
     assert users == sorted(f"u{i}" for i in range(50))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import brute
-from txnrisk.sources import read_jsonl, read_raw_transactions, spread
+from txnrisk.sources import read_jsonl, read_raw_transactions
 
 # Made-up landed file content: a byte-order mark, junk, blank and repeated lines.
 FILE_A = [
@@ -41,13 +41,6 @@ def test_declared_schema_reads_only_its_columns(spark, scratch):
     assert df.columns == ["event_id", "user_id", "amount", "device", "location", "event_time"]
 
 
-def test_spread_only_when_splits_are_few(spark, scratch):
-    small = spark.range(10).coalesce(1)
-    assert spread(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    wide = spark.range(100).repartition(spark.sparkContext.defaultParallelism * 2)
-    assert spread(wide) is wide
-
-
 def test_kafka_source_is_declared_or_reports_the_missing_connector(spark):
     from txnrisk.sources import read_kafka
 

@@ -193,17 +193,6 @@ def test_scoring_stream_accepts_a_saved_mllib_pipeline(spark, scratch):
     assert sum(v for _, _, name, v in run.metrics.rows() if name == "frauds_detected") == 1
 
 
-def test_late_cut_without_broadcast_gives_the_same_rows(spark, monkeypatch):
-    import sys
-
-    records = topic(spark, [(d, u, t, a, t) for d, u, t, a in STEPS])
-    rows = decode(records, keep=("delivery",))
-    broadcast = {tuple(r.values()) for r in rows_of(late_cut_features(rows, "5 minutes", batch_col="delivery"))}
-    monkeypatch.setattr(sys.modules["txnrisk.operators.lateness"], "MAX_BROADCAST_BATCHES", 0)
-    shuffled = late_cut_features(rows, "5 minutes", batch_col="delivery")
-    assert {tuple(r.values()) for r in rows_of(shuffled)} == broadcast
-
-
 def test_metrics_keep_every_batch_beyond_the_progress_history(spark, scratch):
     events = [(h, "a", at(h * 60 + 1), 10.0, at(h * 60 + 1)) for h in range(5)]
     records = topic(spark, events)

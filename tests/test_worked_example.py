@@ -1,6 +1,7 @@
-"""A hand-computed day: ten events in one 5-minute window, split over two 30-second ones.
+"""A worked example: three payers around the bounds of windows and of the label threshold.
 
-The events are made up for the test. Expected values are worked out by hand.
+The events are made up for the test. One payer crosses the threshold only by
+adding up, one pays on both sides of a minute, one pays at a window's edge.
 """
 
 from __future__ import annotations
@@ -21,15 +22,18 @@ from txnrisk.schemas import TOPIC_RECORD
 from txnrisk.sources.tables import read_feature_store
 from txnrisk.streaming import replay, start_feature_job, start_scoring_job
 
-DAY = dt.datetime(2026, 3, 15, 12, 0, 0)
-# (seconds after 12:00, user, amount)
+DAY = dt.datetime(2026, 5, 2, 8, 10, 0)
+# (seconds after 08:10, user, amount)
 EVENTS = [
-    (1, "u1", 12000.0), (3, "u2", 7000.0), (5, "u3", 300.0), (8, "u4", 25000.0), (12, "u1", 150.0),
-    (20, "u2", 550.0), (30, "u5", 8000.0), (33, "u3", 10.0), (40, "u6", 30000.0), (45, "u1", 100.0),
+    (0, "ana", 4000.0), (29, "ana", 6000.25), (30, "bo", 2500.5), (59, "bo", 0.5),
+    (61, "ana", 20000.0), (120, "cy", 25.0), (299, "cy", 75.0),
 ]
-TOTALS = {"u1": (12250.0, 3), "u2": (7550.0, 2), "u3": (310.0, 2), "u4": (25000.0, 1), "u5": (8000.0, 1), "u6": (30000.0, 1)}
-FIRST_HALF = {"u1": (12150.0, 2), "u2": (7550.0, 2), "u3": (300.0, 1), "u4": (25000.0, 1)}
-SECOND_HALF = {"u1": (100.0, 1), "u3": (10.0, 1), "u5": (8000.0, 1), "u6": (30000.0, 1)}
+TOTALS = {"ana": (30000.25, 3), "bo": (2501.0, 2), "cy": (100.0, 2)}
+# (seconds of the window's start, user): (spend, count)
+HALF_MINUTES = {
+    (0, "ana"): (10000.25, 2), (30, "bo"): (2501.0, 2), (60, "ana"): (20000.0, 1),
+    (120, "cy"): (25.0, 1), (270, "cy"): (75.0, 1),
+}
 
 
 def records(spark, events, delivery=1):
@@ -37,7 +41,7 @@ def records(spark, events, delivery=1):
     for i, (sec, user, amount) in enumerate(events):
         t = DAY + dt.timedelta(seconds=sec)
         value = json.dumps({"event_id": f"e{i + 1}", "user_id": user, "amount": amount, "device": "web",
-                            "location": "Roma", "event_time": t.strftime("%Y-%m-%dT%H:%M:%S.%f")})
+                            "location": "Oslo", "event_time": t.strftime("%Y-%m-%dT%H:%M:%S.%f")})
         rows.append((None, bytearray(value.encode()), "transaction_events", 0, i, t, 0))
     return spark.createDataFrame(rows, TOPIC_RECORD).withColumn("delivery", F.lit(delivery))
 
@@ -55,15 +59,14 @@ def test_five_minute_features_and_labels(txns):
     rows = label_by_threshold(window_features(txns, "5 minutes")).collect()
     assert {r.user_id for r in rows} == set(TOTALS) and {r.window_start for r in rows} == {DAY}
     assert {r.user_id: (r.total_spend, r.transaction_count) for r in rows} == TOTALS
-    assert {r.user_id: r.label for r in rows} == {"u1": 1, "u2": 0, "u3": 0, "u4": 1, "u5": 0, "u6": 1}
-    assert [r.avg_amount for r in rows if r.user_id == "u1"][0] == pytest.approx(12250 / 3)
+    assert {r.user_id: r.label for r in rows} == {"ana": 1, "bo": 0, "cy": 0}
+    assert [r.avg_amount for r in rows if r.user_id == "ana"][0] == pytest.approx(30000.25 / 3)
 
 
-def test_thirty_second_windows_split_at_half_past(txns):
+def test_thirty_second_windows_start_on_the_half_minute(txns):
     rows = window_features(txns, "30 seconds", average="per_row").collect()
-    first = {r.user_id: (r.total_spend, r.transaction_count) for r in rows if r.window_start == DAY}
-    second = {r.user_id: (r.total_spend, r.transaction_count) for r in rows if r.window_start == DAY + dt.timedelta(seconds=30)}
-    assert first == FIRST_HALF and second == SECOND_HALF
+    found = {((r.window_start - DAY).seconds, r.user_id): (r.total_spend, r.transaction_count) for r in rows}
+    assert found == HALF_MINUTES
 
 
 def test_stream_emits_only_after_the_watermark_passes(spark, scratch):
@@ -71,7 +74,7 @@ def test_stream_emits_only_after_the_watermark_passes(spark, scratch):
     late_b = [(15 * 60, "z", 1.0)]
     topic = records(spark, EVENTS, 1).unionByName(records(spark, late_a, 2)).unionByName(records(spark, late_b, 3))
     store = f"{scratch}/store"
-    model = LinearModel(weights=(0.00121, -0.0483, 0.000212), intercept=-12.37, threshold=0.5)
+    model = LinearModel(weights=(0.001, 0.0, 0.0), intercept=-9.5, threshold=0.5)
     emitted_5min, emitted_30s = [], []
     for step in (1, 2, 3):
         replay(spark, topic, [F.col("delivery") == step], f"{scratch}/in_f",
@@ -87,8 +90,8 @@ def test_stream_emits_only_after_the_watermark_passes(spark, scratch):
             emitted_30s.append(spark.read.parquet(f"{scratch}/preds").count())
         except Exception:  # nothing written yet
             emitted_30s.append(0)
-    assert emitted_30s == [0, 8, 8]
-    assert emitted_5min == [0, 0, 6]
-    # Model 1 margins: u1 first half 3.52, u4 23.1, u6 27.5; every other window is below zero.
-    frauds = {(r.user_id, r.window_start.second) for r in spark.read.parquet(f"{scratch}/preds").collect() if r.prediction == 1.0}
-    assert frauds == {("u1", 0), ("u4", 0), ("u6", 30)}
+    # The later events move the watermark to 1 and then 5 minutes after the start.
+    assert emitted_30s == [0, 2, 5]
+    assert emitted_5min == [0, 0, 3]
+    scored = spark.read.parquet(f"{scratch}/preds").where("prediction = 1.0").collect()
+    assert {((r.window_start - DAY).seconds, r.user_id) for r in scored} == {(0, "ana"), (60, "ana")}

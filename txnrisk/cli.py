@@ -118,11 +118,14 @@ def run(argv: list[str], spark: SparkSession | None = None) -> int:
     else:
         from txnrisk.streaming.jobs import start_feature_job, start_scoring_job
 
+        from txnrisk.streaming.metrics import FEATURE_FIGURE, SCORING_FIGURE, StageMetrics
+
         if args.job == "stream-features":
             run_ = start_feature_job(
                 _source(spark, args),
                 args.store,
                 args.checkpoint,
+                metrics=StageMetrics(FEATURE_FIGURE, args.metrics),
                 available_now=args.available_now,
                 state_partitions=args.state_partitions,
             )
@@ -144,16 +147,13 @@ def run(argv: list[str], spark: SparkSession | None = None) -> int:
                 servers=args.publish_kafka,
                 topic_table=args.publish_table,
                 predictions_table=args.predictions,
+                metrics=StageMetrics(SCORING_FIGURE, args.metrics),
                 available_now=args.available_now,
                 state_partitions=args.state_partitions,
             )
         run_.finish()
         for row in run_.metrics.rows():
             log.info("batch %s %s %s=%s", *row)
-        if args.metrics:
-            from txnrisk.sinks.files import write_table
-
-            write_table(run_.metrics.to_frame(spark), args.metrics)
     return 0
 
 

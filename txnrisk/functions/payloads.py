@@ -5,7 +5,8 @@ or mistyped fields become null, extra fields are ignored). Two gaps between
 ``from_json`` and "exactly one JSON object" are closed with cheap guards:
 
 * ``from_json`` stops after the first object, so ``{...} junk`` would decode;
-  the text must end with the closing brace.
+  the text must end with its only closing brace or, if it has several, parse
+  as one element of an array that closes where expected.
 * ``from_json`` turns the quoted strings "NaN" and "Infinity" into numbers for
   a double field; only the bare JSON tokens should give non-finite amounts.
   The second, text-typed parse runs only for non-finite values.
@@ -35,8 +36,10 @@ _AMOUNT_TEXT = T.StructType([T.StructField("amount", T.StringType())])
 STRICT_JSON = {"allowSingleQuotes": "false"}
 _JSON_OPTIONS = {**STRICT_JSON, "columnNameOfCorruptRecord": CORRUPT}
 
-# Closing brace, then only JSON white space to the end.
-_ENDS_WITH_OBJECT = "[}][ \\t\\r\\n]*$"
+# One closing brace, then only JSON white space to the end.
+_ENDS_WITH_ONLY_BRACE = "^[^}]*[}][ \\t\\r\\n]*$"
+# Follows the text inside an array, so that an early end of the array shows.
+_END_MARK = "txnrisk end of text"
 
 
 def payload_text(value: Column | str) -> Column:
@@ -45,8 +48,18 @@ def payload_text(value: Column | str) -> Column:
 
 
 def ends_like_object(text: Column | str) -> Column:
-    """False when anything but white space follows the last closing brace."""
-    return F.coalesce(as_column(text).rlike(_ENDS_WITH_OBJECT), F.lit(False))
+    """False when more than one JSON object, or anything else, follows the first, or for invalid UTF-8."""
+    t = as_column(text)
+    items = F.from_json(F.concat(F.lit("["), t, F.lit(f',{{"event_id":"{_END_MARK}"}}]')), "array<struct<event_id:string>>", STRICT_JSON)
+    alone = (F.size(items) == 2) & F.get(items, F.lit(0)).isNotNull() & (F.get(items, F.lit(1))["event_id"] == _END_MARK)
+    return F.coalesce(F.is_valid_utf8(t) & F.when(t.rlike(_ENDS_WITH_ONLY_BRACE), F.lit(True)).otherwise(alone), F.lit(False))
+
+
+def _top_level(text: Column) -> Column:
+    """The text without the contents of nested objects, up to two levels deep."""
+    for _ in range(2):
+        text = F.regexp_replace(text, "([:,\\[][ \\t\\r\\n]*)[{][^{}]*[}]", "$1[]")
+    return text
 
 
 def is_json_object(text: Column | str) -> Column:
@@ -79,12 +92,11 @@ def json_text_field(text: Column, field: str, rendered: Column, allow_numbers: b
     array or bare NaN/Infinity is its JSON text; such values become null, and
     so do numbers unless ``allow_numbers``. Only values whose first character
     could start such a token are looked at further; for those, the raw text
-    right after the field's key tells whether the value was a string. (A
-    nested object repeating the same key earlier in the text can mislead that
-    look-up.) A fractional number keeps its text as written rather than
+    right after the field's key, nested objects left out, tells whether the
+    value was a string. A fractional number keeps its text as written rather than
     Spark's rendering (``1.0E7``).
     """
-    t = as_column(text)
+    t = _top_level(as_column(text))
     first = F.ascii(rendered)  # code of the first character, no copy
     gate = first.isin(*[ord(c) for c in ("tf[{\"" if allow_numbers else "tf[{\"-0123456789")])
     not_text = _boolean_or_nested(t, field, rendered, first) | (

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from txnrisk.functions.payloads import (
     STRICT_JSON,
@@ -23,29 +24,35 @@ from txnrisk.schemas import TXN_FIELDS, WIRE_TXN
 RECORD_ID = ("partition", "offset")
 
 
-def decode(records: DataFrame, keep: Sequence[str] = RECORD_ID) -> DataFrame:
+def decode(
+    records: DataFrame, keep: Sequence[str] = RECORD_ID, fields: Sequence[str] = tuple(TXN_FIELDS)
+) -> DataFrame:
     """One typed transaction row per topic record; works on tables and streams.
 
     ``keep`` names record columns carried through (by default the record id).
+    Only the transaction ``fields`` named are parsed and returned.
     Payloads that are not one JSON object give all-null fields. The payload is
     parsed once per record: the struct is built in one projection and its
     fields are read in the next.
     """
     text = payload_text("value")
+    wire = StructType([WIRE_TXN[name] for name in fields])
     parsed = select_once(
         records,
         tuple(keep),
-        _txn=F.when(ends_like_object(text), F.from_json(text, WIRE_TXN, STRICT_JSON)),
+        _txn=F.when(ends_like_object(text), F.from_json(text, wire, STRICT_JSON)),
         _text=text,
     )
-    fields = {name: F.col(f"_txn.{name}") for name in TXN_FIELDS}
-    fields["amount"] = json_number_amount(F.col("_text"), F.col("_txn.amount"))
-    fields["event_time"] = parse_event_time(F.col("_txn.event_time"))
-    typed = select_once(parsed, (*keep, "_text"), **fields)
+    values = {name: F.col(f"_txn.{name}") for name in fields}
+    if "amount" in values:
+        values["amount"] = json_number_amount(F.col("_text"), F.col("_txn.amount"))
+    if "event_time" in values:
+        values["event_time"] = parse_event_time(F.col("_txn.event_time"))
+    typed = select_once(parsed, (*keep, "_text"), **values)
     # Rare-case checks on the text fields, in a plain projection after the parse.
     out = {
         name: json_text_field(F.col("_text"), name, F.col(name), allow_numbers=True) if name in TEXT_FIELDS else F.col(name)
-        for name in TXN_FIELDS
+        for name in fields
     }
     return typed.select(*keep, *[c.alias(n) for n, c in out.items()])
 

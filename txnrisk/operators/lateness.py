@@ -28,9 +28,6 @@ from txnrisk.operators.windows import features_from_partials
 from txnrisk.schemas import FEATURE_COLUMNS
 from txnrisk.session import cut_lineage
 
-# Arrival batches whose watermarks may be broadcast (about 40 bytes each).
-MAX_BROADCAST_BATCHES = 1_000_000
-
 
 def batch_watermarks(per_batch_max: DataFrame, lateness: str) -> DataFrame:
     """Watermark in force while each arrival batch is processed.
@@ -69,8 +66,6 @@ def judged_partials(
 
     The partials feed both the batch watermarks and the late test; they are
     checkpointed so the input is read and decoded once, not once per consumer.
-    The watermark table is broadcast only when its row count is within
-    ``MAX_BROADCAST_BATCHES``.
     """
     timed = rows.where(F.col(time_col).isNotNull())
     groups = timed.groupBy(
@@ -85,10 +80,6 @@ def judged_partials(
     )
     groups = cut_lineage(groups)
     marks = cut_lineage(batch_watermarks(groups.groupBy("batch").agg(F.max("max_time").alias("max_time")), lateness))
-    # One row per arrival batch, so normally tiny: broadcast it when its
-    # counted size is within bounds, else join by shuffle.
-    if marks.count() <= MAX_BROADCAST_BATCHES:
-        marks = F.broadcast(marks)
     return groups.join(marks, "batch").withColumn(
         "late", F.coalesce(F.col("window.end") <= F.col("watermark"), F.lit(False))
     )

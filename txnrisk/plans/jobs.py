@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -15,8 +16,8 @@ from txnrisk.operators.scoring import load_linear_model, prediction_view, score
 from txnrisk.operators.spend import user_spend
 from txnrisk.operators.training import save_model, train
 from txnrisk.operators.windows import window_features
-from txnrisk.schemas import LABEL_THRESHOLD, SERVING_WINDOW, TRAINING_WINDOW, USER_SPEND
-from txnrisk.sinks.files import OutputCheck, append_table, check_no_overlap, check_output, write_csv, write_table
+from txnrisk.schemas import LABEL_THRESHOLD, SERVING_WINDOW, TRAINING_WINDOW, USER_SPEND, WINDOW_FIELDS
+from txnrisk.sinks.files import CSV_OPTIONS, OutputCheck, check_no_overlap, check_output, write_csv, write_table
 from txnrisk.sources.jsonl import read_jsonl
 from txnrisk.sources.tables import (
     read_feature_store,
@@ -25,6 +26,7 @@ from txnrisk.sources.tables import (
     read_score_models,
     read_topic_records,
 )
+from txnrisk.streaming.batches import write_batch
 
 log = logging.getLogger(__name__)
 
@@ -59,9 +61,7 @@ def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
     """Read a spend CSV export back with its declared schema."""
     return (
         spark.read.schema(USER_SPEND)
-        .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
+        .options(**CSV_OPTIONS, multiLine=True)
         .csv(path)
     )
 
@@ -93,7 +93,8 @@ def raw_features(raw: DataFrame, duration: str = TRAINING_WINDOW) -> DataFrame:
 def backfill_job(spark: SparkSession, src: str, store: str, duration: str = TRAINING_WINDOW) -> None:
     """Append training features computed from landed raw files to a feature store."""
     check_no_overlap(store, [src])
-    append_table(raw_features(read_raw_transactions(spark, src), duration), store)
+    rows = raw_features(read_raw_transactions(spark, src), duration)
+    write_batch(rows, store, 0, writer=f"backfill-{uuid.uuid4().hex}")
 
 
 def quarantine_job(spark: SparkSession, topic_src: str, dst: str) -> OutputCheck:
@@ -105,7 +106,7 @@ def quarantine_job(spark: SparkSession, topic_src: str, dst: str) -> OutputCheck
 
 def topic_features(records: DataFrame, duration: str, average: str = "non_null") -> DataFrame:
     """Window features from stored topic records, every window, no watermark."""
-    return window_features(decode(records, keep=()), duration, average=average)
+    return window_features(decode(records, keep=(), fields=WINDOW_FIELDS), duration, average=average)
 
 
 def training_frame(features: DataFrame, threshold: float = LABEL_THRESHOLD) -> DataFrame:

@@ -19,7 +19,7 @@ from txnrisk.functions.amounts import coerce_amount
 from txnrisk.functions.times import parse_event_time
 from txnrisk.operators import cleaning
 from txnrisk.operators.cleaning import parse_json_lines, valid_amounts
-from txnrisk.operators.decode import decode, quarantine
+from txnrisk.operators.decode import RECORD_ID, decode, quarantine
 from txnrisk.operators.labels import label_by_threshold, training_rows as labelled_training_rows, usable_features
 from txnrisk.operators.lateness import arrival_report, judged_partials, kept_features, late_cut, late_row_count
 from txnrisk.operators.scoring import load_linear_model, prediction_messages as encode_predictions, prediction_view, score
@@ -36,6 +36,8 @@ from txnrisk.schemas import (
     PREDICTION_TOPIC,
     SERVING_WINDOW,
     TRAINING_WINDOW,
+    TXN_FIELDS,
+    WINDOW_FIELDS,
 )
 from txnrisk.session import cut_lineage, run_folder, table_path
 from txnrisk.sinks.files import schema_rows, write_table
@@ -46,8 +48,6 @@ from txnrisk.sources.tables import (
     read_raw_transactions,
     read_score_models,
     read_topic_records,
-    spread,
-    spread_target,
 )
 from txnrisk.streaming.jobs import start_decode_job, start_feature_job, start_scoring_job
 from txnrisk.streaming.metrics import FEATURE_FIGURE, StageMetrics
@@ -61,11 +61,11 @@ RESTART_AT = "2026-01-16 00:00:00"
 
 
 def _topic(spark: SparkSession, tables: str) -> DataFrame:
-    return spread(read_topic_records(spark, table_path(tables, "txn_messages")))
+    return read_topic_records(spark, table_path(tables, "txn_messages"))
 
 
 def _raw(spark: SparkSession, tables: str) -> DataFrame:
-    return spread(read_raw_transactions(spark, table_path(tables, "raw_txns")))
+    return read_raw_transactions(spark, table_path(tables, "raw_txns"))
 
 
 def _store(spark: SparkSession, tables: str) -> DataFrame:
@@ -111,6 +111,13 @@ def feature_summary(spark: SparkSession, tables: str) -> DataFrame:
     return summarize_features(_store(spark, tables))
 
 
+def compact_feature_store(spark: SparkSession, tables: str) -> DataFrame:
+    """The feature store without the exact copies that retried batches appended, written for training."""
+    path = f"{run_folder(spark, 'compacted')}/feature_store"
+    write_table(_store(spark, tables).dropDuplicates(["window_start", "user_id"]), path)
+    return read_feature_store(spark, path)
+
+
 def rule_labels(spark: SparkSession, tables: str, threshold: float = LABEL_THRESHOLD) -> DataFrame:
     """Feature-store rows labelled 1 when their spend is above the threshold."""
     return label_by_threshold(_store(spark, tables), threshold)
@@ -129,6 +136,14 @@ def decode_payloads(spark: SparkSession, tables: str) -> DataFrame:
     return decode(_topic(spark, tables))
 
 
+def latest_transactions(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per event id of the topic, from its latest delivery by broker time, partition and offset."""
+    known = decode(_topic(spark, tables), keep=("timestamp", *RECORD_ID)).where(F.col("event_id").isNotNull())
+    row = F.struct(*[c for c in known.columns if c not in ("event_id", "timestamp")])
+    latest = known.groupBy("event_id").agg(F.max_by(row, F.struct("timestamp", *RECORD_ID)).alias("row"))
+    return latest.select("event_id", *[f"row.{c}" for c in TXN_FIELDS if c != "event_id"], *[f"row.{c}" for c in RECORD_ID])
+
+
 def undecodable_payloads(spark: SparkSession, tables: str) -> DataFrame:
     """Topic records without a decodable event time, with the reason, as their own table."""
     path = f"{run_folder(spark, 'quarantine')}/undecodable"
@@ -155,12 +170,12 @@ def clean_amounts(spark: SparkSession, tables: str) -> DataFrame:
 
 def read_json_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Landed JSON lines parsed to transaction rows, amount kept as text."""
-    return parse_json_lines(spread(read_lines_table(spark, table_path(tables, "txn_lines"))))
+    return parse_json_lines(read_lines_table(spark, table_path(tables, "txn_lines")))
 
 
 def topic_user_spend(spark: SparkSession, tables: str) -> DataFrame:
     """Positive spend per user over every decoded topic record."""
-    return user_spend(valid_amounts(decode(_topic(spark, tables), keep=())))
+    return user_spend(valid_amounts(decode(_topic(spark, tables), keep=(), fields=("user_id", "amount"))))
 
 
 # ---------------------------------------------------------------- batch spend jobs
@@ -207,6 +222,38 @@ def score_summary(spark: SparkSession, tables: str, model_id: int = 1) -> DataFr
     return summarize_scores(score_feature_store(spark, tables, model_id))
 
 
+def compare_score_models(spark: SparkSession, tables: str, threshold: float = LABEL_THRESHOLD) -> DataFrame:
+    """Per stored model: its predictions over the feature store against the spend rule."""
+    models = read_score_models(spark, table_path(tables, "score_models"))
+    store, names = _store(spark, tables), [r.model_id for r in models.select("model_id").collect()]
+    counts = None
+    for model_id in names:
+        scored = prediction_view(score(store, load_linear_model(models, model_id)))
+        found, actual = F.col("prediction") == 1.0, F.col("total_spend") > threshold
+        one = scored.agg(
+            F.count(F.lit(1)).alias("scored_rows"),
+            F.count_if(found & actual).alias("true_positives"),
+            F.count_if(found & ~actual).alias("false_positives"),
+            F.count_if(~found & ~actual).alias("true_negatives"),
+            F.count_if(~found & actual).alias("false_negatives"),
+        ).withColumn("model_id", F.lit(model_id))
+        counts = one if counts is None else counts.unionByName(one)
+    if counts is None:
+        raise ValueError("no stored model to compare")
+    hits = F.col("true_positives")
+    return counts.join(models.select("model_id", "model_name"), "model_id").select(
+        "model_id",
+        "model_name",
+        "scored_rows",
+        "true_positives",
+        "false_positives",
+        "true_negatives",
+        "false_negatives",
+        F.try_divide(hits, hits + F.col("false_positives")).alias("precision"),
+        F.try_divide(hits, hits + F.col("false_negatives")).alias("recall"),
+    )
+
+
 def prediction_messages(spark: SparkSession, tables: str, model_id: int = 1) -> DataFrame:
     """Scored feature-store rows as JSON prediction messages, published offline."""
     scored = score_feature_store(spark, tables, model_id)
@@ -234,7 +281,7 @@ def train_and_score(spark: SparkSession, tables: str, threshold: float = LABEL_T
     """Train on 5-minute topic features, save and reload, score 30-second features."""
     # One decode of the topic: 30-second partials serve as they are and roll
     # up exactly into the 5-minute training windows.
-    partials = cut_lineage(window_partials(decode(_topic(spark, tables), keep=()), SERVING_WINDOW))
+    partials = cut_lineage(window_partials(decode(_topic(spark, tables), keep=(), fields=WINDOW_FIELDS), SERVING_WINDOW))
     training = jobs.training_frame(features_from_partials(rollup_partials(partials, TRAINING_WINDOW)), threshold)
     model_path = f"{run_folder(spark, 'model')}/fraud_model"
     save_model(train(training), model_path)
@@ -245,15 +292,9 @@ def train_and_score(spark: SparkSession, tables: str, threshold: float = LABEL_T
 # ---------------------------------------------------------------- streams
 
 
-def _whole_topic_stream(spark: SparkSession, tables: str):
-    """The stored topic as a stream, and the state partitions to give its query.
-
-    A topic stored in fewer splits than cores is small: its micro-batches are
-    spread over the cores and its state kept in as many partitions. Otherwise
-    both follow the session's settings.
-    """
-    target = spread_target(read_topic_records(spark, table_path(tables, "txn_messages")))
-    return topic_file_stream(spark, tables, glob="txn_messages.parquet", min_partitions=target), target
+def _whole_topic_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored topic as a stream."""
+    return topic_file_stream(spark, tables, glob="txn_messages.parquet")
 
 
 def stream_decode_to_table(spark: SparkSession, tables: str, restart_at: str = RESTART_AT) -> DataFrame:
@@ -268,7 +309,7 @@ def stream_decode_to_table(spark: SparkSession, tables: str, restart_at: str = R
     table, ck = f"{folder}/transactions", f"{folder}/checkpoint"
     replay(
         spark,
-        _topic(spark, tables),
+        _topic(spark, tables).select("partition", "offset", "timestamp", "value"),
         _restart_deliveries(restart_at),
         f"{folder}/deliveries",
         lambda stream: start_decode_job(stream, table, ck, available_now=True),
@@ -279,8 +320,8 @@ def stream_decode_to_table(spark: SparkSession, tables: str, restart_at: str = R
 def _feature_stream_run(spark: SparkSession, tables: str):
     folder = run_folder(spark, "feature_stream")
     store = f"{folder}/feature_store"
-    stream, parts = _whole_topic_stream(spark, tables)
-    run = start_feature_job(stream, store, f"{folder}/checkpoint", available_now=True, state_partitions=parts).finish()
+    stream = _whole_topic_stream(spark, tables)
+    run = start_feature_job(stream, store, f"{folder}/checkpoint", available_now=True).finish()
     write_table(run.metrics.to_frame(spark), f"{folder}/stage_metrics")
     return folder, store
 
@@ -300,7 +341,7 @@ def feature_stage_metrics(spark: SparkSession, tables: str) -> DataFrame:
 def _scoring_stream_run(spark: SparkSession, tables: str, model_id: int):
     folder = run_folder(spark, "scoring_stream")
     preds = f"{folder}/predictions"
-    stream, parts = _whole_topic_stream(spark, tables)
+    stream = _whole_topic_stream(spark, tables)
     run = start_scoring_job(
         stream,
         _model(spark, tables, model_id),
@@ -308,7 +349,6 @@ def _scoring_stream_run(spark: SparkSession, tables: str, model_id: int):
         topic_table=f"{folder}/{PREDICTION_TOPIC}",
         predictions_table=preds,
         available_now=True,
-        state_partitions=parts,
     ).finish()
     write_table(run.metrics.to_frame(spark), f"{folder}/stage_metrics")
     return folder, preds
@@ -320,6 +360,21 @@ def stream_fraud_scoring(spark: SparkSession, tables: str, model_id: int = 1) ->
     return spark.read.parquet(preds).select(*PREDICTION_COLUMNS)
 
 
+def stream_scoring_trained_model(spark: SparkSession, tables: str, threshold: float = LABEL_THRESHOLD) -> DataFrame:
+    """Predictions of the scoring stream with a classifier just trained on the feature store and saved."""
+    folder = run_folder(spark, "trained_scoring")
+    jobs.training_job(spark, table_path(tables, "feature_store"), f"{folder}/fraud_model", threshold)
+    start_scoring_job(
+        _whole_topic_stream(spark, tables),
+        load_model(f"{folder}/fraud_model"),
+        f"{folder}/checkpoint",
+        topic_table=f"{folder}/{PREDICTION_TOPIC}",
+        predictions_table=f"{folder}/predictions",
+        available_now=True,
+    ).finish()
+    return spark.read.parquet(f"{folder}/predictions").select(*PREDICTION_COLUMNS)
+
+
 def scoring_stage_metrics(spark: SparkSession, tables: str, model_id: int = 1) -> DataFrame:
     """Per-batch stage metrics of one scoring-stream run over the topic."""
     folder, _ = _scoring_stream_run(spark, tables, model_id)
@@ -337,13 +392,12 @@ def stream_features_restart(spark: SparkSession, tables: str, restart_at: str =
     folder = run_folder(spark, "feature_restart")
     store, ck = f"{folder}/feature_store", f"{folder}/checkpoint"
     metrics = StageMetrics(FEATURE_FIGURE)
-    parts = spread_target(read_topic_records(spark, table_path(tables, "txn_messages")))
     replay(
         spark,
-        _topic(spark, tables),
+        _topic(spark, tables).select("partition", "offset", "timestamp", "value"),
         _restart_deliveries(restart_at),
         f"{folder}/deliveries",
-        lambda stream: start_feature_job(stream, store, ck, metrics=metrics, available_now=True, state_partitions=parts),
+        lambda stream: start_feature_job(stream, store, ck, metrics=metrics, available_now=True),
     )
     return read_feature_store(spark, store)
 
@@ -355,13 +409,12 @@ def stream_scoring_restart(
     folder = run_folder(spark, "scoring_restart")
     topic, ck = f"{folder}/{PREDICTION_TOPIC}", f"{folder}/checkpoint"
     model = _model(spark, tables, model_id)
-    parts = spread_target(read_topic_records(spark, table_path(tables, "txn_messages")))
     replay(
         spark,
-        _topic(spark, tables),
+        _topic(spark, tables).select("partition", "offset", "timestamp", "value"),
         _restart_deliveries(restart_at),
         f"{folder}/deliveries",
-        lambda stream: start_scoring_job(stream, model, ck, topic_table=topic, available_now=True, state_partitions=parts),
+        lambda stream: start_scoring_job(stream, model, ck, topic_table=topic, available_now=True),
     )
     return published_predictions(spark, topic)
 
@@ -384,7 +437,7 @@ def published_predictions(spark: SparkSession, topic_table: str) -> DataFrame:
 
 def _hourly_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Decoded topic rows with the start of their ingest hour as arrival batch."""
-    return decode(_topic(spark, tables), keep=("timestamp",)).withColumn(
+    return decode(_topic(spark, tables), keep=("timestamp",), fields=WINDOW_FIELDS).withColumn(
         "arrival_hour", F.window("timestamp", "1 hour").start
     )
 
@@ -410,7 +463,7 @@ def _hourly_late_cut(spark: SparkSession, tables: str, duration: str, name: str)
     path = f"{run_folder(spark, name)}/window_partials"
     write_table(late_cut(_hourly_rows(spark, tables), duration, batch_col="arrival_hour", lateness=LATENESS), path)
     cut = spark.read.parquet(path)
-    log.info("%s: %d rows dropped as late", name, late_row_count(cut))
+    log.warning("%s: %d rows dropped as late", name, late_row_count(cut))
     return cut
 
 

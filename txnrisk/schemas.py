@@ -91,3 +91,6 @@ TRAINING_WINDOW = "5 minutes"
 SERVING_WINDOW = "30 seconds"
 LATENESS = "10 minutes"
 LABEL_THRESHOLD = 10000.0
+
+# What window features need of a transaction.
+WINDOW_FIELDS = ("user_id", "amount", "event_time")

@@ -18,9 +18,25 @@ class OverlappingPathError(ValueError):
     """An output path lies inside an input path, or the other way round."""
 
 
+#: Written and read back, these keep every text: empty ones, quotes, backslashes and line breaks.
+CSV_OPTIONS = {
+    "header": True,
+    "quoteAll": True,
+    "escape": '"',
+    "nullValue": "\\N",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def _norm(path: str) -> str:
-    p = path.rstrip("/")
-    return p[len("file:"):] if p.startswith("file:") and not p.startswith("file://") else p.replace("file://", "", 1)
+    """The path in full, with its file system, as Hadoop resolves it."""
+    spark = SparkSession.active()
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = where.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    uri = system.makeQualified(where).toUri().normalize()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath()}".rstrip("/")
 
 
 def check_no_overlap(output: str, inputs: Iterable[str]) -> None:
@@ -67,9 +83,7 @@ def write_csv(
         out = out.coalesce(1)
     (
         out.write.mode("overwrite")
-        .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
+        .options(**CSV_OPTIONS)
         .csv(path)
     )
 

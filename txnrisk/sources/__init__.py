@@ -9,8 +9,6 @@ from txnrisk.sources.tables import (
     read_score_models,
     read_table,
     read_topic_records,
-    spread,
-    spread_target,
 )
 
 __all__ = [
@@ -23,6 +21,4 @@ __all__ = [
     "read_score_models",
     "read_table",
     "read_topic_records",
-    "spread",
-    "spread_target",
 ]

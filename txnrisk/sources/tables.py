@@ -37,32 +37,3 @@ def read_feature_store(spark: SparkSession, path: str) -> DataFrame:
 def read_score_models(spark: SparkSession, path: str) -> DataFrame:
     """The coefficients table of fixed fraud models."""
     return read_table(spark, path, SCORE_MODEL)
-
-
-def spread_target(df: DataFrame) -> int | None:
-    """Cores to spread a batch input over, or None when its splits suffice.
-
-    Counting splits plans the scan (file listing and row-group split); no job
-    runs. Sessions without the RDD API (Spark Connect) get None.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # no RDD API: keep the input as it is
-        return None
-    return cores if splits < cores else None
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input that arrives in fewer splits than there are cores.
-
-    A table stored as one large row group is read by one task; CPU-heavy
-    steps after it (JSON decoding) would then run on one core. Such an input
-    is redistributed round-robin. Inputs with at least as many splits as
-    cores, the normal case for large tables, are returned unchanged, with no
-    shuffle.
-    """
-    if df.isStreaming:
-        return df
-    target = spread_target(df)
-    return df if target is None else df.repartition(target)

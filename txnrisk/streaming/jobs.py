@@ -9,17 +9,17 @@ state partitions at a query's first start, so set them before that.
 from __future__ import annotations
 
 import uuid
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryManager
 
 from txnrisk.operators.decode import decode
 from txnrisk.operators.scoring import prediction_messages, prediction_view, score_with
 from txnrisk.operators.windows import window_features
-from txnrisk.schemas import LATENESS, PREDICTION_TOPIC, SERVING_WINDOW, TRAINING_WINDOW
+from txnrisk.schemas import LATENESS, PREDICTION_TOPIC, SERVING_WINDOW, TRAINING_WINDOW, WINDOW_FIELDS
 from txnrisk.sinks.kafka import publish
 from txnrisk.streaming.batches import each_batch, write_batch
 from txnrisk.streaming.metrics import FEATURE_FIGURE, SCORING_FIGURE, ProgressRecorder, StageMetrics
@@ -39,10 +39,11 @@ class StreamRun:
         try:
             self.query.awaitTermination()
         finally:
-            if self.metrics is not None:
-                self.metrics.record_progress(_progress_dicts(self.query.recentProgress))
             if self.recorder is not None and self.streams is not None:
                 self.streams.removeListener(self.recorder)
+            if self.metrics is not None:
+                self.metrics.record_progress(_progress_dicts(self.query.recentProgress))
+                self.metrics.store(SparkSession.active())
         return self
 
 
@@ -57,24 +58,27 @@ def _progress_dicts(progress) -> list[dict]:
 
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @contextmanager
-def _state_partitions(spark, n: int | None):
-    """Start a query with ``n`` state partitions, leaving the session setting as it was.
+def _state_settings(spark, n: int | None):
+    """Start a query with RocksDB state in ``n`` partitions, leaving the session's settings as they were.
 
-    A query copies the session settings when it starts, and its first batch
-    records the partition count in the checkpoint; a restart keeps it.
+    Open windows then live on disk rather than on the heap. A query copies
+    the session's settings when it starts, and its first batch records them in
+    the checkpoint; a restart keeps them.
     """
-    if n is None:
-        yield
-        return
-    old = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, str(int(n)))
+    wanted = {STATE_STORE: ROCKSDB} | ({} if n is None else {SHUFFLE_PARTITIONS: str(int(n))})
+    old = {k: spark.conf.get(k) for k in wanted}
+    for k, v in wanted.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, old)
+        for k, v in old.items():
+            spark.conf.set(k, v)
 
 
 def _start(writer, checkpoint: str, available_now: bool, query_name: str | None, path: str | None = None,
@@ -84,7 +88,7 @@ def _start(writer, checkpoint: str, available_now: bool, query_name: str | None,
         writer = writer.trigger(availableNow=True)
     if query_name:
         writer = writer.queryName(query_name)
-    with _state_partitions(spark, state_partitions if spark is not None else None):
+    with _state_settings(spark, state_partitions) if spark is not None else nullcontext():
         return writer.start(path) if path else writer.start()
 
 
@@ -120,7 +124,7 @@ def feature_stream(
     records: DataFrame, duration: str = TRAINING_WINDOW, lateness: str = LATENESS, average: str = "non_null"
 ) -> DataFrame:
     """Closed window features of a topic stream (training features by default)."""
-    return window_features(decode(records, keep=()), duration, average=average, lateness=lateness)
+    return window_features(decode(records, keep=(), fields=WINDOW_FIELDS), duration, average=average, lateness=lateness)
 
 
 def start_feature_job(
@@ -138,8 +142,9 @@ def start_feature_job(
 ) -> StreamRun:
     """Append each batch of closed windows to a Parquet feature store.
 
-    Empty batches write nothing. Each batch lands in its own ``batch_id``
-    partition, so a batch replayed after a failure replaces itself.
+    Empty batches write nothing. Each batch lands in a partition of its own,
+    named by query and batch, so a batch replayed after a failure replaces
+    itself and nothing else.
     ``state_partitions`` sets the number of state partitions at the first
     start (default: the session's shuffle partitions).
     """
@@ -165,7 +170,7 @@ def scoring_stream(records: DataFrame, model, duration: str = SERVING_WINDOW, la
     ``model`` is a :class:`~txnrisk.operators.scoring.LinearModel` or a fitted
     MLlib pipeline, loaded once before the stream starts.
     """
-    features = window_features(decode(records, keep=()), duration, average="per_row", lateness=lateness)
+    features = window_features(decode(records, keep=(), fields=WINDOW_FIELDS), duration, average="per_row", lateness=lateness)
     return prediction_view(score_with(features, model))
 
 

@@ -33,13 +33,20 @@ SCORING_FIGURE = ("prediction", "frauds_detected")
 
 
 class StageMetrics:
-    """Collects per-batch figures for one streaming job."""
+    """Collects per-batch figures for one streaming job.
 
-    def __init__(self, figure: tuple[str, str]):
+    With a ``table``, each batch is appended there when it ends and then
+    forgotten here; a restarted job adds to the same table.
+    """
+
+    def __init__(self, figure: tuple[str, str], table: str | None = None):
         self.figure = figure
+        self.table = table
+        self._stored = -1
         self._emitted: dict[int, tuple[int, float]] = {}
         self._inputs: dict[int, int] = {}
         self._lock = threading.Lock()
+        self._storing = threading.Lock()
 
     def record_batch(self, batch_id: int, rows: int, figure: float) -> None:
         """Figures computed from a batch's emitted rows."""
@@ -50,7 +57,7 @@ class StageMetrics:
         """Records read per batch, from ``StreamingQuery.recentProgress``."""
         with self._lock:
             for p in progress:
-                if p and "batchId" in p:
+                if p and "batchId" in p and int(p["batchId"]) > self._stored:
                     self._inputs[int(p["batchId"])] = int(p.get("numInputRows") or 0)
 
     def rows(self) -> list[tuple[int, str, str, float]]:
@@ -65,6 +72,22 @@ class StageMetrics:
                 out.append((b, stage, metric, figure))
         return out
 
+    def store(self, spark: SparkSession) -> None:
+        """Append the batches that have ended to the table, if there is one."""
+        if self.table is None:
+            return
+        with self._storing:
+            with self._lock:  # a trigger without work also reports progress, under the next batch's id
+                ended = {b for b in set(self._inputs) & set(self._emitted) if b > self._stored}
+            if not ended:
+                return
+            rows = [r for r in self.rows() if r[0] in ended]
+            spark.createDataFrame(rows, METRICS_SCHEMA).coalesce(1).write.mode("append").parquet(self.table)
+            with self._lock:
+                self._stored = max(ended)
+                self._inputs = {b: n for b, n in self._inputs.items() if b > self._stored}
+                self._emitted = {b: x for b, x in self._emitted.items() if b > self._stored}
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The metrics as a DataFrame (a few rows per batch)."""
         return spark.createDataFrame(self.rows(), METRICS_SCHEMA)
@@ -85,6 +108,7 @@ class ProgressRecorder(StreamingQueryListener):
         p = event.progress
         if p.name == self.query_name:
             self.metrics.record_progress([{"batchId": p.batchId, "numInputRows": p.numInputRows}])
+            self.metrics.store(SparkSession.active())
 
     def onQueryIdle(self, event) -> None:
         pass

@@ -25,8 +25,7 @@ def topic_file_stream(
     a folder). ``max_files_per_trigger`` caps each micro-batch.
     ``min_partitions`` redistributes each micro-batch over that many tasks
     before decoding, like the Kafka source's ``minPartitions``; it costs a
-    shuffle, so use it only for stores of few, large files (see
-    :func:`txnrisk.sources.tables.spread_target`).
+    shuffle, so use it only for stores of few, large files.
     """
     reader = spark.readStream.schema(TOPIC_RECORD)
     if glob:
