@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 from collections.abc import Iterator
@@ -130,7 +131,7 @@ def write_archives(
     min_revisit_bytes: int = 0,
     segment_bytes: int = SEGMENT_BYTES,
 ) -> None:
-    """Write one HTTP response record per row as uncompressed WARC files in ``path``.
+    """Write one HTTP response record per row as gzipped WARC files in ``path``.
 
     Of rows with equal payloads of at least ``min_revisit_bytes``, the one with
     the largest key is a response and the others are revisits that refer to
@@ -157,12 +158,15 @@ def write_archives(
         .select(F.col("record").cast("string"))
         .write.option("lineSep", RECORD_END)
         .option("maxRecordsPerFile", RECORDS_PER_FILE)
+        .option("compression", "gzip")
         .text(path)
     )
 
 
 def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields, lower-cased, and block of each record in one file."""
+    """Header fields, lower-cased, and block of each record in one file, gzipped or not."""
+    if data[:2] == b"\x1f\x8b":
+        data = gzip.decompress(data)
     at = 0
     while at < len(data):
         end = data.find(b"\r\n\r\n", at)
