@@ -32,28 +32,29 @@ def unescape(text: Column) -> Column:
 
 
 def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
-    """Depth and summed score of every message, and its ancestor at distance 1, 2, 4, ...
+    """Depth and summed score of every message, and the ancestors at distance 1, 2, 4, ...
 
     Each self-join doubles the distance covered, so a chain of a thousand
-    replies takes ten of them.
+    replies takes ten of them. Messages that have reached their root take no
+    further part but as ancestors.
     """
-    jumps = [nodes]
     limit = nodes.count()
-    while 2 ** len(jumps) <= 2 * limit and not jumps[-1].filter("up is not null").isEmpty():
-        here, above = jumps[-1].alias("here"), jumps[-1].alias("above")
-        on = F.expr("here.tree <=> above.tree and here.up = above.node")
-        jumps.append(
-            cut_lineage(
-                here.join(above, on, "left").select(
-                    "here.tree",
-                    "here.node",
-                    "above.up",
-                    F.expr("here.depth + coalesce(above.depth, 0)").alias("depth"),
-                    F.expr("here.total + coalesce(above.total, 0)").alias("total"),
-                )
+    done, active = nodes.filter("up is null"), nodes.filter("up is not null")
+    jumps = []
+    while 2 ** len(jumps) <= 2 * limit and not active.isEmpty():
+        jumps.append(active)
+        here, above = active.alias("here"), active.union(done).alias("above")
+        moved = cut_lineage(
+            here.join(above, F.expr("here.tree <=> above.tree and here.up = above.node")).select(
+                "here.tree",
+                "here.node",
+                "above.up",
+                F.expr("here.depth + above.depth").alias("depth"),
+                F.expr("here.total + above.total").alias("total"),
             )
         )
-    return jumps[-1].filter("up is null"), jumps[:-1]
+        done, active = done.union(moved.filter("up is null")), moved.filter("up is not null")
+    return done, jumps
 
 
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -78,7 +79,7 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         .select("tree", F.col("node").alias("leaf"), "node")
     )
     for jump in reversed(jumps):
-        step = jump.select(F.col("tree").alias("t"), F.col("node").alias("n"), "up").filter("up is not null")
+        step = jump.select(F.col("tree").alias("t"), F.col("node").alias("n"), "up")
         paths = paths.join(step, F.expr("tree <=> t and node = n"), "left").select(
             "tree", "leaf", F.explode(F.array_compact(F.array("node", "up"))).alias("node")
         )
