@@ -8,6 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from txnrisk.session import cut_lineage
+
+#: Leaves of a tree whose plan is broadcast, at about 100 bytes each; beyond it, documents are dealt by leaf.
+BROADCAST_LEAVES = 100_000
 #: Bits of a document's position in an epoch that name its slice.
 SLICE_BITS = 12
 
@@ -101,19 +105,18 @@ def mix(
     leaf = [F.coalesce(c.cast("string"), F.lit("")).alias(x) for x, c in zip(names, levels.values(), strict=True)]
     key = F.coalesce(F.col(doc_id).cast("string"), F.lit(""))
 
-    def place(epoch: Column) -> Column:
-        return F.xxhash64(F.lit(seed), epoch, key)
-
-    rows = docs.select(*leaf, key.alias("key"), size.alias("size"))
+    rows = cut_lineage(docs.select(*leaf, key.alias("key"), size.alias("size")))
     supply = rows.groupBy(*names).agg(F.sum("size").alias("tokens"))
-    budgets = leaf_budgets(supply, names, weights, share, epochs).select(
+    budgets = leaf_budgets(cut_lineage(supply), names, weights, share, epochs).select(
         *names,
         F.floor(F.col("budget") / F.col("tokens")).cast("int").alias("whole"),
         (F.col("budget") % F.col("tokens")).alias("rest"),
     )
+    budgets = cut_lineage(budgets)
+    few = F.broadcast if budgets.count() <= BROADCAST_LEAVES else lambda x: x
 
     # The last epoch is cut in two steps: a slice of the order from sums, then a document in it.
-    last = rows.join(budgets, names).filter("rest > 0").withColumn("place", F.xxhash64(F.lit(seed), F.col("whole"), "key"))
+    last = rows.join(few(budgets), names).filter("rest > 0").withColumn("place", F.xxhash64(F.lit(seed), F.col("whole"), "key"))
     last = last.withColumn("slice", F.shiftright("place", 64 - SLICE_BITS))
     slices = last.groupBy(*names, "slice").agg(F.sum("size").alias("in_slice"), F.first("rest").alias("wanted"))
     upto = F.sum("in_slice").over(W.partitionBy(*names).orderBy("slice"))
@@ -128,6 +131,7 @@ def mix(
         .agg(F.min("place").alias("end"))
     )
     plan = budgets.join(ends, names, "left").select(*(F.col(x).alias(f"leaf_{x}") for x in names), "whole", "end")
+    plan = few(cut_lineage(plan))
 
     kept = F.struct(*(F.col(x) for x in docs.columns if x != "epoch")).alias("doc")
     taken = (
