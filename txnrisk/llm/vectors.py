@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from txnrisk.session import cut_lineage
+
 #: Vectors that the centre of the codes is taken from.
 CENTRE_SAMPLE = 4096
 #: Vectors in one block of the index, and queries in one block.
-BLOCK = 4096
+BLOCK = 16384
 QUERY_BLOCK = 1024
 #: Queries estimated at a time within a block.
 _ROWS = 128
@@ -99,12 +101,22 @@ class Block:
 def _blocks(size: int, rotation: Rotation | None):
     """Pack rows of id and vector into blocks, with codes where a rotation is given."""
 
-    def packed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def full(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        held: list[pa.RecordBatch] = []
         for part in parts:
-            for at in range(0, part.num_rows, size):
-                piece = part.slice(at, size)
+            held.append(part)
+            if sum(x.num_rows for x in held) >= size:
+                yield pa.Table.from_batches(held)
+                held = []
+        if held:
+            yield pa.Table.from_batches(held)
+
+    def packed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in full(parts):
+            for at in range(0, table.num_rows, size):
+                piece = table.slice(at, size).combine_chunks()
                 ids = piece.column(0).to_numpy().astype("<i8")
-                vectors = piece.column(1).flatten().to_numpy().astype("<f8").reshape(len(ids), -1)
+                vectors = piece.column(1).combine_chunks().flatten().to_numpy().astype("<f8").reshape(len(ids), -1)
                 out = [ids, vectors, *(rotation.encode(vectors) if rotation else ())]
                 names = ("ids", "vectors", "codes", "scale", "bound")[: len(out)]
                 yield pa.record_batch([pa.array([x.tobytes()], pa.binary()) for x in out], names)
@@ -152,13 +164,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     vectors meet in blocks: each block of one with each block of the other.
     """
     spark = vectors.sparkSession
+    vectors = cut_lineage(vectors.select("vec_id", "vector"))
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(CENTRE_SAMPLE).select("vector").collect()
     if not sample:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rotation = Rotation.random(np.mean([x.vector for x in sample], axis=0))
 
     rows, columns = GRID
-    index = vectors.select("vec_id", "vector").mapInArrow(
+    # Full blocks, as each gives k candidates to every query.
+    index = vectors.repartition(-(-vectors.count() // BLOCK)).mapInArrow(
         _blocks(BLOCK, rotation), "ids binary, vectors binary, codes binary, scale binary, bound binary"
     )
     asked = queries.select("vec_id", "vector").mapInArrow(_blocks(QUERY_BLOCK, None), "ids binary, vectors binary")
