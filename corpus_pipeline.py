@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm.exact_duplicates import exact_duplicates
+from txnrisk.llm.mixture import token_estimate
 from txnrisk.llm.near_duplicates import near_duplicates
 from txnrisk.llm.packing import packed_documents
 from txnrisk.llm.quality import THRESHOLD, fit_quality, quality_column, training_rows
@@ -31,9 +32,7 @@ def _without(docs: DataFrame, decisions: DataFrame) -> DataFrame:
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts; null and empty texts are scored too."""
-    if docs.isEmpty():
-        return docs
+    """Documents that the quality classifier accepts: all, if no label is known. Null and empty texts are scored too."""
     model = fit_quality(training_rows(docs, read(spark, sf_dir, "labels")))
     return docs.filter(quality_column("text", model) >= THRESHOLD)
 
@@ -51,7 +50,9 @@ def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def target_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Nine tenths of all tokens, chosen so that sources come close to their weights; no document twice."""
-    return mixed_documents(docs, share=0.9, epochs=1).select(*docs.columns)
+    # Whole rows in one column, so that none of theirs meets the mixture's own.
+    rows = docs.select("doc_id", "lang", "source", token_estimate().alias("tokens"), F.struct(*docs.columns).alias("row"))
+    return mixed_documents(rows, share=0.9, epochs=1, tokens=F.col("tokens")).select("row.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

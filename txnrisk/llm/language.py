@@ -74,11 +74,12 @@ def fit_languages(rows: DataFrame, clusters: int = 4, seed: int = 0) -> Language
     """Fit centroids on rows of ``text`` and ``label``, the language.
 
     At most ``SAMPLE_PER_LANGUAGE`` texts of each language, of
-    ``SAMPLE_MAX_CHARS`` characters at most, are brought together.
+    ``SAMPLE_MAX_CHARS`` characters at most, are brought together. Without any,
+    the language of every text is undetermined.
     """
     sample = labelled_sample(rows, SAMPLE_PER_LANGUAGE, SAMPLE_MAX_CHARS).toPandas().sort_values(["label", "text"])
     if sample.empty:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel(np.zeros(FEATURES), np.zeros((1, FEATURES)), np.array([UNDETERMINED], object))
     seen = sum(((trigram_counts(x) > 0).astype(np.float32) for x in sample["text"]), np.zeros(FEATURES, np.float32))
     idf = np.log((1 + len(sample)) / (1 + seen)).astype(np.float32) + 1
     centroids, languages = [], []
@@ -111,12 +112,11 @@ def identify_languages(docs: DataFrame, folds: int = 3, held_out: int = 1) -> Da
     A document's fold is the CRC-32 of its id modulo ``folds``. Returns
     ``doc_id``, ``held_out``, ``lang_pred``, ``score`` and ``rejected``; see
     :func:`language_column`. Repeated rows are each predicted; a row without an
-    id is never learned from and counts as not held out.
+    id is never learned from and counts as not held out. If no language is
+    known, all are ``und``.
     """
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
     learned = docs.filter(fold != held_out).select(F.col("lang").alias("label"), "text")
-    if docs.isEmpty():
-        return docs.selectExpr("doc_id", "true held_out", "'' lang_pred", "0D score", "true rejected")
     found = language_column("text", fit_languages(learned))
     return docs.select("doc_id", F.coalesce(fold == held_out, F.lit(False)).alias("held_out"), found.alias("found")).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected"

@@ -91,11 +91,10 @@ def fit_quality(rows: DataFrame) -> QualityModel:
     """Train on rows of ``text`` and ``label`` (0 or 1).
 
     At most ``SAMPLE_PER_LABEL`` texts of each label, of ``SAMPLE_MAX_CHARS``
-    characters at most, are brought together.
+    characters at most, are brought together. Without any, every text scores
+    one half.
     """
     sample = labelled_sample(rows, SAMPLE_PER_LABEL, SAMPLE_MAX_CHARS).toPandas().sort_values(["label", "text"])
-    if sample.empty:
-        raise ValueError("no labelled text to learn quality from")
     return train([x.encode() for x in sample["text"]], sample["label"].to_numpy(int))
 
 
@@ -134,9 +133,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out:
     Returns ``doc_id``, ``held_out``, ``score`` and ``predicted``, which is 1
     for scores of at least ``THRESHOLD``. Repeated rows are each scored; a row
     without an id counts as not held out; labels other than 0 and 1 are ignored.
+    Without labels every score is one half.
     """
-    if docs.isEmpty():
-        return docs.selectExpr("doc_id", "true held_out", "0D score", "0 predicted")
     model = fit_quality(training_rows(docs, labels, folds, held_out))
     held = F.coalesce(fold_of("doc_id", folds) == held_out, F.lit(False))
     scored = docs.select("doc_id", held.alias("held_out"), quality_column("text", model).alias("score"))

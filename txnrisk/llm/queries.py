@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm.archives import read_archives, write_archives
@@ -61,11 +61,11 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def mixed_documents(docs: DataFrame, share: float, epochs: int) -> DataFrame:
+def mixed_documents(docs: DataFrame, share: float, epochs: int, tokens: Column | None = None) -> DataFrame:
     """Documents mixed to the domain weights, by domain, language and source."""
     domain = F.when(F.col("source").isin(*CRAWLED), "crawl").otherwise("curated")
     levels = {"domain": domain, "language": F.col("lang"), "of_source": F.col("source")}
-    return mix(docs, levels, DOMAIN_WEIGHTS, share, epochs)
+    return mix(docs, levels, DOMAIN_WEIGHTS, share, epochs, tokens=tokens)
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:

@@ -155,13 +155,17 @@ def usable_vectors(table: DataFrame, vec_id: str = "vec_id", vector: str = "embe
     return rows.groupBy("vec_id").agg(F.max("vector").alias("vector"))
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, k: int = 20, grid: tuple[int, int] = GRID
+) -> DataFrame:
     """The ``k`` vectors with the largest inner product for every query, itself left out.
 
     Both tables have ``vec_id`` and ``vector`` as :func:`usable_vectors` gives
     them. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``,
     computed in double precision; ties go to the smaller id. Queries and
     vectors meet in blocks: each block of one with each block of the other.
+    The cells of ``grid`` are searched in parallel, so take more of them on a
+    large cluster; queries are copied to each of its rows, vectors to each column.
     """
     spark = vectors.sparkSession
     vectors = cut_lineage(vectors.select("vec_id", "vector"))
@@ -170,7 +174,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rotation = Rotation.random(np.mean([x.vector for x in sample], axis=0))
 
-    rows, columns = GRID
+    rows, columns = grid
     # Full blocks, as each gives k candidates to every query.
     index = vectors.repartition(-(-vectors.count() // BLOCK)).mapInArrow(
         _blocks(BLOCK, rotation), "ids binary, vectors binary, codes binary, scale binary, bound binary"
