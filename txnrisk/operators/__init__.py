@@ -1,5 +1,6 @@
 """DataFrame → DataFrame operators shared by batch and streaming jobs."""
 
+from txnrisk.operators.alerts import flagged_transactions, hourly_dashboard
 from txnrisk.operators.cleaning import (
     clean_amounts,
     coerce_amounts,
@@ -44,6 +45,8 @@ __all__ = [
     "coerce_amounts",
     "decode",
     "feature_summary",
+    "flagged_transactions",
+    "hourly_dashboard",
     "label_by_threshold",
     "load_linear_model",
     "parse_event_times",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.schemas import FEATURES, LABEL_THRESHOLD
@@ -16,13 +16,18 @@ def label_by_threshold(df: DataFrame, threshold: float = LABEL_THRESHOLD, col: s
     return df.withColumn("label", F.when(F.col(col) > F.lit(float(threshold)), 1).otherwise(0))
 
 
-def usable_features(df: DataFrame, features: tuple[str, ...] = FEATURES) -> DataFrame:
-    """Drop rows a classifier cannot use: any feature null or NaN."""
+def is_usable(features: tuple[str, ...] = FEATURES) -> Column:
+    """Whether a classifier can use a row: no feature is null or NaN."""
     cond = F.lit(True)
     for name in features:
         c = F.col(name).cast("double")
         cond = cond & c.isNotNull() & ~F.isnan(c)
-    return df.where(cond)
+    return cond
+
+
+def usable_features(df: DataFrame, features: tuple[str, ...] = FEATURES) -> DataFrame:
+    """Drop rows a classifier cannot use."""
+    return df.where(is_usable(features))
 
 
 def training_rows(df: DataFrame, threshold: float = LABEL_THRESHOLD) -> DataFrame:

@@ -11,13 +11,14 @@ return what they wrote, read back from storage.
 from __future__ import annotations
 
 import logging
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.amounts import coerce_amount
 from txnrisk.functions.times import parse_event_time
-from txnrisk.operators import cleaning
+from txnrisk.operators import alerts, cleaning
 from txnrisk.operators.cleaning import parse_json_lines, valid_amounts
 from txnrisk.operators.decode import RECORD_ID, decode, quarantine
 from txnrisk.operators.labels import label_by_threshold, training_rows as labelled_training_rows, usable_features
@@ -269,6 +270,16 @@ def batch_score_transactions(spark: SparkSession, tables: str, model_id: int = 1
     return spark.read.parquet(out)
 
 
+def flagged_transactions(spark: SparkSession, tables: str, model_id: int = 1) -> DataFrame:
+    """Every transaction of the topic in a 30-second window predicted as fraud, for investigators."""
+    return alerts.flagged_transactions(decode(_topic(spark, tables)), _model(spark, tables, model_id))
+
+
+def fraud_dashboard(spark: SparkSession, tables: str, model_id: int = 1) -> DataFrame:
+    """Traffic, active users and predicted fraud per hour of the topic."""
+    return alerts.hourly_dashboard(window_features_30s(spark, tables), _model(spark, tables, model_id))
+
+
 def train_fraud_model(spark: SparkSession, tables: str, threshold: float = LABEL_THRESHOLD) -> DataFrame:
     """Fit the classifier on the labelled feature store, save it, score its rows."""
     model_path = f"{run_folder(spark, 'model')}/fraud_model"
@@ -402,6 +413,50 @@ def stream_features_restart(spark: SparkSession, tables: str, restart_at: str =
     return read_feature_store(spark, store)
 
 
+def stage_metrics_across_restart(spark: SparkSession, tables: str, restart_at: str = RESTART_AT) -> DataFrame:
+    """Stage metrics of a feature stream that stops mid-topic and restarts, reported per run.
+
+    Each run appends its batches to its own partition of one metrics table as
+    they end, so earlier runs stay readable. The mean spend of a run weighs its
+    batches by the feature rows they emitted.
+    """
+    folder = run_folder(spark, "metrics_restart")
+    store, ck, stored = f"{folder}/feature_store", f"{folder}/checkpoint", f"{folder}/stage_metrics"
+    numbers = count(1)
+
+    def start(stream: DataFrame):
+        metrics = StageMetrics(FEATURE_FIGURE, table=f"{stored}/run={next(numbers)}")
+        return start_feature_job(stream, store, ck, metrics=metrics, available_now=True)
+
+    topic = _topic(spark, tables).select("partition", "offset", "timestamp", "value")
+    replay(spark, topic, _restart_deliveries(restart_at), f"{folder}/deliveries", start)
+    batches = spark.read.parquet(stored).groupBy("run", "batch_id").pivot(
+        "metric", ["input_rows", "records_ingested", FEATURE_FIGURE[1]]
+    ).agg(F.first("value"))
+    emitted = F.sum("records_ingested")
+    return batches.groupBy("run").agg(
+        F.sum("input_rows").cast("long").alias("input_rows"),
+        emitted.cast("long").alias("records_ingested"),
+        F.coalesce(F.try_divide(F.sum(F.col(FEATURE_FIGURE[1]) * F.col("records_ingested")), emitted), F.lit(0.0)).alias(
+            FEATURE_FIGURE[1]
+        ),
+    )
+
+
+def shared_feature_store(spark: SparkSession, tables: str, split_at: str = RESTART_AT) -> DataFrame:
+    """One feature store filled by two feature streams and a backfill, read back whole.
+
+    The streams split the topic by broker time and keep a checkpoint each.
+    """
+    folder = run_folder(spark, "shared_store")
+    store = f"{folder}/feature_store"
+    for number, part in enumerate(_restart_deliveries(split_at)):
+        stream = _whole_topic_stream(spark, tables).where(part)
+        start_feature_job(stream, store, f"{folder}/checkpoint-{number}", available_now=True).finish()
+    jobs.backfill_job(spark, table_path(tables, "raw_txns"), store)
+    return read_feature_store(spark, store)
+
+
 def stream_scoring_restart(
     spark: SparkSession, tables: str, model_id: int = 1, restart_at: str = RESTART_AT
 ) -> DataFrame:
