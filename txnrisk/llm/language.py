@@ -14,7 +14,7 @@ from txnrisk.llm.samples import labelled_sample
 
 #: Hashed byte trigrams.
 FEATURES = 8192
-#: Bounds of the sample that centroids are fitted on.
+#: Size of the sample that centroids are fitted on.
 SAMPLE_PER_LANGUAGE = 600
 SAMPLE_MAX_CHARS = 20_000
 #: Texts with a cosine distance above this to every centroid are marked as rejected.
@@ -73,7 +73,7 @@ def _cluster(x: np.ndarray, k: int, seed: int) -> np.ndarray:
 def fit_languages(rows: DataFrame, clusters: int = 4, seed: int = 0) -> LanguageModel:
     """Fit centroids on rows of ``text`` and ``label``, the language.
 
-    At most ``SAMPLE_PER_LANGUAGE`` texts of each language, of
+    About ``SAMPLE_PER_LANGUAGE`` texts of each language, of
     ``SAMPLE_MAX_CHARS`` characters at most, are brought together. Without any,
     the language of every text is undetermined.
     """

@@ -22,6 +22,8 @@ from txnrisk.session import cut_lineage
 
 #: Fingerprints in a tile at most.
 TILE = 4096
+#: Tasks that may share the comparisons of one cell.
+SPREAD = 16
 #: Shingles hashed at a time, which bounds the memory that a long text takes.
 BLOCK = 1 << 16
 SEED = 42
@@ -156,8 +158,10 @@ def close_fingerprints(prints: DataFrame, radius: int = 3) -> DataFrame:
     ]
     others = tiles.select(
         F.explode(F.array(*map(F.lit, steps))).alias("step"), "cell", F.col("number").alias("n"), F.col("prints").alias("right")
-    ).select((F.col("cell") + F.col("step")).alias("cell"), "step", "n", "right")
-    pairs = tiles.join(others, "cell").filter("step != 0 or number <= n")
+    ).select((F.col("cell") + F.col("step")).alias("cell"), F.expr(f"pmod(n, {SPREAD})").alias("part"), "step", "n", "right")
+    # Most fingerprints lie in few cells, so one side is copied to several parts of its cell.
+    spread = tiles.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
+    pairs = spread.join(others, ["cell", "part"]).filter("step != 0 or number <= n")
     return pairs.select("prints", "right", (F.expr("step = 0 and number = n")).alias("same")).mapInArrow(
         _links(radius), "a long, b long"
     )

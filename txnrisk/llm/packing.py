@@ -160,7 +160,7 @@ def pack(pieces: DataFrame, capacity: int = 4096, group: int = GROUP) -> DataFra
         yield from table.append_column("sequence_id", pa.array(bins)).append_column("offset", pa.array(offsets)).to_batches()
 
     schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
-    return pieces.repartition(tasks, F.xxhash64(*names)).mapInArrow(placed, schema)
+    return pieces.repartition(tasks).mapInArrow(placed, schema)
 
 
 def packed_documents(docs: DataFrame, tokenizer: str) -> DataFrame:

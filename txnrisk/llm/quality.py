@@ -8,14 +8,14 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from txnrisk.llm.samples import labelled_sample
+from txnrisk.llm.samples import hashed_share, labelled_sample
+from txnrisk.session import cut_lineage
 
 BUCKETS = 1 << 17
 DIMENSIONS = 8
-#: Bounds of the sample that the model is trained on.
+#: Size of the sample that the model is trained on.
 SAMPLE_PER_LABEL = 2000
 SAMPLE_MAX_CHARS = 20_000
 #: Scores from here on count as good quality.
@@ -90,7 +90,7 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 def fit_quality(rows: DataFrame) -> QualityModel:
     """Train on rows of ``text`` and ``label`` (0 or 1).
 
-    At most ``SAMPLE_PER_LABEL`` texts of each label, of ``SAMPLE_MAX_CHARS``
+    About ``SAMPLE_PER_LABEL`` texts of each label, of ``SAMPLE_MAX_CHARS``
     characters at most, are brought together. Without any, every text scores
     one half.
     """
@@ -116,15 +116,14 @@ def fold_of(doc_id: str, folds: int) -> Column:
 def training_rows(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0) -> DataFrame:
     """``text`` and ``label`` of documents whose quality is known, without the held-out fold.
 
-    At most ``SAMPLE_PER_LABEL`` documents of each label are looked up, chosen
+    About ``SAMPLE_PER_LABEL`` documents of each label are looked up, chosen
     by a hash of their id, so that the table of ids is small enough to
     broadcast and texts stay where they are.
     """
     known = labels.filter(fold_of("doc_id", folds) != held_out).filter("quality in (0, 1)")
     known = known.groupBy("doc_id").agg(F.min("quality").alias("label"))
-    rank = F.row_number().over(W.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = known.withColumn("rank", rank).filter(F.col("rank") <= SAMPLE_PER_LABEL)
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
+    chosen = hashed_share(known, "doc_id", SAMPLE_PER_LABEL)
+    return cut_lineage(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label"))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0) -> DataFrame:

@@ -1,14 +1,27 @@
-"""Bounded samples of labelled texts for fitting classifiers."""
+"""Bounded samples of labelled rows for fitting classifiers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 
+def hashed_share(rows: DataFrame, key: str, per_label: int) -> DataFrame:
+    """Rows with about ``per_label`` distinct values of ``key`` for each ``label``, chosen by hash.
+
+    A value is taken if its hash lies in the lowest ``per_label / n`` of all
+    hashes, ``n`` being the label's number of distinct values, counted within a
+    few percent. Only one count per label moves between tasks, however many
+    rows there are or repeat a value. Rows without a label are left out.
+    """
+    own = F.xxhash64(key)
+    sizes = rows.groupBy("label").agg(F.approx_count_distinct(own).alias("n"))
+    place = F.shiftrightunsigned(own, 1) / F.lit(2.0**63)
+    return rows.select("label", key).join(F.broadcast(sizes), "label").filter(place * F.col("n") < per_label).drop("n")
+
+
 def labelled_sample(rows: DataFrame, per_label: int, max_chars: int) -> DataFrame:
-    """At most ``per_label`` rows of each ``label``, chosen by a hash of ``text``.
+    """About ``per_label`` different texts of each ``label``, as ``label`` and ``text``.
 
     Rows without label or text, and texts above ``max_chars`` characters, are
     not eligible, so that rows and size are bounded. The choice depends only
@@ -17,5 +30,4 @@ def labelled_sample(rows: DataFrame, per_label: int, max_chars: int) -> DataFram
     eligible = rows.select("label", "text").filter(
         F.col("label").isNotNull() & F.col("text").isNotNull() & (F.length("text") <= max_chars)
     )
-    rank = F.row_number().over(W.partitionBy("label").orderBy(F.xxhash64("text"), "text"))
-    return eligible.withColumn("rank", rank).filter(F.col("rank") <= per_label).drop("rank")
+    return hashed_share(eligible, "text", per_label).distinct()
