@@ -14,21 +14,22 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm.exact_duplicates import exact_duplicates
 from txnrisk.llm.mixture import token_estimate
-from txnrisk.llm.near_duplicates import near_duplicates
+from txnrisk.llm.near_duplicates import fingerprint_groups, simhash_column
 from txnrisk.llm.packing import packed_documents
 from txnrisk.llm.quality import THRESHOLD, fit_quality, quality_column, training_rows
 from txnrisk.llm.queries import TOKENIZER, mixed_documents, read
-from txnrisk.session import run_folder
+from txnrisk.session import cut_lineage, run_folder
 
 
-def _without(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Documents less those that ``decisions`` (``doc_id``, ``kept``) drops.
+def _apart(docs: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Documents without and with the ids of ``members``, the rows that are not alone in their group.
 
-    Rows that share an id stay together if any of them is kept; rows without
-    an id always stay.
+    A missing id counts as an id. So all rows of a group are in the second
+    part, and only that part has to be grouped.
     """
-    dropped = decisions.groupBy("doc_id").agg(F.max("kept").alias("kept")).filter("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    ids = cut_lineage(members.select(F.col("doc_id").alias("member")).distinct())
+    same = docs["doc_id"].eqNullSafe(ids["member"])
+    return docs.join(ids, same, "left_anti"), docs.join(ids, same, "left_semi")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,14 +39,27 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group with equal texts, the one with the largest id."""
-    return _without(docs, exact_duplicates(docs))
+    """One document of each group with equal texts, the one with the largest id.
+
+    Rows with equal ids, or none, are told apart by their other columns; of
+    wholly equal rows one stays.
+    """
+    alone, copies = _apart(docs, exact_duplicates(docs).filter("group_size > 1"))
+    text = F.sha2(F.coalesce("text", F.lit("")), 256)
+    best = F.max(F.struct("doc_id", F.struct(*docs.columns).alias("row"))).alias("best")
+    return alone.union(copies.groupBy(text).agg(best).select("best.row.*"))
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate component, the one with the smallest id."""
-    found = near_duplicates(docs)
-    return _without(docs, found.select("doc_id", F.expr("doc_id <=> component_id").alias("kept")))
+    """One document of each near-duplicate component, the one with the smallest id; ties as for equal texts."""
+    prints = cut_lineage(docs.select("doc_id", simhash_column("text").alias("fingerprint")))
+    groups = cut_lineage(fingerprint_groups(prints).select("fingerprint", "root", "group_size"))
+    alone, close = _apart(docs, prints.join(groups.filter("group_size > 1"), "fingerprint"))
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.struct(*docs.columns).alias("row"))
+    best = F.min("best").alias("best")
+    # First one row per fingerprint, so that a common one does not gather in the join.
+    firsts = close.select(simhash_column("text").alias("fingerprint"), row.alias("best")).groupBy("fingerprint").agg(best)
+    return alone.union(firsts.join(groups, "fingerprint").groupBy("root").agg(best).select("best.row.*"))
 
 
 def target_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

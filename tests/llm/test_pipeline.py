@@ -57,8 +57,18 @@ def test_one_of_each_group_of_copies_stays(spark, folder):
     docs = documents(spark, ODD)
     ids = lambda df: sorted((r.doc_id for r in df.collect()), key=str)
     exact = pipeline.distinct_texts(spark, docs, folder)
-    assert ids(exact) == [2, 4, 5, 6, 6, None]
-    assert ids(pipeline.distinct_contents(spark, exact, folder)) == [2, 4, 6, 6, None]
+    assert ids(exact) == [2, 4, 5, 6, None]
+    assert ids(pipeline.distinct_contents(spark, exact, folder)) == [2, 4, 6, None]
+
+
+def test_copies_without_an_id_and_different_texts_of_one_id(spark, folder):
+    # Made-up documents: copies that only their source tells apart, and one id for two texts.
+    river, hill = "a text of its own about rivers", "other words on hills and valleys far away"
+    rows = [(None, river, "en", s, 1) for s in ("src0", "src1", "src1")] + [(7, hill, "en", "src0", 1), (7, "unlike both", "en", "src0", 1)]
+    docs = documents(spark, rows + [(None, hill, "en", "src0", 1)])
+    for stage in (pipeline.distinct_texts, pipeline.distinct_contents):
+        left = [(r.doc_id, r.text) for r in stage(spark, docs, folder).collect()]
+        assert Counter(left) == Counter([(None, river), (7, hill), (7, "unlike both")])
 
 
 @needs_tokenizer

@@ -163,6 +163,22 @@ def close_fingerprints(prints: DataFrame, radius: int = 3) -> DataFrame:
     )
 
 
+def fingerprint_groups(prints: DataFrame, radius: int = 3) -> DataFrame:
+    """The component of every distinct ``fingerprint`` of rows with a ``doc_id``.
+
+    Returns ``fingerprint``, ``root`` (the component's smallest fingerprint),
+    ``component_id`` (its smallest id, null if no row has one) and
+    ``group_size``, its number of rows. Components may share an id, never a root.
+    """
+    values = cut_lineage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")))
+    roots = connected_components(close_fingerprints(values.select("fingerprint"), radius), "a", "b")
+    rooted = values.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "first", "n", F.coalesce("root", "fingerprint").alias("root")
+    )
+    named = rooted.groupBy("root").agg(F.min("first").alias("component_id"), F.sum("n").alias("group_size"))
+    return rooted.join(named, "root").select("fingerprint", "root", "component_id", "group_size")
+
+
 def near_duplicates(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 3, radius: int = 3
 ) -> DataFrame:
@@ -176,12 +192,7 @@ def near_duplicates(
     Other columns are ignored; an empty table gives an empty result.
     """
     prints = cut_lineage(docs.select(F.col(doc_id).alias("doc_id"), simhash_column(text, words).alias("fingerprint")))
-    values = cut_lineage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
-    roots = connected_components(close_fingerprints(values.select("fingerprint"), radius), "a", "b")
-    rooted = values.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
-    )
-    named = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "root")
+    named = fingerprint_groups(prints, radius)
     return prints.join(named.select("fingerprint", "component_id"), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
