@@ -17,7 +17,7 @@ from txnrisk.llm.mixture import token_estimate
 from txnrisk.llm.near_duplicates import fingerprint_groups, simhash_column
 from txnrisk.llm.packing import packed_documents
 from txnrisk.llm.quality import THRESHOLD, fit_quality, quality_column, training_rows
-from txnrisk.llm.queries import TOKENIZER, mixed_documents, read
+from txnrisk.llm.queries import EPOCHS, TOKENIZER, mixed_documents, read
 from txnrisk.session import cut_lineage, run_folder
 
 
@@ -63,10 +63,10 @@ def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def target_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Nine tenths of all tokens, chosen so that sources come close to their weights; no document twice."""
+    """As many tokens as there are, with sources at their target weights; scarce ones repeat in up to four epochs."""
     # Whole rows in one column, so that none of theirs meets the mixture's own.
     rows = docs.select("doc_id", "lang", "source", token_estimate().alias("tokens"), F.struct(*docs.columns).alias("row"))
-    return mixed_documents(rows, share=0.9, epochs=1, tokens=F.col("tokens")).select("row.*")
+    return mixed_documents(rows, share=1.0, epochs=EPOCHS, tokens=F.col("tokens")).select("row.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

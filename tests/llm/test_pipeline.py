@@ -6,6 +6,8 @@ from collections import Counter
 import corpus_pipeline as pipeline
 import pytest
 
+from txnrisk.llm.queries import EPOCHS
+
 #: Columns of documents, further ones whose names the stages use themselves.
 SCHEMA = (
     "doc_id long, text string, lang string, source string, n_chars long, "
@@ -48,7 +50,10 @@ def test_every_stage_takes_odd_documents(spark, folder, rows):
     for _, stage in pipeline.STAGES[:-1]:
         left = stage(spark, docs, folder)
         assert left.columns == docs.columns
-        assert not Counter(map(tuple, left.collect())) - Counter(map(tuple, docs.collect()))
+        # Only the mixture may repeat a document, once in each epoch.
+        epochs = EPOCHS if stage is pipeline.target_mixture else 1
+        given = Counter({row: n * epochs for row, n in Counter(map(tuple, docs.collect())).items()})
+        assert not Counter(map(tuple, left.collect())) - given
     packed = pipeline.STAGES[-1][1](spark, docs, folder).collect()
     assert {r.doc_id for r in packed} == {r[0] for r in rows}
 
@@ -71,6 +76,17 @@ def test_copies_without_an_id_and_different_texts_of_one_id(spark, folder):
         assert Counter(left) == Counter([(None, river), (7, hill), (7, "unlike both")])
 
 
+@pytest.mark.parametrize("crawled", [0.08, 0.67], ids=["scarce", "hot"])
+def test_mixture_meets_its_weights_whatever_the_supply(spark, folder, crawled):
+    # Made-up documents of 100 tokens each; crawled ones should be a quarter of all tokens, and English two thirds of each part.
+    n = 3000
+    rows = [(i, f"{i:0400}", "en" if i % 3 else "de", "src0" if i < crawled * n else f"src{1 + i % 2}", 400) for i in range(n)]
+    left = Counter((r.source == "src0", r.lang) for r in pipeline.target_mixture(spark, documents(spark, rows), folder).collect())
+    target = {(True, "en"): 1 / 6, (True, "de"): 1 / 12, (False, "en"): 1 / 2, (False, "de"): 1 / 4}
+    assert abs(sum(left.values()) - n) < 10
+    assert all(abs(left[k] / n - share) < 0.01 for k, share in target.items())
+
+
 @needs_tokenizer
 def test_the_whole_pipeline_packs_what_its_stages_keep(spark, tiny_tables):
     placed = pipeline.run(spark, tiny_tables)

@@ -23,6 +23,8 @@ TOKENIZER = "word_bpe_49k.json"
 DOMAIN_WEIGHTS = {("crawl",): 1.0, ("curated",): 3.0, ("crawl", "en"): 2.0, ("curated", "en"): 2.0}
 #: Sources that come from open crawls; all others are curated.
 CRAWLED = ("src0",)
+#: How often a document of a scarce source is used at most.
+EPOCHS = 4
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,7 +72,7 @@ def mixed_documents(docs: DataFrame, share: float, epochs: int, tokens: Column |
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Documents of a mixture as large as the corpus, with up to four epochs of scarce sources."""
-    return mixed_documents(read(spark, folder, "documents"), share=1.0, epochs=4).select(
+    return mixed_documents(read(spark, folder, "documents"), share=1.0, epochs=EPOCHS).select(
         "doc_id", "lang", "source", "epoch"
     )
 
