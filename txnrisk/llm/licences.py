@@ -3,97 +3,160 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
-from math import log, sqrt
+from importlib.resources import files as package_files
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Short notices by SPDX identifier, as projects put them into headers and licence files.
-TEMPLATES = {
+#: Names by SPDX identifier, as short notices have them. Whole texts lie in ``licence_texts``.
+NAMES = {
+    "0BSD": ("BSD Zero Clause License", "0BSD License"),
+    "AGPL-3.0": ("GNU Affero General Public License, version 3", "AGPL-3.0", "AGPLv3"),
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache-2.0 License"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "Simplified BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "New BSD License"),
+    "CC-BY-4.0": ("CC BY 4.0", "Creative Commons Attribution 4.0 International License"),
+    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
+    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
+    "GPL-1.0": ("GNU General Public License, version 1", "GPL-1.0", "GPLv1"),
+    "GPL-2.0": ("GNU General Public License, version 2", "GPL-2.0", "GPLv2"),
+    "GPL-3.0": ("GNU General Public License, version 3", "GPL-3.0", "GPLv3"),
+    "ISC": ("ISC License",),
+    "LGPL-2.0": ("GNU Library General Public License, version 2", "LGPL-2.0", "LGPLv2"),
+    "LGPL-2.1": ("GNU Lesser General Public License, version 2.1", "LGPL-2.1", "LGPLv2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License, version 3", "LGPL-3.0", "LGPLv3"),
+    "MIT": ("MIT License",),
+    "MPL-2.0": ("Mozilla Public License, version 2.0", "MPL-2.0"),
+}
+#: How short notices go on before a name.
+GRANTS = ("Licensed under the", "Released under the", "Distributed under the terms of the", "This work is licensed under the")
+_GNU = (
+    "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} License as published "
+    "by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+#: Standard headers of source files, and titles of licences whose whole text is not at hand.
+HEADERS = {
+    "AGPL-3.0": (_GNU.format("program", "Affero General Public", "3"), "GNU Affero General Public License Version 3, 19 November 2007"),
     "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance "
         "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ),
-    "MIT": (
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files, to deal in the Software without restriction",
-    ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or any later version.",
-    ),
-    "BSD-3-Clause": (
-        "Licensed under the BSD 3-Clause License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met",
-    ),
-    "CC-BY-4.0": (
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    ),
-    "CC-BY-NC-4.0": (
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    ),
+    "CC-BY-4.0": ("Creative Commons Attribution 4.0 International Public License",),
+    "CC-BY-NC-4.0": ("Creative Commons Attribution-NonCommercial 4.0 International Public License",),
+    "GPL-1.0": (_GNU.format("program", "General Public", "1"),),
+    "GPL-2.0": (_GNU.format("program", "General Public", "2"),),
+    "GPL-3.0": (_GNU.format("program", "General Public", "3"),),
+    "LGPL-2.0": (_GNU.format("library", "Library General Public", "2"),),
+    "LGPL-2.1": (_GNU.format("library", "Lesser General Public", "2.1"),),
+    "LGPL-3.0": (_GNU.format("library", "Lesser General Public", "3"),),
     "MPL-2.0": (
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
     ),
 }
 #: Least cosine of a notice to a template.
 MIN_COSINE = 0.8
 #: Names, without extension, of files that hold the licence of their directory.
 LICENCE_FILES = ("license", "licence", "copying", "notice")
+#: Characters searched at a time, and how far one part reaches into the next: more than any licence has.
+BLOCK, OVERLAP = 1 << 20, 1 << 16
 
 _WORD = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
+_PARAGRAPH = re.compile(r"\n[ \t]*(?:\n|$)")
+#: Words that say nothing about a licence.
+_COMMON = frozenset(
+    "a all an and any are as at be but by can for from has have if in is it its may no not of on one only or other such "
+    "that the their then these this to under was which will with work you your".split()
+)
+
+
+def _words(text: str) -> list[str]:
+    return [w for w in _WORD.findall(text.lower()) if w not in _COMMON]
+
+
+@dataclass(frozen=True)
+class _Templates:
+    """Templates as unit TF-IDF vectors, one row each, the longest first.
+
+    ``weights`` and the columns of ``vectors`` follow ``places``; the last is
+    for words of no template. ``parts`` has each word's squared share in every
+    template. ``least`` is the cosine that counts as a match: no single word
+    reaches it, as "mit" is also German for "with".
+    """
+
+    licences: list[str]
+    lengths: np.ndarray
+    places: dict[str, int]
+    weights: np.ndarray
+    vectors: np.ndarray
+    parts: np.ndarray
+    least: np.ndarray
+
+    def within_reach(self, words: list[str]) -> np.ndarray:
+        """Templates that some of these words may match; the words in common must make up enough of a template."""
+        own = [self.places[w] for w in self.places.keys() & words]
+        return np.flatnonzero(self.parts[own].sum(axis=0) >= self.least**2 - 1e-9)
 
 
 @lru_cache(maxsize=1)
-def _model() -> tuple[dict[str, float], float, dict[str, list[tuple[str, float]]]]:
-    """Weight per template word, weight of other words, and each word's share in the unit vectors of templates."""
-    texts = [(name, Counter(_WORD.findall(x.lower()))) for name, own in TEMPLATES.items() for x in own]
-    seen = Counter(w for _, words in texts for w in words)
-    idf = {w: log((1 + len(texts)) / (1 + n)) + 1 for w, n in seen.items()}
-    shares: dict[str, list[tuple[str, float]]] = {}
-    for i, (name, words) in enumerate(texts):
-        norm = sqrt(sum((n * idf[w]) ** 2 for w, n in words.items()))
-        for w, n in words.items():
-            shares.setdefault(w, []).append((f"{name} {i}", n * idf[w] / norm))
-    return idf, log(1 + len(texts)) + 1, shares
-
-
-def notice_licence(notice: str) -> tuple[str | None, float]:
-    """The licence whose template is most similar to a notice, and the TF-IDF cosine."""
-    idf, other, shares = _model()
-    words = Counter(_WORD.findall(notice.lower()))
-    known = sum((n * idf[w]) ** 2 for w, n in words.items() if w in idf)
-    whole = known + sum((n * other) ** 2 for w, n in words.items() if w not in idf)
-    if known < MIN_COSINE**2 * whole or not whole:  # no template can reach the least cosine
-        return None, 0.0
-    products: Counter[str] = Counter()
-    for w, n in words.items():
-        for template, share in shares.get(w, ()):
-            products[template] += n * idf[w] * share
-    template, best = min(products.items(), key=lambda x: (-round(x[1], 12), x[0]))
-    return template.split()[0], min(1.0, best / sqrt(whole))
+def _templates() -> _Templates:
+    texts = [(name, f"{grant} {x}") for name, own in NAMES.items() for x in own for grant in GRANTS]
+    texts += [(name, x) for name, own in HEADERS.items() for x in own]
+    whole = package_files(__package__).joinpath("licence_texts").iterdir()
+    texts += [(x.name.removesuffix(".txt"), x.read_text(encoding="utf-8")) for x in whole if x.name.endswith(".txt")]
+    found = sorted({(name, tuple(_words(x))) for name, x in texts}, key=lambda x: (-len(x[1]), x))
+    places = {w: i for i, w in enumerate(sorted({w for _, words in found for w in words}))}
+    counts = np.zeros((len(found), len(places) + 1))
+    for row, (_, words) in zip(counts, found, strict=True):
+        np.add.at(row, [places[w] for w in words], 1)
+    # Half the usual logarithm, so that a name does not outweigh all else in a short notice.
+    weights = np.log((1 + len(found)) / (1 + (counts > 0).sum(axis=0))) / 2 + 1
+    vectors = counts * weights
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    least = np.maximum(MIN_COSINE, vectors.max(axis=1) + 1e-6)
+    lengths = np.array([len(words) for _, words in found])
+    return _Templates([x for x, _ in found], lengths, places, weights, vectors, np.ascontiguousarray(vectors.T**2), least)
+
+
+def _best(cosines: np.ndarray) -> tuple[float, int]:
+    """The highest cosine that counts and its template, as a negative number; ties go to the longest."""
+    rounded = np.where(cosines < _templates().least, 0.0, np.minimum(cosines, 1.0).round(9))
+    at = int(rounded.argmax())
+    return float(rounded[at]), -at
+
+
+def _whole(words: list[str]) -> tuple[float, int]:
+    """The template most similar to all words together."""
+    t = _templates()
+    if t.places.keys().isdisjoint(words):
+        return 0.0, 0
+    own, counts = np.unique(np.array(words, object), return_counts=True)
+    at = np.array([t.places.get(w, len(t.places)) for w in own])
+    values = counts * t.weights[at]
+    return _best(t.vectors[:, at] @ values / np.sqrt(values @ values))
 
 
 def text_licence(text: str) -> tuple[str | None, float]:
-    """The best match among all lines and paragraphs of a text; ties go to the first."""
-    best, cosine = None, 0.0
-    for paragraph in re.split(r"\n[ \t]*(?:\n|$)", text):
-        lines = paragraph.split("\n")
-        for notice in dict.fromkeys([*lines, paragraph]):
-            name, similar = notice_licence(notice)
-            if similar > cosine:
-                best, cosine = name, similar
-    return (best, cosine) if cosine >= MIN_COSINE else (None, 0.0)
+    """The licence of the template most similar to any notice in a text, and the TF-IDF cosine.
+
+    Lines, paragraphs and the whole text are notices. Ties go to the longest
+    template.
+    """
+    t = _templates()
+    best = (0.0, 0)
+    for start in range(0, max(1, len(text) - OVERLAP), BLOCK):
+        part = text[start : start + BLOCK + OVERLAP]
+        words = _words(part)
+        if not len(t.within_reach(words)):
+            continue
+        units = dict.fromkeys(x for y in (part.split("\n"), _PARAGRAPH.split(part), [part]) for x in y)
+        best = max(best, *(_whole(_words(x)) for x in units))
+    return (t.licences[-best[1]], best[0]) if best[0] else (None, 0.0)
 
 
 def _found(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
