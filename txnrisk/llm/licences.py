@@ -67,6 +67,7 @@ LICENCE_FILES = ("license", "licence", "copying", "notice")
 BLOCK, OVERLAP = 1 << 20, 1 << 16
 
 _WORD = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
+_UNIT = re.compile(r"\n|(?<=[.!?])\s+")
 _PARAGRAPH = re.compile(r"\n[ \t]*(?:\n|$)")
 #: Words that say nothing about a licence.
 _COMMON = frozenset(
@@ -141,21 +142,62 @@ def _whole(words: list[str]) -> tuple[float, int]:
     return _best(t.vectors[:, at] @ values / np.sqrt(values @ values))
 
 
+def _norms(ids: np.ndarray, squares: np.ndarray, length: int) -> np.ndarray:
+    """Squared length of the TF-IDF vector of every window of so many words."""
+    counts: dict[int, int] = {}
+    norm, out = 0.0, []
+    ids, squares = ids.tolist(), squares.tolist()
+    for i, (word, square) in enumerate(zip(ids, squares, strict=True)):
+        n = counts.get(word, 0)
+        norm += (2 * n + 1) * square
+        counts[word] = n + 1
+        if i >= length:
+            gone = ids[i - length]
+            counts[gone] = n = counts[gone] - 1
+            norm -= (2 * n + 1) * squares[i - length]
+        if i >= length - 1:
+            out.append(norm)
+    return np.array(out)
+
+
+def _windows(words: list[str], templates: np.ndarray) -> tuple[float, int]:
+    """The one of some templates most similar to a window of its own length, over all windows."""
+    t = _templates()
+    names: dict[str, int] = {}
+    ids = np.array([names.setdefault(w, len(names)) for w in words])
+    at = np.array([t.places.get(w, len(t.places)) for w in names])[ids]
+    squares = t.weights[at] ** 2
+    plain = np.concatenate([[0.0], np.cumsum(squares)])
+    cosines = np.zeros(len(t.lengths))
+    for i in templates[t.lengths[templates] <= len(words)]:
+        n = int(t.lengths[i])
+        sums = np.concatenate([[0.0], np.cumsum(t.vectors[i, at] * t.weights[at])])
+        products = sums[n:] - sums[:-n]
+        # Repeated words only make a window's vector longer, so most windows are ruled out by plain sums.
+        near = np.flatnonzero(products >= (MIN_COSINE - 1e-9) * np.sqrt(plain[n:] - plain[:-n]))
+        if len(near):
+            a, b = near[0], near[-1] + 1
+            norms = _norms(ids[a : b + n - 1], squares[a : b + n - 1], n)
+            cosines[i] = (products[a:b] / np.sqrt(norms)).max()
+    return _best(cosines)
+
+
 def text_licence(text: str) -> tuple[str | None, float]:
     """The licence of the template most similar to any notice in a text, and the TF-IDF cosine.
 
-    Lines, paragraphs and the whole text are notices. Ties go to the longest
-    template.
+    Lines, sentences, paragraphs and all windows of a template's length are
+    notices. Ties go to the longest template.
     """
     t = _templates()
     best = (0.0, 0)
     for start in range(0, max(1, len(text) - OVERLAP), BLOCK):
         part = text[start : start + BLOCK + OVERLAP]
         words = _words(part)
-        if not len(t.within_reach(words)):
+        templates = t.within_reach(words)
+        if not len(templates):
             continue
-        units = dict.fromkeys(x for y in (part.split("\n"), _PARAGRAPH.split(part), [part]) for x in y)
-        best = max(best, *(_whole(_words(x)) for x in units))
+        units = dict.fromkeys(x for y in (_UNIT.split(part), part.split("\n"), _PARAGRAPH.split(part), [part]) for x in y)
+        best = max(best, _windows(words, templates), *(_whole(_words(x)) for x in units))
     return (t.licences[-best[1]], best[0]) if best[0] else (None, 0.0)
 
 
