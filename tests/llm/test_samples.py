@@ -1,5 +1,6 @@
 """Samples for fitting classifiers keep to their size, however often a text repeats."""
 
+from txnrisk.llm.language import identify_languages
 from txnrisk.llm.samples import labelled_sample
 
 
@@ -12,8 +13,17 @@ def test_sample_has_about_the_size_asked_for_and_no_text_twice(spark):
     taken = [x.text for x in rows if x.label == "a"]
     assert 300 < len(taken) < 500
     assert len(set(taken)) == len(taken)
-    assert sorted(x.text for x in rows if x.label != "a") == ["one", "two"]
+    long = " ".join(["x" * 11] * 4)
+    assert sorted(x.text for x in rows if x.label != "a") == ["one", "two", long]
 
 
 def test_sample_of_nothing_is_empty(spark):
     assert labelled_sample(spark.createDataFrame([], "label string, text string"), 10, 10).isEmpty()
+
+
+def test_a_language_with_only_long_texts_is_learned(spark):
+    # Made-up texts: short ones in one language, whole books in the other.
+    short, book = "the river and the hills of this land", "der fluss und die berge in diesem land " * 1000
+    rows = [(i, f"{short} {i}", "en") for i in range(30)] + [(100 + i, f"{book} {i}", "de") for i in range(30)]
+    found = identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert all(r.lang_pred == ("en" if r.doc_id < 100 else "de") for r in found)

@@ -73,8 +73,8 @@ def _cluster(x: np.ndarray, k: int, seed: int) -> np.ndarray:
 def fit_languages(rows: DataFrame, clusters: int = 4, seed: int = 0) -> LanguageModel:
     """Fit centroids on rows of ``text`` and ``label``, the language.
 
-    About ``SAMPLE_PER_LANGUAGE`` texts of each language, of
-    ``SAMPLE_MAX_CHARS`` characters at most, are brought together. Without any,
+    About ``SAMPLE_PER_LANGUAGE`` texts of each language are brought together,
+    those above ``SAMPLE_MAX_CHARS`` characters by passages. Without any,
     the language of every text is undetermined.
     """
     sample = labelled_sample(rows, SAMPLE_PER_LANGUAGE, SAMPLE_MAX_CHARS).toPandas().sort_values(["label", "text"])

@@ -90,8 +90,8 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 def fit_quality(rows: DataFrame) -> QualityModel:
     """Train on rows of ``text`` and ``label`` (0 or 1).
 
-    About ``SAMPLE_PER_LABEL`` texts of each label, of ``SAMPLE_MAX_CHARS``
-    characters at most, are brought together. Without any, every text scores
+    About ``SAMPLE_PER_LABEL`` texts of each label are brought together, those
+    above ``SAMPLE_MAX_CHARS`` characters by passages. Without any, every text scores
     one half.
     """
     sample = labelled_sample(rows, SAMPLE_PER_LABEL, SAMPLE_MAX_CHARS).toPandas().sort_values(["label", "text"])

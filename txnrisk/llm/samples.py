@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Passages that a long text is represented by.
+PASSAGES = 4
+
 
 def hashed_share(rows: DataFrame, key: str, per_label: int) -> DataFrame:
     """Rows with about ``per_label`` distinct values of ``key`` for each ``label``, chosen by hash.
@@ -20,14 +23,21 @@ def hashed_share(rows: DataFrame, key: str, per_label: int) -> DataFrame:
     return rows.select("label", key).join(F.broadcast(sizes), "label").filter(place * F.col("n") < per_label).drop("n")
 
 
+def passages(text: str, max_chars: int) -> Column:
+    """A text, or from one above ``max_chars`` characters passages spread evenly from its start to its end."""
+    size = max(1, max_chars // PASSAGES - 1)
+    step = (F.length(text) - size) / (PASSAGES - 1)
+    parts = [F.col(text).substr((F.floor(step * i) + 1).cast("int"), F.lit(size)) for i in range(PASSAGES)]
+    return F.when(F.length(text) <= max_chars, F.col(text)).otherwise(F.concat_ws(" ", *parts))
+
+
 def labelled_sample(rows: DataFrame, per_label: int, max_chars: int) -> DataFrame:
     """About ``per_label`` different texts of each ``label``, as ``label`` and ``text``.
 
-    Rows without label or text, and texts above ``max_chars`` characters, are
-    not eligible, so that rows and size are bounded. The choice depends only
-    on the texts, never on partitioning.
+    Rows without label or text are not eligible. Texts above ``max_chars``
+    characters are represented by passages of about that size together, so that
+    the sample's size is bounded. The choice depends only on the texts, never on
+    partitioning.
     """
-    eligible = rows.select("label", "text").filter(
-        F.col("label").isNotNull() & F.col("text").isNotNull() & (F.length("text") <= max_chars)
-    )
-    return hashed_share(eligible, "text", per_label).distinct()
+    eligible = rows.select("label", "text").filter(F.col("label").isNotNull() & F.col("text").isNotNull())
+    return hashed_share(eligible, "text", per_label).select("label", passages("text", max_chars).alias("text")).distinct()
