@@ -91,6 +91,15 @@ PAYLOADS = [
     '{"event_id":"e11","event_time":1767225600}',
     '{"event_id":true,"user_id":{"a":1},"device":["x"],"location":"[not a list]","event_time":"2026-01-01T00:00:13"}',
     '{"event_id":"true","user_id":7.5,"device":"{}","location":false}',
+    # Nested objects that repeat the names of top-level fields.
+    '{"meta":{"amount":5},"amount":5.0}',
+    '{"x":{"user_id":true,"y":{"z":{"q":1}}},"user_id":"true"}',
+    '{"user_id":"u1","x":[{"user_id":[1,{"amount":"NaN"}]}],"amount":NaN}',
+    '{"event_id":"e}13|","device":"|","location":"1|","user_id":"\\\\"}',
+    '{"event_id":"e14"},{"event_id":"e15"}',
+    '{"event_id":"e16"}]',
+    '{"event_id":01}',
+    '{"event_id":10000000.0,"user_id":-1E5,"amount":-1E5,"event_time":"0000-01-01T00:00:00"}',
     '  {"event_id":"e12","user_id":"u1\\u200b","location":"S\\u00e3o Paulo","event_time":"2026-01-01T00:00:12"}\r\n',
     None,
 ]
@@ -155,6 +164,10 @@ LINES = [
     '{"event_id":"e8","amount":-0.0}',
     '{"event_id":"e9","meta":{"amount":5},"amount":"7"}',
     '{"event_id":10,"user_id":true,"device":"123","location":{"c":"IT"},"amount":5}',
+    '{"meta":{"amount":5},"amount":"5.0"}',
+    '{"meta":{"amount":136.6},"amount":136.60}',
+    '{"meta":{"amount":true},"amount":"true"}',
+    '{"amount":{"amount":7},"meta":[{"amount":{"amount":8}}]}',
 ]
 
 
@@ -168,7 +181,9 @@ def test_decode_text_transaction_lines(spark):
         if exp is not None:
             assert {n: row[n] for n in brute.FIELDS} == exp
     assert rows[0].amount == "136.6" and rows[1].amount == " 71.76 " and rows[2].amount == "150"
-    assert [r.amount for r in rows[10:]] == ["136.60", "1.50e2", "NaN", "-0.0", "7", "5"]
+    assert [r.amount for r in rows[10:]] == [
+        "136.60", "1.50e2", "NaN", "-0.0", "7", "5", "5.0", "136.60", "true", None
+    ]
     assert (rows[15].event_id, rows[15].user_id, rows[15].device, rows[15].location) == (None, None, "123", None)
 
 

@@ -39,7 +39,7 @@ def test_window_features_parse_each_payload_once(spark, data_root):
     topic = read_topic_records(spark, f"{data_root}/sf0.01/txn_messages.parquet")
     p = plan(window_features(decode(topic, keep=()), "5 minutes"))
     assert read_schemas(p) == ["struct<value:binary>"]
-    assert p.count("from_json(StructField(event_id,StringType,true), StructField(user_id") == 1
+    assert p.count("Generate inline") == 1 and p.split("Generate inline")[0].count("from_json") == 0
     assert p.count("Exchange") == 1 and "partial_sum" in p
 
 

@@ -63,7 +63,12 @@ scalar = st.one_of(
     st.none(), st.booleans(), st.integers(-10**12, 10**12), st.text(max_size=8),
     st.floats(allow_nan=False, allow_infinity=False, width=64),
 )
-field_value = st.one_of(scalar, st.lists(st.integers(), max_size=2), st.dictionaries(st.text(max_size=3), st.integers(), max_size=2))
+# Nested values of any depth, often under the names of top-level fields.
+names = st.one_of(st.sampled_from(["event_id", "user_id", "amount", "event_time"]), st.text(max_size=3))
+nested = st.recursive(
+    scalar, lambda inner: st.one_of(st.lists(inner, max_size=3), st.dictionaries(names, inner, max_size=3)), max_leaves=8
+)
+field_value = st.one_of(scalar, nested)
 payload = st.fixed_dictionaries(
     {},
     optional={
@@ -73,13 +78,15 @@ payload = st.fixed_dictionaries(
         "device": field_value,
         "location": field_value,
         "event_time": st.one_of(time_text, scalar),
-        "currency": scalar,
+        "currency": nested,
+        "Amount": nested,
     },
 )
 
 
 def _render(obj, how):
-    text = json.dumps(obj)
+    # Nested values stand before the fields whose names they repeat.
+    text = json.dumps(dict(reversed(obj.items())))
     return {"plain": text, "cut": text[: max(1, len(text) // 2)], "junk": text + " x", "array": f"[{text}]", "pad": f"  {text}\r\n"}[how]
 
 
@@ -97,6 +104,7 @@ def test_decode_property(spark, cases):
 
 
 line_amount = st.one_of(
+    nested,
     st.none(), st.integers(-10**9, 10**9), st.floats(allow_nan=False, allow_infinity=False, width=64),
     st.text(alphabet="0123456789. -eNa", max_size=8), st.booleans(),
 )
@@ -109,12 +117,13 @@ line_object = st.fixed_dictionaries(
         "device": field_value,
         "location": field_value,
         "event_time": st.one_of(time_text, scalar),
+        "meta": nested,
     },
 )
 
 
 def _line(obj, how):
-    text = json.dumps(obj)
+    text = json.dumps(dict(reversed(obj.items())))
     return {
         "plain": text, "bom": "﻿" + text, "pad": f" \t{text}\r", "cut": text[: max(1, len(text) // 2)],
         "junk": "<html>", "blank": "", "null": "null", "array": f"[{text}]",

@@ -1,45 +1,39 @@
 """JSON payload decoding and encoding.
 
-Decoding uses Spark's ``from_json`` with a fixed schema (permissive: missing
-or mistyped fields become null, extra fields are ignored). Two gaps between
-``from_json`` and "exactly one JSON object" are closed with cheap guards:
-
-* ``from_json`` stops after the first object, so ``{...} junk`` would decode;
-  the text must end with its only closing brace or, if it has several, parse
-  as one element of an array that closes where expected.
-* ``from_json`` turns the quoted strings "NaN" and "Infinity" into numbers for
-  a double field; only the bare JSON tokens should give non-finite amounts.
-  The second, text-typed parse runs only for non-finite values.
-* ``from_json`` renders a boolean, object or array as text in a string field;
-  such values should be null. The raw text after the field's key tells the
-  token kind, looked at only for values whose rendering resembles one.
+A field's value depends on how it was written: the string "true" is text, the
+literal ``true`` is not; ``136.60`` keeps its last digit. Spark's ``from_json``
+gives both as the same text. So every string and number is marked before
+parsing: ``"x"`` becomes ``"|x"`` and ``136.60`` becomes ``"136.60|"``. One
+regular expression, which reads strings whole, does this at any depth of
+nesting, and one parse then gives fields whose mark tells their kind.
+
+Nothing may follow the first object. A text whose only closing brace ends it is
+parsed as it is; any other as the first element of an array that ends with an
+element of our own, so that whatever follows the object shows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from txnrisk.functions.columns import as_column
 from txnrisk.functions.times import parse_event_time
-from txnrisk.schemas import TEXT_TXN, TXN_FIELDS, WIRE_TXN
-
-CORRUPT = "_corrupt_record"
-# Identifier and label fields: text, or a number's text on the topic.
-TEXT_FIELDS = ("event_id", "user_id", "device", "location")
-# Text-typed parse: any JSON value converts to text, so only a record that is
-# not an object lands in the corrupt-record field.
-_TEXT_WITH_CORRUPT = T.StructType(list(TEXT_TXN.fields) + [T.StructField(CORRUPT, T.StringType())])
-_AMOUNT_TEXT = T.StructType([T.StructField("amount", T.StringType())])
-# Strict JSON: Spark would otherwise accept single-quoted strings.
-STRICT_JSON = {"allowSingleQuotes": "false"}
-_JSON_OPTIONS = {**STRICT_JSON, "columnNameOfCorruptRecord": CORRUPT}
-
+from txnrisk.schemas import TXN_FIELDS
+
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:[.][0-9]++)?+(?:[eE][+-]?+[0-9]++)?+|NaN|-?Infinity"
+# A whole JSON string, or a number that stands alone.
+_STRING_OR_NUMBER = (
+    r'(?s)"([^"\\]*+(?:\\.[^"\\]*+)*+)"' rf"|(?<![^ \t\r\n,:\[])({_NUMBER})(?![^ \t\r\n,\]}}])"
+)
+_MARK = "|"
+# Keys without the mark, which no marked text can hold.
+_CORRUPT, _END = "corrupt", "end"
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _CORRUPT}
 # One closing brace, then only JSON white space to the end.
 _ENDS_WITH_ONLY_BRACE = "^[^}]*[}][ \\t\\r\\n]*$"
-# Follows the text inside an array, so that an early end of the array shows.
-_END_MARK = "txnrisk end of text"
 
 
 def payload_text(value: Column | str) -> Column:
@@ -47,146 +41,83 @@ def payload_text(value: Column | str) -> Column:
     return as_column(value).cast("string")
 
 
-def ends_like_object(text: Column | str) -> Column:
-    """False when more than one JSON object, or anything else, follows the first, or for invalid UTF-8."""
-    t = as_column(text)
-    items = F.from_json(F.concat(F.lit("["), t, F.lit(f',{{"event_id":"{_END_MARK}"}}]')), "array<struct<event_id:string>>", STRICT_JSON)
-    alone = (F.size(items) == 2) & F.get(items, F.lit(0)).isNotNull() & (F.get(items, F.lit(1))["event_id"] == _END_MARK)
-    return F.coalesce(F.is_valid_utf8(t) & F.when(t.rlike(_ENDS_WITH_ONLY_BRACE), F.lit(True)).otherwise(alone), F.lit(False))
-
+def strip_bom(text: Column | str) -> Column:
+    """Drop a leading byte-order mark."""
+    return F.regexp_replace(as_column(text), "^\\uFEFF", "")
 
-def _top_level(text: Column) -> Column:
-    """The text without the contents of nested objects, up to two levels deep."""
-    for _ in range(2):
-        text = F.regexp_replace(text, "([:,\\[][ \\t\\r\\n]*)[{][^{}]*[}]", "$1[]")
-    return text
 
+def parse_marked(text: Column | str, fields: Sequence[str] = TXN_FIELDS) -> Column:
+    """First step of decoding: the marked values of ``fields``, for :func:`marked_fields`.
 
-def is_json_object(text: Column | str) -> Column:
-    """True when ``text`` is exactly one JSON object (null text gives false)."""
+    This is the costly step; evaluate it once per row.
+    """
     t = as_column(text)
-    parsed = F.from_json(t, _TEXT_WITH_CORRUPT, _JSON_OPTIONS)
-    return F.coalesce(parsed.isNotNull() & parsed[CORRUPT].isNull() & ends_like_object(t), F.lit(False))
-
-
-def _after_key(field: str, token: str) -> str:
-    """Regex: the field's key, a colon, then ``token`` (JSON white space allowed)."""
-    return f'"{field}"[ \\t\\r\\n]*:[ \\t\\r\\n]*{token}'
-
-
-# A JSON number's text.
-_NUMBER_TEXT = "^-?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?$"
-
-
-def _boolean_or_nested(text: Column, field: str, rendered: Column, first: Column) -> Column:
-    """True when the field's value is a JSON boolean, object or array."""
-    return (rendered.isin("true", "false") & text.rlike(_after_key(field, "(true|false)"))) | (
-        first.isin(ord("{"), ord("[")) & text.rlike(_after_key(field, "[\\[{]"))
+    marked = F.regexp_replace(t, _STRING_OR_NUMBER, f'"$2{_MARK}$1"')
+    record = f"struct<{''.join(f'`{_MARK}{name}`: string, ' for name in fields)}{_CORRUPT}: string, {_END}: string>"
+    items = F.from_json(F.concat(F.lit("["), marked, F.lit(f',{{"{_END}":""}}]')), f"array<{record}>", _OPTIONS)
+    # A function of an array's element, so that the parse is evaluated once.
+    alone = lambda x: F.when((F.size(x) == 2) & F.get(x, F.lit(1))[_END].isNotNull(), F.get(x, F.lit(0)))
+    return (
+        F.when(~F.is_valid_utf8(t), None)
+        .when(t.rlike(_ENDS_WITH_ONLY_BRACE), F.from_json(marked, record, _OPTIONS))
+        .otherwise(F.get(F.transform(F.array(items), alone), F.lit(0)))
     )
 
 
-def json_text_field(text: Column, field: str, rendered: Column, allow_numbers: bool) -> Column:
-    """A text field: the JSON string as written (or a number's text), else null.
+def is_object(parsed: Column) -> Column:
+    """Whether the parsed text was exactly one JSON object."""
+    return parsed.isNotNull() & parsed[_CORRUPT].isNull()
 
-    ``rendered`` is Spark's text for the field, which for a boolean, object,
-    array or bare NaN/Infinity is its JSON text; such values become null, and
-    so do numbers unless ``allow_numbers``. Only values whose first character
-    could start such a token are looked at further; for those, the raw text
-    right after the field's key, nested objects left out, tells whether the
-    value was a string. A fractional number keeps its text as written rather than
-    Spark's rendering (``1.0E7``).
-    """
-    t = _top_level(as_column(text))
-    first = F.ascii(rendered)  # code of the first character, no copy
-    gate = first.isin(*[ord(c) for c in ("tf[{\"" if allow_numbers else "tf[{\"-0123456789")])
-    not_text = _boolean_or_nested(t, field, rendered, first) | (
-        rendered.isin('"NaN"', '"Infinity"', '"-Infinity"') & t.rlike(_after_key(field, "-?(NaN|Infinity)"))
-    )
-    if not allow_numbers:
-        not_text = not_text | (rendered.rlike(_NUMBER_TEXT) & t.rlike(_after_key(field, "-?[0-9]")))
-        return F.when(gate & F.coalesce(not_text, F.lit(False)), F.lit(None).cast("string")).otherwise(rendered)
-    # Spark renders a fractional number from its value (1.0E7); keep its text
-    # as written when the literal after the key has the same value.
-    fractional = first.isin(*[ord(c) for c in "-0123456789"]) & rendered.rlike("[.E]") & rendered.rlike(_NUMBER_TEXT)
-    literal = F.regexp_extract(t, _after_key(field, "(-?[0-9][0-9.eE+-]*)"), 1)
-    as_written = F.when(literal.try_cast("double") == rendered.try_cast("double"), literal).otherwise(rendered)
-    return (
-        F.when(gate & F.coalesce(not_text, F.lit(False)), F.lit(None).cast("string"))
-        .when(fractional, as_written)
-        .otherwise(rendered)
-    )
 
+def marked_fields(parsed: Column, fields: Sequence[str] = TXN_FIELDS) -> dict[str, Column]:
+    """Marked value of each field; null where it is missing or null, or the text is not one object."""
+    return {name: parsed[_MARK + name] for name in fields}
 
-def json_number_amount(text: Column, amount: Column) -> Column:
-    """Keep a decoded amount only when it came from a JSON number token."""
-    non_finite = F.isnan(amount) | (F.abs(amount) == F.lit(float("inf")))
-    # A bare NaN/Infinity token renders as quoted text; quoted input does not.
-    raw = F.from_json(text, _AMOUNT_TEXT, STRICT_JSON)["amount"]
-    return F.when(non_finite & ~raw.startswith('"'), F.lit(None).cast("double")).otherwise(amount)
 
+def string_value(marked: Column) -> Column:
+    """A JSON string as written, escapes decoded; null for any other value."""
+    return F.when(marked.startswith(_MARK), F.substring(marked, 2, 2**31 - 1))
 
-def decode_transaction(value: Column | str) -> dict[str, Column]:
-    """Decode a topic payload into the six transaction fields.
 
-    Returns name → column. A payload that is not one JSON object gives all
-    nulls. ``amount`` is a JSON number (NaN kept, quoted text null);
-    ``event_time`` is parsed as a UTC timestamp.
-    """
-    text = payload_text(value)
-    parsed = F.when(ends_like_object(text), F.from_json(text, WIRE_TXN, STRICT_JSON))
-    fields = {name: parsed[name] for name in TXN_FIELDS}
-    for name in TEXT_FIELDS:
-        fields[name] = json_text_field(text, name, fields[name], allow_numbers=True)
-    fields["amount"] = json_number_amount(text, fields["amount"])
-    fields["event_time"] = parse_event_time(fields["event_time"])
-    return fields
+def number_text(marked: Column) -> Column:
+    """A JSON number, or bare NaN or Infinity, as written; null for any other value."""
+    is_number = marked.endswith(_MARK) & marked.rlike("^-?[0-9NI]")
+    return F.when(is_number, F.substring_index(marked, _MARK, 1))
 
 
-# An unquoted JSON number (or non-finite token) right after the "amount" key.
-_AMOUNT_LITERAL = '"amount"[ \\t\\r\\n]*:[ \\t\\r\\n]*(-?(?:[0-9][0-9.eE+-]*|NaN|Infinity))'
+def text_or_digits(marked: Column) -> Column:
+    """A JSON string, or a finite number's text, as written."""
+    return F.coalesce(string_value(marked), F.when(marked.rlike("^-?[0-9]"), number_text(marked)))
 
 
-def strip_bom(text: Column | str) -> Column:
-    """Drop a leading byte-order mark."""
-    return F.regexp_replace(as_column(text), "^\\uFEFF", "")
+def typed_value(name: str, marked: Column) -> Column:
+    """A topic field from its marked value: amounts are numbers, times UTC timestamps, the others text."""
+    if name == "amount":
+        # What stands before the mark: a number, nothing for a string, or no number at all.
+        return F.substring_index(marked, _MARK, 1).try_cast("double")
+    if name == "event_time":
+        return parse_event_time(string_value(marked))
+    return text_or_digits(marked)
 
 
-def parse_text_transaction(text: Column | str) -> tuple[Column, dict[str, Column]]:
-    """First step of reading a JSON line: ``(is_object, rendered fields)``.
+def line_value(name: str, marked: Column) -> Column:
+    """A landed line's field from its marked value: strings, and an amount's number too, as written."""
+    return F.coalesce(string_value(marked), number_text(marked)) if name == "amount" else string_value(marked)
 
-    ``text`` should already be free of a byte-order mark. The rendered fields
-    are Spark's text for each value; :func:`finish_text_fields` turns them
-    into the final fields.
-    """
-    t = as_column(text)
-    parsed = F.from_json(t, _TEXT_WITH_CORRUPT, _JSON_OPTIONS)
-    ok = F.coalesce(parsed.isNotNull() & parsed[CORRUPT].isNull() & ends_like_object(t), F.lit(False))
-    return ok, {name: parsed[name] for name in TXN_FIELDS}
+
+def is_json_object(text: Column | str) -> Column:
+    """True when ``text`` is exactly one JSON object (null text gives false)."""
+    return is_object(parse_marked(text, ()))
 
 
-def finish_text_fields(text: Column, rendered: dict[str, Column]) -> dict[str, Column]:
-    """Final JSON-line fields from their rendered text.
+def decode_transaction(value: Column | str) -> dict[str, Column]:
+    """Decode a topic payload into the six transaction fields, as name and column.
 
-    Non-amount fields keep JSON strings only. An amount that is a boolean,
-    object or array is null; one written as a JSON number keeps its literal text (``136.60`` stays ``136.60``; Spark's JSON
-    reader alone renders the value, ``136.6``); a string amount keeps its
-    content.
+    A payload that is not one JSON object gives all nulls. For DataFrames
+    prefer :func:`txnrisk.operators.decode.decode`, which parses once per row.
     """
-    fields = {
-        name: json_text_field(text, name, col, allow_numbers=False) if name != "amount" else col
-        for name, col in rendered.items()
-    }
-    amount = fields["amount"]
-    literal = F.regexp_extract(text, _AMOUNT_LITERAL, 1)
-    # Use the literal only when it is the parsed amount (same value), never a
-    # number found under some other "amount" key in the line.
-    same_value = literal.try_cast("double") == F.regexp_replace(amount, '"', "").try_cast("double")
-    fields["amount"] = (
-        F.when(F.coalesce(_boolean_or_nested(text, "amount", amount, F.ascii(amount)), F.lit(False)), F.lit(None).cast("string"))
-        .when(F.coalesce(same_value, F.lit(False)), literal)
-        .otherwise(amount)
-    )
-    return fields
+    marked = marked_fields(parse_marked(payload_text(value)))
+    return {name: typed_value(name, m) for name, m in marked.items()}
 
 
 def decode_text_transaction(text: Column | str) -> tuple[Column, dict[str, Column]]:
@@ -194,27 +125,25 @@ def decode_text_transaction(text: Column | str) -> tuple[Column, dict[str, Colum
 
     Returns ``(is_object, fields)``. A leading byte-order mark and surrounding
     white space are ignored. For DataFrames prefer
-    :func:`txnrisk.operators.cleaning.parse_json_lines`, which evaluates the
-    parse once per row.
+    :func:`txnrisk.operators.cleaning.parse_json_lines`, which parses once per row.
     """
-    t = strip_bom(text)
-    ok, rendered = parse_text_transaction(t)
-    return ok, finish_text_fields(t, rendered)
+    parsed = parse_marked(strip_bom(text))
+    return is_object(parsed), {name: line_value(name, m) for name, m in marked_fields(parsed).items()}
 
 
-def undecodable_reason(value: Column | str) -> Column:
+def undecodable_reason(value: Column | str, parsed: Column | None = None) -> Column:
     """Why a payload yields no event time: the first reason that applies.
 
     ``no_payload``, ``not_json_object``, ``no_event_time`` or
     ``bad_event_time``. Meant for rows whose decoded event time is null.
+    ``parsed`` is the payload's :func:`parse_marked`, if there already.
     """
     v = as_column(value)
-    text = payload_text(v)
-    raw_time = F.from_json(text, _TEXT_WITH_CORRUPT, _JSON_OPTIONS)["event_time"]
+    parsed = parse_marked(payload_text(v), ("event_time",)) if parsed is None else parsed
     return (
         F.when(v.isNull() | (F.octet_length(v) == 0), F.lit("no_payload"))
-        .when(~is_json_object(text), F.lit("not_json_object"))
-        .when(raw_time.isNull(), F.lit("no_event_time"))
+        .when(~is_object(parsed), F.lit("not_json_object"))
+        .when(marked_fields(parsed, ("event_time",))["event_time"].isNull(), F.lit("no_event_time"))
         .otherwise(F.lit("bad_event_time"))
     )
 

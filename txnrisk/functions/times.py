@@ -1,9 +1,8 @@
 """Event-time parsing.
 
 Event times are written without a zone and mean UTC. Appending an explicit
-``+00:00`` offset and parsing with a pattern that requires it makes the
-result independent of the session time zone, and rejects text that already
-carries a zone (``Z``, ``+01:00``).
+``+00:00`` offset makes the result independent of the session time zone. A
+regular expression rejects text that already carries a zone (``Z``, ``+01:00``).
 """
 
 from __future__ import annotations
@@ -13,10 +12,8 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import as_column
 
-# Whole seconds with an optional fraction of 1 to 6 digits, then the appended offset.
-EVENT_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
-# The exact text shape; Spark's parser alone is case-insensitive (accepts "t").
-EVENT_TIME_SHAPE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?$"
+# Whole seconds with an optional fraction of 1 to 6 digits; there is no year 0.
+EVENT_TIME_SHAPE = "^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?$"
 
 
 def parse_event_time(text: Column | str) -> Column:
@@ -24,13 +21,10 @@ def parse_event_time(text: Column | str) -> Column:
 
     Accepts exactly ``yyyy-MM-ddTHH:mm:ss`` with an optional 1-6 digit
     fraction and a real calendar date and time: a regular expression checks
-    the shape, the parser the calendar.
+    the shape, the cast the calendar.
     """
     t = as_column(text)
-    return F.when(
-        t.rlike(EVENT_TIME_SHAPE),
-        F.try_to_timestamp(F.concat(t, F.lit("+00:00")), F.lit(EVENT_TIME_PATTERN)),
-    )
+    return F.when(t.rlike(EVENT_TIME_SHAPE), F.concat(t, F.lit("+00:00")).try_cast("timestamp"))
 
 
 def truncate_to_millis(ts: Column | str) -> Column:

@@ -6,20 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from txnrisk.functions.payloads import (
-    STRICT_JSON,
-    TEXT_FIELDS,
-    json_text_field,
-    json_number_amount,
-    ends_like_object,
-    payload_text,
-    undecodable_reason,
-)
 from txnrisk.functions.columns import select_once
-from txnrisk.functions.times import parse_event_time
-from txnrisk.schemas import TXN_FIELDS, WIRE_TXN
+from txnrisk.functions.payloads import marked_fields, parse_marked, payload_text, typed_value, undecodable_reason
+from txnrisk.schemas import TXN_FIELDS
 
 RECORD_ID = ("partition", "offset")
 
@@ -32,29 +22,11 @@ def decode(
     ``keep`` names record columns carried through (by default the record id).
     Only the transaction ``fields`` named are parsed and returned.
     Payloads that are not one JSON object give all-null fields. The payload is
-    parsed once per record: the struct is built in one projection and its
-    fields are read in the next.
+    parsed once per record.
     """
-    text = payload_text("value")
-    wire = StructType([WIRE_TXN[name] for name in fields])
-    parsed = select_once(
-        records,
-        tuple(keep),
-        _txn=F.when(ends_like_object(text), F.from_json(text, wire, STRICT_JSON)),
-        _text=text,
-    )
-    values = {name: F.col(f"_txn.{name}") for name in fields}
-    if "amount" in values:
-        values["amount"] = json_number_amount(F.col("_text"), F.col("_txn.amount"))
-    if "event_time" in values:
-        values["event_time"] = parse_event_time(F.col("_txn.event_time"))
-    typed = select_once(parsed, (*keep, "_text"), **values)
-    # Rare-case checks on the text fields, in a plain projection after the parse.
-    out = {
-        name: json_text_field(F.col("_text"), name, F.col(name), allow_numbers=True) if name in TEXT_FIELDS else F.col(name)
-        for name in fields
-    }
-    return typed.select(*keep, *[c.alias(n) for n, c in out.items()])
+    parsed = select_once(records, tuple(keep), _parsed=parse_marked(payload_text("value"), fields))
+    values = marked_fields(F.col("_parsed"), fields)
+    return parsed.select(*keep, *[typed_value(name, marked).alias(name) for name, marked in values.items()])
 
 
 def quarantine(records: DataFrame) -> DataFrame:
@@ -63,10 +35,10 @@ def quarantine(records: DataFrame) -> DataFrame:
     Columns: partition, offset, reason, payload. These are the records the
     windowed jobs drop without a trace; the reason is only worked out for them.
     """
-    decoded = decode(records, keep=(*RECORD_ID, "value"))
-    bad = decoded.where(F.col("event_time").isNull())
-    return bad.select(
+    parsed = select_once(records, (*RECORD_ID, "value"), _parsed=parse_marked(payload_text("value"), ("event_time",)))
+    time = typed_value("event_time", marked_fields(F.col("_parsed"), ("event_time",))["event_time"])
+    return parsed.where(time.isNull()).select(
         *RECORD_ID,
-        undecodable_reason("value").alias("reason"),
+        undecodable_reason("value", F.col("_parsed")).alias("reason"),
         payload_text("value").alias("payload"),
     )

@@ -10,18 +10,6 @@ from pyspark.sql import types as T
 # Fields of one transaction as it travels on the wire (JSON message or line).
 TXN_FIELDS = ("event_id", "user_id", "amount", "device", "location", "event_time")
 
-# Decoding schema for topic payloads: amount is a JSON number, the rest text.
-WIRE_TXN = T.StructType(
-    [
-        T.StructField("event_id", T.StringType()),
-        T.StructField("user_id", T.StringType()),
-        T.StructField("amount", T.DoubleType()),
-        T.StructField("device", T.StringType()),
-        T.StructField("location", T.StringType()),
-        T.StructField("event_time", T.StringType()),
-    ]
-)
-
 # Landed transactions keep every field as text, amount included.
 TEXT_TXN = T.StructType([T.StructField(name, T.StringType()) for name in TXN_FIELDS])
 
