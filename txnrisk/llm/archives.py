@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import re
 from collections.abc import Iterator
 
@@ -12,25 +13,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.session import run_folder
+
 #: Bytes of a record's block beyond which it continues in a further record.
 SEGMENT_BYTES = 32 * 1024
 #: Records in one file; with the segment size this bounds a file at about 128 MB.
 RECORDS_PER_FILE = 4096
 CHUNK_BYTES = 8 * 1024
+#: Rows and bytes of blocks that a reading task hands over at once.
+BATCH_ROWS = 256
+BATCH_BYTES = 4 * 1024 * 1024
 #: Ends every record, and so serves as line separator of the text files written.
 RECORD_END = "\r\n\r\n"
 VERSION = "WARC/1.1"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 
-_PARTS = (
-    "record_id string, record_type string, target_uri string, refers_to string, payload_digest string, "
-    "origin string, segment int, total_length long, block binary"
-)
-_RECORD = (
-    "record_id string, record_type string, target_uri string, refers_to string, payload_digest string, "
-    "payload binary, intact boolean"
-)
+_FIELDS = ("record_id", "record_type", "target_uri", "refers_to", "payload_digest")
+_RECORD = ", ".join(f"{x} string" for x in _FIELDS) + ", payload binary, intact boolean"
+#: A whole record, or one segment of a record with its block as payload.
+_PART = _RECORD + ", origin string, segment int, total_length long"
+_TYPES = [pa.string()] * 5 + [pa.binary(), pa.bool_(), pa.string(), pa.int32(), pa.int64()]
 
 
 def digest(payload: bytes) -> str:
@@ -143,16 +146,21 @@ def write_archives(
         F.col(uri).cast("string").alias("uri"),
         F.coalesce(F.col(payload).cast("binary"), F.lit(b"")).alias("payload"),
     ).withColumn("sha", F.unhex(F.sha2("payload", 256)))
-    shared = (
-        rows.filter(F.octet_length("payload") >= min_revisit_bytes)
-        .groupBy("sha")
-        .agg(F.max("key").alias("keeper"), F.count("*").alias("n"))
-        .filter("n > 1")
-        .select("sha", "keeper")
-    )
-    rows = rows.join(shared, "sha", "left").select(
-        "key", "uri", "payload", F.when(~F.col("keeper").eqNullSafe(F.col("key")), F.col("keeper")).alias("same_as")
+    # Only keys and hashes move to find copies. They are stored, so that Spark
+    # knows their size and leaves the payloads where they are if it is small.
+    prints = rows.filter(F.octet_length("payload") >= min_revisit_bytes).select("key", "sha")
+    shared = prints.groupBy("sha").agg(F.max("key").alias("same_as"), F.count("*").alias("n")).filter("n > 1")
+    revisits = (
+        prints.join(shared.drop("n"), "sha")
+        .filter(~F.col("same_as").eqNullSafe(F.col("key")))
+        .select(F.col("key").alias("copy"), F.col("sha").alias("copied"), "same_as")
+        .distinct()
     )
+    spark, stored = pages.sparkSession, run_folder(pages.sparkSession, "revisits")
+    revisits.write.parquet(stored)
+    revisits = spark.read.schema(revisits.schema).parquet(stored)
+    is_copy = F.col("key").eqNullSafe(F.col("copy")) & (F.col("sha") == F.col("copied"))
+    rows = rows.join(revisits, is_copy, "left").select("key", "uri", "payload", "same_as")
     (
         rows.mapInArrow(_writer(date, segment_bytes), "record binary")
         .select(F.col("record").cast("string"))
@@ -163,66 +171,53 @@ def write_archives(
     )
 
 
-def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields, lower-cased, and block of each record in one file, gzipped or not."""
-    if data[:2] == b"\x1f\x8b":
-        data = gzip.decompress(data)
-    at = 0
-    while at < len(data):
-        end = data.find(b"\r\n\r\n", at)
-        lines = data[at:end].decode().split("\r\n") if end >= 0 else [""]
-        if not lines[0].startswith("WARC/"):
-            raise ValueError(f"no WARC record at byte {at}")
-        fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines[1:])}
-        start = end + 4
-        at = start + int(fields["content-length"])
-        yield fields, data[start:at]
-        at += len(RECORD_END)
+def parse_records(data: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Header fields, lower-cased, and block of each record of one file, one record in memory at a time."""
+    while first := data.readline():
+        if not first.startswith(b"WARC/"):
+            raise ValueError(f"no WARC record where one should start: {first[:40]!r}")
+        lines = iter(lambda: data.readline().decode().rstrip("\r\n"), "")
+        fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}
+        yield fields, data.read(int(fields["content-length"]))
+        data.read(len(RECORD_END))
 
 
-def _parts(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Records of the files, a bounded number at a time."""
-    names = [x.split()[0] for x in _PARTS.split(", ")]
-    types = [pa.string()] * 6 + [pa.int32(), pa.int64(), pa.binary()]
-
-    def batch(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)], names)
-
-    for part in files:
-        for content in part.column(0):
-            rows = []
-            for f, block in parse_records(content.as_buffer().to_pybytes()):
-                number, total = f.get("warc-segment-number"), f.get("warc-segment-total-length")
-                label = f.get("warc-payload-digest", "").removeprefix("sha1:") or None
-                own = (f.get("warc-record-id"), f["warc-type"], f.get("warc-target-uri"), f.get("warc-refers-to"), label)
-                origin = f.get("warc-segment-origin-id") or (own[0] if number else None)
-                rows.append((*own, origin, number and int(number), total and int(total), block))
-                if len(rows) == 256:
-                    yield batch(rows)
-                    rows = []
-            if rows:
-                yield batch(rows)
+def _whole(own: tuple, block: bytes | None) -> tuple:
+    """A record's fields with its payload and whether it is intact, from its whole block or null."""
+    payload = None if block is None or own[1] == "revisit" else payload_of(block)
+    intact = block is not None if own[1] == "revisit" else payload is not None and own[4] in (None, digest(payload))
+    return (*own, payload, intact)
 
 
-def _decoded(rows: list[tuple]) -> pa.Table:
-    """Rows of record fields, whole block (or null) and type, as result rows."""
-    out = []
-    for record_id, kind, uri, refers_to, label, block in rows:
-        payload = None if block is None or kind == "revisit" else payload_of(block)
-        intact = block is not None if kind == "revisit" else payload is not None and label in (None, digest(payload))
-        out.append((record_id, kind, uri, refers_to, label, payload, intact))
-    names = [x.split()[0] for x in _RECORD.split(", ")]
-    types = [pa.string()] * 5 + [pa.binary(), pa.bool_()]
-    columns = zip(*out, strict=True) if out else [[]] * len(types)
-    return pa.table([pa.array(x, t) for x, t in zip(columns, types, strict=True)], names=names)
+def _part(fields: dict[str, str], block: bytes) -> tuple:
+    number, total = fields.get("warc-segment-number"), fields.get("warc-segment-total-length")
+    label = fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
+    own = (fields.get("warc-record-id"), fields["warc-type"], fields.get("warc-target-uri"), fields.get("warc-refers-to"), label)
+    if number is None:
+        return (*_whole(own, block), None, None, None)
+    return (*own, block, None, fields.get("warc-segment-origin-id") or own[0], int(number), total and int(total))
 
 
-_FIELDS = ("record_id", "record_type", "target_uri", "refers_to", "payload_digest")
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    names = [x.split()[0] for x in _PART.split(", ")]
+    return pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), _TYPES, strict=True)], names)
 
 
-def _whole(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in parts:
-        yield from _decoded([(*(x[k] for k in _FIELDS), x["block"]) for x in part.to_pylist()]).to_batches()
+def _parts(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Records and segments of the files, unzipped as they are read, a bounded number at a time."""
+    for batch in files:
+        for content in batch.column(0):
+            packed = content.as_buffer()
+            data = io.BufferedReader(pa.BufferReader(packed))
+            rows, size = [], 0
+            for fields, block in parse_records(gzip.open(data) if data.peek(2)[:2] == b"\x1f\x8b" else data):
+                rows.append(_part(fields, block))
+                size += len(block)
+                if len(rows) >= BATCH_ROWS or size >= BATCH_BYTES:
+                    yield _batch(rows)
+                    rows, size = [], 0
+            if rows:
+                yield _batch(rows)
 
 
 def _reassembled(segments: pa.Table) -> pa.Table:
@@ -234,12 +229,14 @@ def _reassembled(segments: pa.Table) -> pa.Table:
     """
     rows = sorted(segments.to_pylist(), key=lambda x: x["segment"])
     first = [x for x in rows if x["segment"] == 1]
-    parts = {x["segment"]: x["block"] for x in rows}
+    parts = {x["segment"]: x["payload"] for x in rows}
     total = next((x["total_length"] for x in rows if x["total_length"] is not None), None)
     block = b"".join(parts.values())
     whole = max(parts) == len(parts) and len(block) == total
     head = first or [dict.fromkeys(_FIELDS) | {"record_id": rows[0]["origin"], "record_type": "response"}]
-    return _decoded([(*(x[k] for k in _FIELDS), block if whole and first else None) for x in head])
+    out = [_whole(tuple(x[k] for k in _FIELDS), block if whole and first else None) for x in head]
+    names = [x.split()[0] for x in _RECORD.split(", ")]
+    return pa.table([pa.array(x, t) for x, t in zip(zip(*out, strict=True), _TYPES, strict=False)], names=names)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -248,9 +245,14 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     Columns: ``record_id``, ``record_type``, ``target_uri``, ``refers_to``,
     ``payload_digest`` (as labelled), ``payload`` (null for revisits and broken
     records) and ``intact``: all segments are there, their total length, the
-    transfer framing and the digest are right.
+    transfer framing and the digest are right. A revisit has no payload to
+    check. Files are parsed once, into a table in the shared folder; only
+    segments then move to be put together.
     """
+    parsed = run_folder(spark, "records")
     files = spark.read.format("binaryFile").load(path).select("content")
-    parts = files.mapInArrow(_parts, _PARTS)
-    single = parts.filter("origin is null").mapInArrow(_whole, _RECORD)
-    return single.union(parts.filter("origin is not null").groupBy("origin").applyInArrow(_reassembled, _RECORD))
+    segmented = F.col("segment").isNotNull().alias("segmented")
+    files.mapInArrow(_parts, _PART).select("*", segmented).write.option("compression", "zstd").partitionBy("segmented").parquet(parsed)
+    parts = spark.read.schema(_PART + ", segmented boolean").parquet(parsed)
+    single = parts.filter("not segmented").select(*[x.split()[0] for x in _RECORD.split(", ")])
+    return single.union(parts.filter("segmented").drop("segmented").groupBy("origin").applyInArrow(_reassembled, _RECORD))

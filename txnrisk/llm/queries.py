@@ -15,7 +15,7 @@ from txnrisk.llm.near_duplicates import near_duplicates
 from txnrisk.llm.packing import packed_documents
 from txnrisk.llm.quality import score_quality
 from txnrisk.llm.vectors import neighbours_of_every_twentieth
-from txnrisk.session import run_folder, table_path
+from txnrisk.session import cut_lineage, run_folder, table_path
 
 #: The tokenizer that documents are packed with, in the folder that TOKENIZER_DIR names.
 TOKENIZER = "word_bpe_49k.json"
@@ -46,18 +46,29 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``
     and ``refers_to``; a revisit's payload is that of the response it refers to.
+    A damaged record has neither size nor digest.
     """
     path = run_folder(spark, "archives")
     write_archives(read(spark, folder, "pages"), path)
+    return described_records(read_archives(spark, path))
+
+
+def described_records(records: DataFrame) -> DataFrame:
+    """Page, payload and kind of each record, see :func:`archived_pages`."""
     key = lambda column: F.regexp_extract(column, r"^<urn:record:(-?[0-9]+):", 1).try_cast("long")
-    records = read_archives(spark, path).select(
-        "record_id", "record_type", "refers_to", "payload_digest", F.octet_length("payload").cast("long").alias("bytes")
+    size = F.octet_length("payload").cast("long")
+    own = cut_lineage(
+        records.select(
+            "record_id", "record_type", "refers_to", F.when(F.col("intact"), size).alias("bytes"), F.when(F.col("intact"), F.col("payload_digest")).alias("digest")
+        )
     )
-    full = records.filter("record_type = 'response'").groupBy(F.col("record_id").alias("target")).agg(F.max("bytes").alias("full"))
-    return records.join(full, F.expr("refers_to = target"), "left").select(
+    responses = own.filter("record_type = 'response' and bytes is not null")
+    referred = responses.groupBy(F.col("record_id").alias("target")).agg(F.max(F.struct("bytes", "digest")).alias("full"))
+    is_revisit = F.col("record_type") == "revisit"
+    return own.join(referred, F.expr("refers_to = target"), "left").select(
         key("record_id").alias("page_id"),
-        F.coalesce("bytes", "full").alias("payload_bytes"),
-        "payload_digest",
+        F.when(is_revisit, F.col("full.bytes")).otherwise(F.col("bytes")).alias("payload_bytes"),
+        F.when(is_revisit, F.col("full.digest")).otherwise(F.col("digest")).alias("payload_digest"),
         "record_type",
         key("refers_to").alias("refers_to"),
     )
