@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm.archives import read_archives, write_archives
 from txnrisk.llm.exact_duplicates import exact_duplicates
+from txnrisk.llm.filter_audit import audit, failure_counts
+from txnrisk.llm.fingerprints import compare_with_edits
 from txnrisk.llm.language import identify_languages
+from txnrisk.llm.lexical_search import search
 from txnrisk.llm.mixture import mix
 from txnrisk.llm.near_duplicates import near_duplicates
 from txnrisk.llm.packing import packed_documents
@@ -106,3 +109,18 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Exact-copy group of every document and the row that stays."""
     return exact_duplicates(read(spark, folder, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document, and how like it is to an edited text's and the next document's."""
+    return compare_with_edits(read(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove per source, in every order they could run in."""
+    return audit(failure_counts(read(spark, folder, "documents"), read(spark, folder, "labels")))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that share the terms of each benchmark item best."""
+    return search(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
