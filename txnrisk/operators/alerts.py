@@ -41,6 +41,33 @@ def flagged_transactions(txns: DataFrame, model: LinearModel, duration: str = SE
     )
 
 
+def live_alerts(txns: DataFrame, model: LinearModel, lateness: str, duration: str = SERVING_WINDOW) -> DataFrame:
+    """:func:`flagged_transactions` on a stream: a window's transactions come as soon as it closes.
+
+    Closed windows predicted as fraud are joined with the transactions of their
+    window and user. Both sides forget a window once it has closed.
+    """
+    timed = txns.withWatermark("event_time", lateness).where(F.col("event_time").isNotNull())
+    # A joined stream may have one watermarked column: the window, so the time is copied.
+    time = F.timestamp_micros(F.unix_micros("event_time")).alias("event_time")
+    others = [c for c in txns.columns if c != "event_time"]
+    rows = timed.select(*others, time, F.window("event_time", duration).alias("window"))
+    grouped = timed.groupBy(F.window("event_time", duration).alias("scored_window"), F.col("user_id").alias("scored_user"))
+    totals = grouped.agg(F.sum("amount").alias("total_spend"), F.count(F.lit(1)).alias("transaction_count"))
+    features = totals.withColumn("avg_amount", F.col("total_spend") / F.col("transaction_count"))
+    frauds = score(features, model).where(F.col("prediction") == 1.0)
+    same = (F.col("window") == F.col("scored_window")) & F.col("user_id").eqNullSafe(F.col("scored_user"))
+    return rows.join(frauds, same).select(
+        "partition",
+        "offset",
+        *TXN_FIELDS,
+        F.col("window.start").alias("window_start"),
+        "total_spend",
+        "transaction_count",
+        F.col("probability")[1].alias("fraud_probability"),
+    )
+
+
 def hourly_dashboard(features: DataFrame, model: LinearModel) -> DataFrame:
     """Traffic, active users and predicted fraud per UTC hour, from serving features.
 

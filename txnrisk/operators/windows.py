@@ -92,3 +92,42 @@ def features_from_partials(partials: DataFrame, average: str = "non_null") -> Da
         F.col("rows").cast("long").alias("transaction_count"),
         F.try_divide(F.col("spend"), divisor).alias("avg_amount"),
     )
+
+
+def features_once(df: DataFrame, duration: str, *, lateness: str | None = None) -> DataFrame:
+    """Window features in which every event counts once, however often it was delivered.
+
+    ``df`` are decoded records with ``timestamp``, ``partition`` and
+    ``offset``. Deliveries of one event share ``event_id`` and ``event_time``; the
+    earliest by broker time, partition and offset gives user and amount. Records
+    without an event id all count. On a stream, events are remembered until their
+    window closes, so repeats are recognised across batches and restarts.
+    """
+    source = df.withWatermark("event_time", lateness) if lateness else df
+    record = F.struct("timestamp", "partition", "offset")
+    events = source.groupBy(
+        F.window("event_time", duration).alias("window"),
+        "event_id",
+        F.unix_micros("event_time").alias("time"),
+        F.when(F.col("event_id").isNull(), F.struct("partition", "offset")).alias("alone"),
+    ).agg(F.min_by(F.struct("user_id", "amount"), record).alias("first"))
+    once = events.select(F.window_time("window").alias("event_time"), "first.*")
+    return window_features(once, duration)
+
+
+def spending_bursts(df: DataFrame, gap: str, *, lateness: str | None = None) -> DataFrame:
+    """Spend, count and mean amount per user and burst of payments.
+
+    Neighbouring payments at most ``gap`` apart belong to one burst. A burst has
+    no longest length: its state is three numbers and two times. On a stream a
+    late payment can still join two open bursts.
+    """
+    source = df.withWatermark("event_time", lateness) if lateness else df
+    bursts = source.groupBy(F.session_window("event_time", gap).alias("burst"), "user_id").agg(
+        F.sum("amount").alias("total_spend"), F.count(F.lit(1)).alias("transaction_count"), F.avg("amount").alias("avg_amount")
+    )
+    return bursts.select(
+        F.col("burst.start").alias("burst_start"),
+        (F.col("burst.end") - F.expr(f"INTERVAL {gap}")).alias("burst_end"),
+        *FEATURE_COLUMNS[2:],
+    )

@@ -13,6 +13,7 @@ from __future__ import annotations
 import logging
 from itertools import count
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ from txnrisk.operators.scoring import load_linear_model, prediction_messages as
 from txnrisk.operators.spend import user_spend
 from txnrisk.operators.summaries import feature_summary as summarize_features, score_summary as summarize_scores
 from txnrisk.operators.training import load_model, mllib_predictions, save_model, train
-from txnrisk.operators.windows import features_from_partials, rollup_partials, window_partials
+from txnrisk.operators.windows import features_from_partials, features_once, rollup_partials, spending_bursts, window_partials
 from txnrisk.plans import jobs
 from txnrisk.schemas import (
     FEATURE_COLUMNS,
@@ -50,7 +51,7 @@ from txnrisk.sources.tables import (
     read_score_models,
     read_topic_records,
 )
-from txnrisk.streaming.jobs import start_decode_job, start_feature_job, start_scoring_job
+from txnrisk.streaming.jobs import start_decode_job, start_feature_job, start_scoring_job, start_table_job
 from txnrisk.streaming.metrics import FEATURE_FIGURE, StageMetrics
 from txnrisk.streaming.replay import replay
 from txnrisk.streaming.source import topic_file_stream
@@ -371,6 +372,36 @@ def stream_fraud_scoring(spark: SparkSession, tables: str, model_id: int = 1) ->
     return spark.read.parquet(preds).select(*PREDICTION_COLUMNS)
 
 
+def _table_stream_run(spark: SparkSession, results: DataFrame, name: str) -> DataFrame:
+    """The results of a stream over what there is, appended to a table and read back."""
+    folder = run_folder(spark, name)
+    start_table_job(results, f"{folder}/{name}", f"{folder}/checkpoint", available_now=True).finish()
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in results.schema.fields)
+    # Without a single result there are no files, only the columns.
+    try:
+        return spark.read.schema(columns).parquet(f"{folder}/{name}").select(*results.columns)
+    except AnalysisException:
+        return spark.createDataFrame([], columns)
+
+
+def stream_features_once(spark: SparkSession, tables: str) -> DataFrame:
+    """5-minute features of the feature stream with every event counted once, however often it was sent."""
+    records = decode(_whole_topic_stream(spark, tables), keep=("timestamp", *RECORD_ID), fields=("event_id", *WINDOW_FIELDS))
+    return _table_stream_run(spark, features_once(records, TRAINING_WINDOW, lateness=LATENESS), "features_once")
+
+
+def stream_spending_bursts(spark: SparkSession, tables: str, gap: str = "5 minutes") -> DataFrame:
+    """Closed bursts of payments per user, each with its spend and count."""
+    records = decode(_whole_topic_stream(spark, tables), keep=(), fields=WINDOW_FIELDS)
+    return _table_stream_run(spark, spending_bursts(records, gap, lateness=LATENESS), "spending_bursts")
+
+
+def stream_fraud_alerts(spark: SparkSession, tables: str, model_id: int = 1) -> DataFrame:
+    """Every transaction behind a window predicted as fraud, delivered by a stream when the window closes."""
+    records = decode(_whole_topic_stream(spark, tables))
+    return _table_stream_run(spark, alerts.live_alerts(records, _model(spark, tables, model_id), LATENESS), "fraud_alerts")
+
+
 def stream_scoring_trained_model(spark: SparkSession, tables: str, threshold: float = LABEL_THRESHOLD) -> DataFrame:
     """Predictions of the scoring stream with a classifier just trained on the feature store and saved."""
     folder = run_folder(spark, "trained_scoring")

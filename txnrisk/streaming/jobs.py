@@ -217,3 +217,31 @@ def start_scoring_job(
     out = scoring_stream(records, model, duration, lateness)
     writer = out.writeStream.foreachBatch(each_batch(summarize, write, "prediction"))
     return _start_recorded(out, writer, checkpoint, available_now, query_name, metrics, "prediction", state_partitions)
+
+
+def start_table_job(
+    rows: DataFrame,
+    table: str,
+    checkpoint: str,
+    *,
+    available_now: bool = False,
+    query_name: str | None = None,
+    state_partitions: int | None = None,
+) -> StreamRun:
+    """Append each batch of a stream of results to a Parquet table, as :func:`start_feature_job` does.
+
+    For streams built by the caller, such as features counted once, spending
+    bursts or alerts. Empty batches write nothing; a replayed batch replaces itself.
+    """
+
+    def count(df: DataFrame, batch_id: int) -> dict:
+        return {"rows": df.count()}
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        write_batch(df, table, batch_id)
+
+    writer = rows.writeStream.foreachBatch(each_batch(count, write, "table"))
+    query = _start(
+        writer, checkpoint, available_now, query_name, spark=rows.sparkSession, state_partitions=state_partitions
+    )
+    return StreamRun(query)
