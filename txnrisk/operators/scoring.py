@@ -8,14 +8,15 @@ tables and streams alike.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.payloads import encode_json
 from txnrisk.functions.scoring import fraud_probability, predicted_class, probability_pair
-from txnrisk.operators.labels import usable_features
+from txnrisk.operators.labels import is_usable, usable_features
 from txnrisk.schemas import FEATURES, PREDICTION_COLUMNS
 
 
@@ -36,11 +37,19 @@ def load_linear_model(models: DataFrame, model_id: int = 1) -> LinearModel:
     rows = models.where(F.col("model_id") == F.lit(model_id)).limit(2).collect()
     if len(rows) != 1:
         raise ValueError(f"expected one model with model_id={model_id}, found {len(rows)}")
-    row = rows[0]
+    return _linear_model(rows[0])
+
+
+def load_linear_models(models: DataFrame) -> list[LinearModel]:
+    """All models of a coefficients table, which must be small: one row per trained model."""
+    return [_linear_model(row) for row in models.orderBy("model_id").collect()]
+
+
+def _linear_model(row) -> LinearModel:
     names = tuple(row["feature_names"])
     weights = tuple(float(w) for w in row["weights"])
     if len(names) != len(weights):
-        raise ValueError(f"model {model_id}: {len(names)} feature names but {len(weights)} weights")
+        raise ValueError(f"model {row['model_id']}: {len(names)} feature names but {len(weights)} weights")
     return LinearModel(
         weights=weights,
         intercept=float(row["intercept"]),
@@ -79,6 +88,48 @@ def score_with(df: DataFrame, model) -> DataFrame:
     return mllib_predictions(model, usable_features(df, FEATURES))
 
 
+def score_each(df: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
+    """Usable feature rows once per model, with ``model_id``, its probability ``p`` and ``prediction``.
+
+    All models are applied in one scan. Their number multiplies the rows, so aggregate next.
+    """
+    results = []
+    for model in models:
+        p = fraud_probability(list(model.features), model.weights, model.intercept)
+        usable, positive = is_usable(model.features), predicted_class(p, model.threshold)
+        results.append(F.struct(F.lit(model.model_id).cast("long").alias("model_id"), usable.alias("usable"), p.alias("p"), positive.alias("prediction")))
+    return df.select("*", F.inline(F.array(*results))).where("usable").drop("usable")
+
+
+def quality_by_bin(scored: DataFrame, models: Sequence[LinearModel], label_threshold: float, bins: int = 10) -> DataFrame:
+    """Precision, recall and calibration of each model per bin of equal width of its probability.
+
+    ``scored`` comes from :func:`score_each`. A row is fraud if its spend is above
+    ``label_threshold``. ``precision`` and ``recall`` take every row from the bin up
+    as predicted fraud. Only one row per model and bin is shuffled.
+    """
+    number = sum((F.col("p") >= F.lit(b / bins)).cast("int") for b in range(1, bins))
+    counts = scored.groupBy("model_id", number.alias("bin")).agg(
+        F.count(F.lit(1)).alias("scored"), F.count_if(F.col("total_spend") > label_threshold).alias("fraud"), F.avg("p").alias("mean_probability")
+    )
+    grid = [(m.model_id, b) for m in models for b in range(bins)]
+    rows = scored.sparkSession.createDataFrame(grid, "model_id long, bin int").join(counts, ["model_id", "bin"], "left")
+    own = Window.partitionBy("model_id")
+    up = own.orderBy(F.desc("bin"))
+    zero = F.lit(0).cast("long")
+    rows = rows.withColumns({"scored_rows": F.coalesce("scored", zero), "fraud_rows": F.coalesce("fraud", zero)})
+    caught = F.sum("fraud_rows").over(up)
+    return rows.select(
+        "model_id",
+        "bin",
+        "scored_rows",
+        "fraud_rows",
+        "mean_probability",
+        F.try_divide(caught, F.sum("scored_rows").over(up)).alias("precision"),
+        F.try_divide(caught, F.sum("fraud_rows").over(own)).alias("recall"),
+    )
+
+
 def prediction_view(df: DataFrame, keep_window: bool = True) -> DataFrame:
     """The published prediction columns, optionally with the window bounds."""
     cols = PREDICTION_COLUMNS if keep_window else PREDICTION_COLUMNS[2:]

@@ -22,13 +22,29 @@ from txnrisk.functions.times import parse_event_time
 from txnrisk.operators import alerts, cleaning
 from txnrisk.operators.cleaning import parse_json_lines, valid_amounts
 from txnrisk.operators.decode import RECORD_ID, decode, quarantine
+from txnrisk.operators.history import rows_as_of
 from txnrisk.operators.labels import label_by_threshold, training_rows as labelled_training_rows, usable_features
 from txnrisk.operators.lateness import arrival_report, judged_partials, kept_features, late_cut, late_row_count
-from txnrisk.operators.scoring import load_linear_model, prediction_messages as encode_predictions, prediction_view, score
+from txnrisk.operators.scoring import (
+    load_linear_model,
+    load_linear_models,
+    prediction_messages as encode_predictions,
+    prediction_view,
+    quality_by_bin,
+    score,
+    score_each,
+)
 from txnrisk.operators.spend import user_spend
 from txnrisk.operators.summaries import feature_summary as summarize_features, score_summary as summarize_scores
 from txnrisk.operators.training import load_model, mllib_predictions, save_model, train
-from txnrisk.operators.windows import features_from_partials, features_once, rollup_partials, spending_bursts, window_partials
+from txnrisk.operators.windows import (
+    features_from_partials,
+    features_once,
+    rollup_partials,
+    spending_bursts,
+    window_features,
+    window_partials,
+)
 from txnrisk.plans import jobs
 from txnrisk.schemas import (
     FEATURE_COLUMNS,
@@ -120,6 +136,12 @@ def compact_feature_store(spark: SparkSession, tables: str) -> DataFrame:
     return read_feature_store(spark, path)
 
 
+def training_rows_as_of(spark: SparkSession, tables: str, threshold: float = LABEL_THRESHOLD) -> DataFrame:
+    """Every timed transaction with its user's latest features known at that moment, and the rule label."""
+    txns = cut_lineage(decode(_topic(spark, tables), fields=WINDOW_FIELDS).where(F.col("event_time").isNotNull()))
+    return rows_as_of(txns, _store(spark, tables), window_features(txns, TRAINING_WINDOW), threshold)
+
+
 def rule_labels(spark: SparkSession, tables: str, threshold: float = LABEL_THRESHOLD) -> DataFrame:
     """Feature-store rows labelled 1 when their spend is above the threshold."""
     return label_by_threshold(_store(spark, tables), threshold)
@@ -227,23 +249,18 @@ def score_summary(spark: SparkSession, tables: str, model_id: int = 1) -> DataFr
 def compare_score_models(spark: SparkSession, tables: str, threshold: float = LABEL_THRESHOLD) -> DataFrame:
     """Per stored model: its predictions over the feature store against the spend rule."""
     models = read_score_models(spark, table_path(tables, "score_models"))
-    store, names = _store(spark, tables), [r.model_id for r in models.select("model_id").collect()]
-    counts = None
-    for model_id in names:
-        scored = prediction_view(score(store, load_linear_model(models, model_id)))
-        found, actual = F.col("prediction") == 1.0, F.col("total_spend") > threshold
-        one = scored.agg(
-            F.count(F.lit(1)).alias("scored_rows"),
-            F.count_if(found & actual).alias("true_positives"),
-            F.count_if(found & ~actual).alias("false_positives"),
-            F.count_if(~found & ~actual).alias("true_negatives"),
-            F.count_if(~found & actual).alias("false_negatives"),
-        ).withColumn("model_id", F.lit(model_id))
-        counts = one if counts is None else counts.unionByName(one)
-    if counts is None:
+    loaded = load_linear_models(models)
+    if not loaded:
         raise ValueError("no stored model to compare")
+    found, actual = F.col("prediction") == 1.0, F.col("total_spend") > threshold
+    results = {"true_positives": found & actual, "false_positives": found & ~actual, "true_negatives": ~found & ~actual, "false_negatives": ~found & actual}
+    counted = score_each(_store(spark, tables), loaded).groupBy("model_id").agg(
+        F.count(F.lit(1)).alias("scored_rows"), *[F.count_if(x).alias(name) for name, x in results.items()]
+    )
+    # A model that no row could be scored with has counts of zero.
+    counts = models.select("model_id", "model_name").join(counted, "model_id", "left").na.fill(0, ["scored_rows", *results])
     hits = F.col("true_positives")
-    return counts.join(models.select("model_id", "model_name"), "model_id").select(
+    return counts.select(
         "model_id",
         "model_name",
         "scored_rows",
@@ -256,6 +273,15 @@ def compare_score_models(spark: SparkSession, tables: str, threshold: float = LA
     )
 
 
+def score_model_quality(spark: SparkSession, tables: str, label_threshold: float = LABEL_THRESHOLD) -> DataFrame:
+    """Per stored model and bin of its probability: precision, recall and calibration on data newer than its training."""
+    stored = read_score_models(spark, table_path(tables, "score_models"))
+    models = load_linear_models(stored)
+    scored = score_each(window_features_30s(spark, tables), models)
+    newer = scored.join(F.broadcast(stored.select("model_id", "trained_at")), "model_id").where("window_start >= trained_at")
+    return quality_by_bin(newer, models, label_threshold)
+
+
 def prediction_messages(spark: SparkSession, tables: str, model_id: int = 1) -> DataFrame:
     """Scored feature-store rows as JSON prediction messages, published offline."""
     scored = score_feature_store(spark, tables, model_id)
