@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import math
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
 import pytest
@@ -160,3 +162,86 @@ def test_repeats_and_late_joins_survive_a_restart(spark, tmp_path):
     assert once == {(7.0, 2), (1.0, 1)}
     (burst,) = spark.read.parquet(f"{tmp_path}/bursts").collect()
     assert (burst.total_spend, burst.transaction_count) == (17.0, 4)
+
+
+def test_repaired_store_is_complete(spark, tables, decoded, closed):
+    rows = [(d["event_time"], d["user_id"], d["amount"]) for d in decoded]
+    complete = {k: v for k, v in brute.window_features(rows, MIN5).items() if k[0] + MIN5 <= closed}
+    cut = 1_768_521_600_000_000  # 2026-01-16 in UTC, when the stream restarts
+    runs = [[(d["event_time"], d["user_id"], d["amount"]) for d in decoded if (d["timestamp"] < cut) == early] for early in (True, False)]
+    store, dropped = brute.stream_by_batches(runs, MIN5)
+    count = lambda k: store[k][1] if k in store else 0
+    expected = {k: (*v, count(k)) for k, v in complete.items() if v[1] > count(k)}
+    got = rows_of(q.repair_feature_store(spark, tables))
+    columns = ("total_spend", "transaction_count", "avg_amount", "stored_count")
+    assert_keyed_equal({(r["window_start"], r["user_id"]): tuple(r[c] for c in columns) for r in got}, expected)
+    assert sum(r["transaction_count"] - r["stored_count"] for r in got) == dropped
+
+
+def test_a_repair_leaves_nothing_to_repair(spark):
+    from txnrisk.operators.history import repaired_windows
+
+    columns = "window_start timestamp, user_id string, transaction_count long"
+    table = lambda rows: spark.sql("select timestamp'2026-01-01' as window_start").crossJoin(
+        spark.createDataFrame(rows, "user_id string, transaction_count long")
+    ).to(spark.createDataFrame([], columns).schema)
+    store, complete = table([("a", 1), (None, 2), ("c", 3)]), table([("a", 2), (None, 2), ("b", 1), ("c", 3)])
+    repaired, short = repaired_windows(store, complete)
+    assert {(r.user_id, r.stored_count) for r in short.collect()} == {("a", 1), ("b", 0)}
+    assert sorted(map(str, repaired.collect())) == sorted(map(str, complete.collect()))
+    assert repaired_windows(repaired, complete)[1].count() == 0
+
+
+def test_feature_drift(spark, tables, decoded):
+    serving = brute.window_features([(d["event_time"], d["user_id"], d["amount"]) for d in decoded], SEC30, "per_row").values()
+    store = table_rows(tables, "feature_store")
+    got = {r["feature"]: r for r in rows_of(q.feature_drift(spark, tables))}
+    for i, name in enumerate(("total_spend", "transaction_count", "avg_amount")):
+        sides = [sorted(float(v) for v in side if brute.usable(v)) for side in ([r[name] for r in store], [s[i] for s in serving])]
+        share = lambda values, x: bisect_right(values, x) / len(values)
+        distance = max(abs(share(sides[0], x) - share(sides[1], x)) for x in {*sides[0], *sides[1]})
+        row = got[name]
+        assert (row["training_rows"], row["serving_rows"]) == tuple(map(len, sides))
+        assert abs(row["distance"] - distance) <= 0.01
+        for values, median in zip(sides, (row["training_median"], row["serving_median"]), strict=True):
+            assert bisect_left(values, median) <= 0.51 * len(values) and bisect_right(values, median) >= 0.49 * len(values)
+
+
+def test_activity_by_period(spark, tables, decoded):
+    groups = defaultdict(list)
+    for d in decoded:
+        if d["event_time"] is not None:
+            time = dt.datetime.fromtimestamp(d["event_time"] // 10**6, dt.UTC).replace(tzinfo=None, minute=0, second=0)
+            for period, start in (("hour", time), ("day", time.replace(hour=0)), ("month", time.replace(hour=0, day=1))):
+                groups[period, (start - brute.EPOCH) // dt.timedelta(microseconds=1)].append(d)
+    got = {(r["period"], r["period_start"]): r for r in rows_of(q.activity_by_period(spark, tables))}
+    assert set(got) == set(groups)
+    for key, rows in groups.items():
+        users = len({d["user_id"] for d in rows} - {None})
+        assert got[key]["transaction_count"] == len(rows) and abs(got[key]["active_users"] - users) <= max(0.05 * users, 0.5)
+        amounts = sorted(d["amount"] for d in rows if brute.valid_amount(d["amount"]))
+        for share, value in ((0.5, got[key]["median_amount"]), (0.95, got[key]["p95_amount"])):
+            if not amounts:
+                assert value is None
+            else:
+                assert bisect_left(amounts, value) <= (share + 0.02) * len(amounts) and bisect_right(amounts, value) >= (share - 0.02) * len(amounts)
+
+
+def test_weekly_models_catch_fraud(spark, data_root):
+    tables = str(data_root / "sf0.01")
+    weeks = rows_of(q.retrain_weekly(spark, tables))
+    total = {name: sum(w[name] for w in weeks) for name in weeks[0]}
+    assert total["scored_rows"] == q.train_and_score(spark, tables).count()
+    assert total["caught_rows"] >= 0.9 * total["fraud_rows"] > 0
+    assert total["false_alarms"] <= 0.01 * (total["scored_rows"] - total["fraud_rows"])
+
+
+@pytest.mark.parametrize("query", ["stream_scoring_trained_model", "stream_scoring_boosted_trees"])
+def test_trained_models_score_the_stream(spark, data_root, query):
+    tables = str(data_root / "sf0.01")
+    got = rows_of(getattr(q, query)(spark, tables))
+    features = lambda rows: {(r["window_start"], r["user_id"]): (r["total_spend"], r["transaction_count"], r["avg_amount"]) for r in rows}
+    assert_keyed_equal(features(got), features(rows_of(q.stream_fraud_scoring(spark, tables))))
+    found = [[r["prediction"] for r in got if (r["total_spend"] > 10000) == fraud] for fraud in (True, False)]
+    assert sum(found[0]) >= 0.95 * len(found[0]) > 0 and sum(found[1]) <= 0.01 * len(found[1])
+    assert all((r["probability"][1] > 0.5) == (r["prediction"] == 1.0) for r in got)

@@ -1,4 +1,4 @@
-"""Each transaction with its user's features as they were known at that moment."""
+"""Features as they were known at a moment, and repair of what was known too early."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.operators.labels import label_by_threshold
 from txnrisk.schemas import LABEL_THRESHOLD, LATENESS, TRAINING_WINDOW
+from txnrisk.session import cut_lineage
 
 #: Time span of one user that is sorted in one task.
 SPAN = "6 hours"
@@ -72,3 +73,19 @@ def rows_as_of(
         *[F.col(f"known.{name}").alias(name) for name in _FEATURES[1:]],
         "label",
     )
+
+
+def repaired_windows(store: DataFrame, complete: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A feature store with lost and short windows replaced, and those windows.
+
+    A window is short if ``complete`` counts more transactions in it. The second
+    table has the complete rows with ``stored_count``, 0 for a window that was lost.
+    """
+    held = store.select(F.col("window_start").alias("held_start"), F.col("user_id").alias("held_user"), F.col("transaction_count").alias("held_count"))
+    same = (F.col("window_start") == F.col("held_start")) & F.col("user_id").eqNullSafe(F.col("held_user"))
+    stored_count = F.coalesce("held_count", F.lit(0)).cast("long")
+    short = cut_lineage(
+        complete.join(held, same, "left").where(F.col("transaction_count") > stored_count).select(*complete.columns, stored_count.alias("stored_count"))
+    )
+    replaced = short.select(F.col("window_start").alias("held_start"), F.col("user_id").alias("held_user"))
+    return store.join(replaced, same, "left_anti").unionByName(short.drop("stored_count")), short

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -42,6 +42,14 @@ def train(df: DataFrame, features: tuple[str, ...] = FEATURES, label: str = "lab
     return Pipeline(stages=[assembler(features), lr]).fit(df)
 
 
+def train_boosted(df: DataFrame, features: tuple[str, ...] = FEATURES, label: str = "label", **params) -> PipelineModel:
+    """Fit assembler + gradient-boosted trees on every row (no split)."""
+    check_classes(df, label)
+    # Many bins, so that a tree can cut close to a rule's threshold.
+    settings = {"maxIter": 10, "maxDepth": 3, "maxBins": 1024, "seed": 1} | params
+    return Pipeline(stages=[assembler(features), GBTClassifier(featuresCol="features", labelCol=label, **settings)]).fit(df)
+
+
 def save_model(model: PipelineModel, path: str) -> None:
     """Save the pipeline, replacing any model saved at ``path`` before."""
     model.write().overwrite().save(path)

@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.amounts import coerce_amount
-from txnrisk.functions.times import parse_event_time
-from txnrisk.operators import alerts, cleaning
+from txnrisk.functions.times import parse_event_time, truncate_to_millis
+from txnrisk.operators import activity, alerts, cleaning, drift
 from txnrisk.operators.cleaning import parse_json_lines, valid_amounts
 from txnrisk.operators.decode import RECORD_ID, decode, quarantine
-from txnrisk.operators.history import rows_as_of
+from txnrisk.operators.history import repaired_windows, rows_as_of
 from txnrisk.operators.labels import label_by_threshold, training_rows as labelled_training_rows, usable_features
 from txnrisk.operators.lateness import arrival_report, judged_partials, kept_features, late_cut, late_row_count
 from txnrisk.operators.scoring import (
@@ -36,7 +36,7 @@ from txnrisk.operators.scoring import (
 )
 from txnrisk.operators.spend import user_spend
 from txnrisk.operators.summaries import feature_summary as summarize_features, score_summary as summarize_scores
-from txnrisk.operators.training import load_model, mllib_predictions, save_model, train
+from txnrisk.operators.training import load_model, mllib_predictions, save_model, train, train_boosted
 from txnrisk.operators.windows import (
     features_from_partials,
     features_once,
@@ -428,10 +428,10 @@ def stream_fraud_alerts(spark: SparkSession, tables: str, model_id: int = 1) ->
     return _table_stream_run(spark, alerts.live_alerts(records, _model(spark, tables, model_id), LATENESS), "fraud_alerts")
 
 
-def stream_scoring_trained_model(spark: SparkSession, tables: str, threshold: float = LABEL_THRESHOLD) -> DataFrame:
-    """Predictions of the scoring stream with a classifier just trained on the feature store and saved."""
+def _score_stream_with_new_model(spark: SparkSession, tables: str, fit, threshold: float) -> DataFrame:
+    """Train on the feature store, save the model, load it and score the topic as a stream."""
     folder = run_folder(spark, "trained_scoring")
-    jobs.training_job(spark, table_path(tables, "feature_store"), f"{folder}/fraud_model", threshold)
+    save_model(fit(jobs.training_frame(_store(spark, tables), threshold)), f"{folder}/fraud_model")
     start_scoring_job(
         _whole_topic_stream(spark, tables),
         load_model(f"{folder}/fraud_model"),
@@ -443,6 +443,16 @@ def stream_scoring_trained_model(spark: SparkSession, tables: str, threshold: fl
     return spark.read.parquet(f"{folder}/predictions").select(*PREDICTION_COLUMNS)
 
 
+def stream_scoring_trained_model(spark: SparkSession, tables: str, threshold: float = LABEL_THRESHOLD) -> DataFrame:
+    """Predictions of the scoring stream with a classifier just trained on the feature store and saved."""
+    return _score_stream_with_new_model(spark, tables, train, threshold)
+
+
+def stream_scoring_boosted_trees(spark: SparkSession, tables: str, threshold: float = LABEL_THRESHOLD) -> DataFrame:
+    """Predictions of the scoring stream with boosted trees just trained on the feature store and saved."""
+    return _score_stream_with_new_model(spark, tables, train_boosted, threshold)
+
+
 def scoring_stage_metrics(spark: SparkSession, tables: str, model_id: int = 1) -> DataFrame:
     """Per-batch stage metrics of one scoring-stream run over the topic."""
     folder, _ = _scoring_stream_run(spark, tables, model_id)
@@ -547,6 +557,64 @@ def published_predictions(spark: SparkSession, topic_table: str) -> DataFrame:
     return parsed.dropDuplicates(["window_start", "user_id"]).select(*PREDICTION_COLUMNS)
 
 
+def repair_feature_store(spark: SparkSession, tables: str, restart_at: str = RESTART_AT) -> DataFrame:
+    """Windows of a restarted feature stream's store that lost late transactions, complete again.
+
+    Writes the repaired store: lost and short windows are replaced, all others stay as they were.
+    """
+    store = stream_features_restart(spark, tables, restart_at)
+    txns = cut_lineage(decode(_topic(spark, tables), keep=(), fields=WINDOW_FIELDS))
+    latest = txns.agg(F.max(truncate_to_millis("event_time")) - F.expr(f"INTERVAL {LATENESS}")).first()[0]
+    complete = window_features(txns, TRAINING_WINDOW).where(F.col("window_end") <= F.lit(latest))
+    repaired, short = repaired_windows(store, complete)
+    path = f"{run_folder(spark, 'repaired')}/feature_store"
+    write_table(repaired, path)
+    return short
+
+
+def retrain_weekly(spark: SparkSession, tables: str, threshold: float = LABEL_THRESHOLD) -> DataFrame:
+    """Per week: a model trained on all history before it and saved, and its predictions for that week."""
+    partials = cut_lineage(window_partials(decode(_topic(spark, tables), keep=(), fields=WINDOW_FIELDS), SERVING_WINDOW))
+    recent = features_from_partials(rollup_partials(partials, TRAINING_WINDOW))
+    history = cut_lineage(jobs.training_frame(_store(spark, tables).unionByName(recent), threshold))
+    # Weeks start on Monday; the epoch was a Thursday.
+    week = F.window("window_start", "7 days", startTime="4 days").start
+    serving = cut_lineage(features_from_partials(partials, average="per_row").withColumn("week_start", week))
+    folder = run_folder(spark, "weekly")
+    weeks = []
+    for number, (start,) in enumerate(serving.select("week_start").distinct().orderBy("week_start").collect()):
+        known = history.where(F.col("window_end") <= F.lit(start))
+        save_model(train(known), f"{folder}/models/version={number}")
+        rows = usable_features(serving.where(F.col("week_start") == F.lit(start)))
+        predictions = mllib_predictions(load_model(f"{folder}/models/version={number}"), rows)
+        write_table(predictions, f"{folder}/predictions/version={number}")
+        weeks.append((number, start, known.count()))
+    if not weeks:
+        raise ValueError("no transactions to score")
+    found, actual = F.col("prediction") == 1.0, F.col("total_spend") > threshold
+    counts = spark.read.parquet(f"{folder}/predictions").groupBy("version").agg(
+        F.count(F.lit(1)).alias("scored_rows"),
+        F.count_if(actual).alias("fraud_rows"),
+        F.count_if(found & actual).alias("caught_rows"),
+        F.count_if(found & ~actual).alias("false_alarms"),
+    )
+    versions = spark.createDataFrame(weeks, "version int, week_start timestamp, training_rows long")
+    return versions.join(counts, "version", "left").na.fill(0).drop("version")
+
+
+def feature_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """How far serving features have moved from those in the feature store."""
+    return drift.feature_drift(_store(spark, tables), cut_lineage(window_features_30s(spark, tables)))
+
+
+def activity_by_period(spark: SparkSession, tables: str) -> DataFrame:
+    """Active users and typical spend per hour, day and month, from stored hourly summaries."""
+    path = f"{run_folder(spark, 'activity')}/hourly_summaries"
+    txns = decode(_topic(spark, tables), keep=(), fields=WINDOW_FIELDS).where(F.col("event_time").isNotNull())
+    write_table(activity.hourly_summaries(txns), path)
+    return activity.activity(spark.read.parquet(path))
+
+
 def _hourly_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Decoded topic rows with the start of their ingest hour as arrival batch."""
     return decode(_topic(spark, tables), keep=("timestamp",), fields=WINDOW_FIELDS).withColumn(
