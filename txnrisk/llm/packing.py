@@ -108,7 +108,8 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
 
     A length goes where the sum over all gaps of the squared number of open
     bins with that gap becomes smallest; ties go to the smaller gap. Full bins
-    do not count.
+    do not count. A new bin is opened only if no open one fits: it can lower the
+    sum too, but with long pieces costs up to 4 % more bins.
     """
     bins, offsets = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
     open_bins: list[list[int]] = [[] for _ in range(capacity + 1)]
@@ -117,14 +118,12 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
     for i in np.argsort(-lengths, kind="stable"):
         size = int(lengths[i])
         gaps = size + np.flatnonzero(count[size:capacity])
-        best, gap = 2 * count[capacity - size] + 1 if size < capacity else 0, capacity
+        gap = capacity
         if len(gaps):
             # A bin leaves its gap and joins a smaller one, or closes.
             change = 2 * (count[gaps - size] - count[gaps]) + 2
             change[gaps == size] = 1 - 2 * count[size]
-            least = int(change.argmin())
-            if change[least] <= best:
-                gap = int(gaps[least])
+            gap = int(gaps[change.argmin()])
         if gap == capacity:
             own, used = used, used + 1
         else:
