@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.functions.columns import select_once
 from txnrisk.llm.exact_duplicates import exact_duplicates
 from txnrisk.llm.mixture import token_estimate
 from txnrisk.llm.near_duplicates import fingerprint_groups, simhash_column
@@ -58,7 +59,8 @@ def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.struct(*docs.columns).alias("row"))
     best = F.min("best").alias("best")
     # First one row per fingerprint, so that a common one does not gather in the join.
-    firsts = close.select(simhash_column("text").alias("fingerprint"), row.alias("best")).groupBy("fingerprint").agg(best)
+    # Evaluated after the rows are parted: Spark would otherwise take every document's fingerprint again.
+    firsts = select_once(close, (), fingerprint=simhash_column("text"), best=row).groupBy("fingerprint").agg(best)
     return alone.union(firsts.join(groups, "fingerprint").groupBy("root").agg(best).select("best.row.*"))
 
 
