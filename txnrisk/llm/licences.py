@@ -20,9 +20,13 @@ NAMES = {
     "Apache-2.0": ("Apache License, Version 2.0", "Apache-2.0 License"),
     "BSD-2-Clause": ("BSD 2-Clause License", "Simplified BSD License"),
     "BSD-3-Clause": ("BSD 3-Clause License", "New BSD License"),
+    "BSL-1.0": ("Boost Software License, Version 1.0", "BSL-1.0"),
     "CC-BY-4.0": ("CC BY 4.0", "Creative Commons Attribution 4.0 International License"),
     "CC-BY-NC-4.0": ("CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
     "CC-BY-SA-4.0": ("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
+    "CC0-1.0": ("CC0 1.0", "Creative Commons Zero 1.0 Universal Public Domain Dedication"),
+    "EPL-1.0": ("Eclipse Public License, version 1.0", "EPL-1.0"),
+    "EPL-2.0": ("Eclipse Public License, version 2.0", "EPL-2.0"),
     "GPL-1.0": ("GNU General Public License, version 1", "GPL-1.0", "GPLv1"),
     "GPL-2.0": ("GNU General Public License, version 2", "GPL-2.0", "GPLv2"),
     "GPL-3.0": ("GNU General Public License, version 3", "GPL-3.0", "GPLv3"),
@@ -32,6 +36,7 @@ NAMES = {
     "LGPL-3.0": ("GNU Lesser General Public License, version 3", "LGPL-3.0", "LGPLv3"),
     "MIT": ("MIT License",),
     "MPL-2.0": ("Mozilla Public License, version 2.0", "MPL-2.0"),
+    "Unlicense": ("The Unlicense",),
 }
 #: How short notices go on before a name.
 GRANTS = ("Licensed under the", "Released under the", "Distributed under the terms of the", "This work is licensed under the")
@@ -39,6 +44,10 @@ _GNU = (
     "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} License as published "
     "by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
 )
+_ECLIPSE = (
+    "This program and the accompanying materials are made available under the terms of the Eclipse Public License v{0} "
+    "which accompanies this distribution, and is available at {1}"
+)
 #: Standard headers of source files, and titles of licences whose whole text is not at hand.
 HEADERS = {
     "AGPL-3.0": (_GNU.format("program", "Affero General Public", "3"), "GNU Affero General Public License Version 3, 19 November 2007"),
@@ -48,6 +57,12 @@ HEADERS = {
     ),
     "CC-BY-4.0": ("Creative Commons Attribution 4.0 International Public License",),
     "CC-BY-NC-4.0": ("Creative Commons Attribution-NonCommercial 4.0 International Public License",),
+    "BSL-1.0": (
+        "Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt or copy at "
+        "http://www.boost.org/LICENSE_1_0.txt)",
+    ),
+    "EPL-1.0": (_ECLIPSE.format("1.0", "http://www.eclipse.org/legal/epl-v10.html"),),
+    "EPL-2.0": (_ECLIPSE.format("2.0", "https://www.eclipse.org/legal/epl-2.0/"), "Eclipse Public License - v 2.0"),
     "GPL-1.0": (_GNU.format("program", "General Public", "1"),),
     "GPL-2.0": (_GNU.format("program", "General Public", "2"),),
     "GPL-3.0": (_GNU.format("program", "General Public", "3"),),

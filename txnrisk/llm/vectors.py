@@ -20,8 +20,10 @@ BLOCK = 16384
 QUERY_BLOCK = 1024
 #: Queries estimated at a time within a block.
 _ROWS = 128
-#: Blocks are dealt to a grid of so many candidate rows and query columns.
+#: Blocks are dealt to a grid of so many candidate rows and query columns, and
+#: as many times that each way as the index has ``GRID_BLOCKS`` blocks.
 GRID = (32, 4)
+GRID_BLOCKS = 128
 #: Bits of a code for each component of a vector.
 BITS_PER_COMPONENT = 4
 #: Width of the error bounds in standard deviations.
@@ -156,7 +158,7 @@ def usable_vectors(table: DataFrame, vec_id: str = "vec_id", vector: str = "embe
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int = 20, grid: tuple[int, int] = GRID
+    vectors: DataFrame, queries: DataFrame, k: int = 20, grid: tuple[int, int] | None = None
 ) -> DataFrame:
     """The ``k`` vectors with the largest inner product for every query, itself left out.
 
@@ -164,8 +166,9 @@ def nearest_neighbours(
     them. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``,
     computed in double precision; ties go to the smaller id. Queries and
     vectors meet in blocks: each block of one with each block of the other.
-    The cells of ``grid`` are searched in parallel, so take more of them on a
-    large cluster; queries are copied to each of its rows, vectors to each column.
+    The cells of ``grid`` are searched in parallel; queries are copied to each
+    of its rows, vectors to each column. Unless given, it grows with the index,
+    so that the work in one cell does not.
     """
     spark = vectors.sparkSession
     vectors = cut_lineage(vectors.select("vec_id", "vector"))
@@ -174,9 +177,10 @@ def nearest_neighbours(
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rotation = Rotation.random(np.mean([x.vector for x in sample], axis=0))
 
-    rows, columns = grid
+    blocks = -(-vectors.count() // BLOCK)
+    rows, columns = grid or (n * -(-blocks // GRID_BLOCKS) for n in GRID)
     # Full blocks, as each gives k candidates to every query.
-    index = vectors.repartition(-(-vectors.count() // BLOCK)).mapInArrow(
+    index = vectors.repartition(blocks).mapInArrow(
         _blocks(BLOCK, rotation), "ids binary, vectors binary, codes binary, scale binary, bound binary"
     )
     asked = queries.select("vec_id", "vector").mapInArrow(_blocks(QUERY_BLOCK, None), "ids binary, vectors binary")
