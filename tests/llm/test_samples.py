@@ -1,5 +1,6 @@
 """Samples for fitting classifiers keep to their size, however often a text repeats."""
 
+from txnrisk.llm import language
 from txnrisk.llm.language import identify_languages
 from txnrisk.llm.samples import labelled_sample
 
@@ -27,3 +28,13 @@ def test_a_language_with_only_long_texts_is_learned(spark):
     rows = [(i, f"{short} {i}", "en") for i in range(30)] + [(100 + i, f"{book} {i}", "de") for i in range(30)]
     found = identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
     assert all(r.lang_pred == ("en" if r.doc_id < 100 else "de") for r in found)
+
+
+def test_many_languages_share_one_sample(spark, monkeypatch):
+    rows = spark.range(800).selectExpr("concat('text ', id) as text", "concat('l', id % 40) as label")
+    taken = []
+    whole = language.labelled_sample
+    monkeypatch.setattr(language, "SAMPLE_TEXTS", 200)
+    monkeypatch.setattr(language, "labelled_sample", lambda *x: taken.append(x[1]) or whole(*x))
+    language.fit_languages(rows)
+    assert taken == [5]

@@ -20,6 +20,8 @@ from txnrisk.session import cut_lineage
 BITS = 48
 #: Words of 64 bits in the table that keeps unsuspected texts where they are: about 4 MB.
 FILTER_WORDS = 1 << 18
+#: Fingerprints that one owner compares at a time, about.
+OWNED = 1 << 22
 
 _MESSAGE = "sender int, owner int, n int, width int, quotients binary, remainders binary"
 
@@ -124,12 +126,12 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     table gives an empty result.
     """
     spark = docs.sparkSession
-    owners = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     sha = F.unhex(F.sha2("text", 256))
     as_number = F.conv(F.hex(F.substring("sha", 1, BITS // 8)), 16, 10).cast("long")
 
     prints = cut_lineage(texts.select("doc_id", sha.alias("sha"), F.spark_partition_id().alias("sender")))
+    owners = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-prints.count() // OWNED))
     numbers = prints.select("sender", as_number.alias("print"))
     answers = numbers.mapInArrow(_send(owners), _MESSAGE).groupBy("owner").applyInArrow(
         _answer, "sender int, owner int, shared binary"

@@ -14,8 +14,9 @@ from txnrisk.llm.samples import labelled_sample
 
 #: Hashed byte trigrams.
 FEATURES = 8192
-#: Size of the sample that centroids are fitted on.
+#: Size of the sample that centroids are fitted on: texts of each language, and of all together.
 SAMPLE_PER_LANGUAGE = 600
+SAMPLE_TEXTS = 12_000
 SAMPLE_MAX_CHARS = 20_000
 #: Texts with a cosine distance above this to every centroid are marked as rejected.
 MAX_DISTANCE = 0.8
@@ -74,10 +75,13 @@ def fit_languages(rows: DataFrame, clusters: int = 4, seed: int = 0) -> Language
     """Fit centroids on rows of ``text`` and ``label``, the language.
 
     About ``SAMPLE_PER_LANGUAGE`` texts of each language are brought together,
-    those above ``SAMPLE_MAX_CHARS`` characters by passages. Without any,
-    the language of every text is undetermined.
+    fewer if all would be more than ``SAMPLE_TEXTS``; those above
+    ``SAMPLE_MAX_CHARS`` characters by passages. Without any, the language of
+    every text is undetermined.
     """
-    sample = labelled_sample(rows, SAMPLE_PER_LANGUAGE, SAMPLE_MAX_CHARS).toPandas().sort_values(["label", "text"])
+    languages = rows.select("label").distinct().count()
+    each = min(SAMPLE_PER_LANGUAGE, SAMPLE_TEXTS / max(languages, 1))
+    sample = labelled_sample(rows, each, SAMPLE_MAX_CHARS).toPandas().sort_values(["label", "text"])
     if sample.empty:
         return LanguageModel(np.zeros(FEATURES), np.zeros((1, FEATURES)), np.array([UNDETERMINED], object))
     seen = sum(((trigram_counts(x) > 0).astype(np.float32) for x in sample["text"]), np.zeros(FEATURES, np.float32))

@@ -136,12 +136,20 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
     return bins, offsets
 
 
-def pack(pieces: DataFrame, capacity: int = 4096, group: int = GROUP) -> DataFrame:
+def _copy_numbers(table: pa.Table, names: tuple[str, ...]) -> np.ndarray:
+    """0 for the first row with its values in these columns, 1 for the second, and so on; all 0 without columns."""
+    if not names:
+        return np.zeros(table.num_rows, np.int64)
+    return table.select(names).to_pandas().groupby(list(names), dropna=False).cumcount().to_numpy()
+
+
+def pack(pieces: DataFrame, capacity: int = 4096, group: int = GROUP, apart: tuple[str, ...] = ()) -> DataFrame:
     """Place rows with a ``length`` of 1 to ``capacity`` into sequences.
 
     Adds ``sequence_id`` and ``offset``, replacing columns of these names;
     other columns are carried along, so leave out wide ones. Rows are dealt
     evenly to tasks of about ``group`` rows, each with sequences of its own.
+    Rows that are equal in all columns of ``apart`` never share a sequence.
     """
     names = [x for x in pieces.columns if x not in ("sequence_id", "offset")]
     pieces = cut_lineage(pieces.select(*names))
@@ -154,21 +162,28 @@ def pack(pieces: DataFrame, capacity: int = 4096, group: int = GROUP) -> DataFra
         if not batches:
             return
         table = pa.Table.from_batches(batches)
-        bins, offsets = sum_of_squares(table.column("length").to_numpy().astype(np.int64), capacity)
-        bins += TaskContext.get().partitionId() << 40
+        lengths, copies = table.column("length").to_numpy().astype(np.int64), _copy_numbers(table, apart)
+        bins, offsets = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
+        first = TaskContext.get().partitionId() << 40
+        for copy in range(copies.max() + 1):
+            own = copies == copy
+            placed_bins, offsets[own] = sum_of_squares(lengths[own], capacity)
+            bins[own] = placed_bins + first
+            first += int(placed_bins.max()) + 1
         yield from table.append_column("sequence_id", pa.array(bins)).append_column("offset", pa.array(offsets)).to_batches()
 
     schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
     return pieces.repartition(tasks).mapInArrow(placed, schema)
 
 
-def packed_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
+def packed_documents(docs: DataFrame, tokenizer: str, copies_apart: bool = False) -> DataFrame:
     """Pack all documents into sequences of at most 4096 tokens and say where each piece lies.
 
     Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` (of the
     piece's ids), ``sequence_id`` and ``offset``. An empty text is one piece
-    with the end mark alone; repeated rows are each packed; other columns are
-    ignored.
+    with the end mark alone; repeated rows are each packed, with
+    ``copies_apart`` never into one sequence; other columns are ignored.
     """
     pieces = token_pieces(docs, tokenizer).withColumn("ids_crc32", F.crc32("ids"))
-    return pack(pieces.select("doc_id", "piece", "start", "length", "ids_crc32"))
+    pieces = pieces.select("doc_id", "piece", "start", "length", "ids_crc32")
+    return pack(pieces, apart=("doc_id", "piece", "ids_crc32") if copies_apart else ())

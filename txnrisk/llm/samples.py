@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 PASSAGES = 4
 
 
-def hashed_share(rows: DataFrame, key: str, per_label: int) -> DataFrame:
+def hashed_share(rows: DataFrame, key: str, per_label: float) -> DataFrame:
     """Rows with about ``per_label`` distinct values of ``key`` for each ``label``, chosen by hash.
 
     A value is taken if its hash lies in the lowest ``per_label / n`` of all
@@ -31,7 +31,7 @@ def passages(text: str, max_chars: int) -> Column:
     return F.when(F.length(text) <= max_chars, F.col(text)).otherwise(F.concat_ws(" ", *parts))
 
 
-def labelled_sample(rows: DataFrame, per_label: int, max_chars: int) -> DataFrame:
+def labelled_sample(rows: DataFrame, per_label: float, max_chars: int) -> DataFrame:
     """About ``per_label`` different texts of each ``label``, as ``label`` and ``text``.
 
     Rows without label or text are not eligible. Texts above ``max_chars``
