@@ -72,8 +72,8 @@ def target_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place of every remaining document's tokens in training sequences."""
-    return packed_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    """Place of every remaining document's tokens in training sequences, none of which repeats a document."""
+    return packed_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), copies_apart=True)
 
 
 STAGES = [
