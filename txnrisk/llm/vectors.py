@@ -18,14 +18,17 @@ CENTRE_SAMPLE = 4096
 #: Vectors in one block of the index, and queries in one block.
 BLOCK = 16384
 QUERY_BLOCK = 1024
-#: Queries estimated at a time within a block.
+#: Queries and codes estimated at a time within a block.
 _ROWS = 128
+_CODES = 1024
+#: The signs that each value of a byte stands for.
+_SIGNS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) * 2.0 - 1
 #: Blocks are dealt to a grid of so many candidate rows and query columns, and
 #: as many times that each way as the index has ``GRID_BLOCKS`` blocks.
 GRID = (32, 4)
 GRID_BLOCKS = 128
 #: Bits of a code for each component of a vector.
-BITS_PER_COMPONENT = 4
+BITS_PER_COMPONENT = 2
 #: Width of the error bounds in standard deviations.
 CONFIDENCE = 2.5
 
@@ -60,7 +63,54 @@ class Rotation:
         aligned = np.where(length > 0, aligned, 1.0)
         spread = np.sqrt(np.maximum(1 - aligned**2, 0) / (bits - 1)) / aligned
         codes = np.packbits(turned > 0, axis=1)
-        return codes, (length / aligned / np.sqrt(bits)).astype(np.float32), (CONFIDENCE * length * spread).astype(np.float32)
+        return codes, length / aligned / np.sqrt(bits), CONFIDENCE * length * spread
+
+
+class Nearest:
+    """The ``k`` nearest vectors found so far for each of a block of queries."""
+
+    def __init__(self, own: np.ndarray, queries: np.ndarray, k: int):
+        self.own, self.queries, self.k = own, queries, k
+        self.ids = [np.zeros(0, "<i8")] * len(own)
+        self.scores = [np.zeros(0)] * len(own)
+
+    def level(self, i: int) -> float:
+        """The score that a vector must reach to be among the nearest of query ``i``."""
+        return self.scores[i][-1] if len(self.ids[i]) == self.k else -np.inf
+
+    def add(self, i: int, ids: np.ndarray, scores: np.ndarray) -> None:
+        good = (scores >= self.level(i)) & (ids != self.own[i])
+        if good.any():
+            ids, scores = np.append(self.ids[i], ids[good]), np.append(self.scores[i], scores[good])
+            order = np.lexsort((ids, -scores))[: self.k]
+            self.ids[i], self.scores[i] = ids[order], scores[order]
+
+    def rows(self) -> pa.RecordBatch:
+        own = np.repeat(self.own, [len(x) for x in self.ids])
+        columns = own, np.concatenate(self.ids), np.concatenate(self.scores)
+        return pa.record_batch([pa.array(x) for x in columns], ["query_id", "vec_id", "score"])
+
+
+def sign_products(codes: np.ndarray, turned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Products of rotated queries with the signs in packed codes, in whole steps, and each query's step.
+
+    A table holds each query's sum for all 256 values of a byte, so a code
+    costs one lookup a byte. Sums are rounded to steps that keep the total
+    within 16 bits, which puts a product off by half a step a byte at most.
+    """
+    width = codes.shape[1]
+    tables = np.stack([_SIGNS @ turned[:, 8 * b : 8 * b + 8].T for b in range(width)])
+    step = np.maximum(np.abs(tables).max(axis=(0, 1)) / (32767 // width), 1e-300)
+    tables = np.rint(tables / step).astype(np.int16)
+    columns = codes.T.astype(np.intp)
+    total = np.empty((len(codes), len(turned)), np.int16)
+    held = np.empty((_CODES, len(turned)), np.int16)
+    for at in range(0, len(codes), _CODES):
+        part = total[at : at + _CODES]
+        part[:] = 0
+        for table, column in zip(tables, columns, strict=True):
+            part += np.take(table, column[at : at + _CODES], axis=0, out=held[: len(part)], mode="clip")
+    return np.ascontiguousarray(total.T), step
 
 
 @dataclass(frozen=True)
@@ -73,31 +123,28 @@ class Block:
     scale: np.ndarray
     bound: np.ndarray
 
-    def search(self, own: np.ndarray, queries: np.ndarray, rotation: Rotation, k: int) -> tuple[np.ndarray, ...]:
-        """Query row, id and exact score of the ``k`` nearest to each query, itself left out.
+    def search(self, best: Nearest, rotation: Rotation) -> None:
+        """Add this block's vectors to the nearest of each query.
 
-        Only vectors whose estimate plus its bound reaches the k-th best lower
-        bound are compared exactly; ``own`` has the queries' ids.
+        Inner products are estimated from the packed codes. Only vectors whose
+        estimate plus its bound reaches the query's k-th best score so far are
+        read and compared exactly. A query without k neighbours yet takes its
+        first level from the vectors with the highest estimates.
         """
-        signs = np.unpackbits(self.codes, axis=1).astype(np.float32) * 2 - 1
-        signs *= self.scale[:, None]
-        found = []
-        for at in range(0, len(queries), _ROWS):
-            q = queries[at : at + _ROWS]
-            estimate = (q @ rotation.matrix.T).astype(np.float32) @ signs.T + (q @ rotation.centre)[:, None].astype(np.float32)
-            bound = np.linalg.norm(q, axis=1)[:, None].astype(np.float32) * self.bound
-            estimate[own[at : at + _ROWS, None] == self.ids] = -np.inf
-            lower = estimate - bound
-            n = min(k, lower.shape[1])
-            level = np.partition(lower, -n, axis=1)[:, -n, None]
-            i, j = np.nonzero((estimate + bound >= level) & np.isfinite(estimate))
-            score = np.einsum("ij,ij->i", q[i], self.vectors[j])
-            order = np.lexsort((self.ids[j], -score, i))
-            i, j, score = i[order], j[order], score[order]
-            place = np.arange(len(i)) - np.searchsorted(i, i)
-            best = place < k
-            found.append((i[best] + at, self.ids[j[best]], score[best]))
-        return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+        first, rounding = 4 * best.k, self.codes.shape[1] / 2
+        for at in range(0, len(best.own), _ROWS):
+            queries = best.queries[at : at + _ROWS]
+            products, steps = sign_products(self.codes, queries @ rotation.matrix.T)
+            for i, (q, product, step) in enumerate(zip(queries, products, steps, strict=True), at):
+                highest = (product + rounding) * (step * self.scale)
+                level, centre = best.level(i), q @ rotation.centre
+                if level == -np.inf and len(self.ids) > first:
+                    near = np.argpartition(highest, -first)[-first:]
+                    near = near[self.ids[near] != best.own[i]]
+                    level = np.sort(np.einsum("ij,j->i", self.vectors[near], q))[-best.k]
+                highest += np.linalg.norm(q) * self.bound
+                near = np.flatnonzero(highest >= level - centre)
+                best.add(i, self.ids[near], np.einsum("ij,j->i", self.vectors[near], q))
 
 
 def _blocks(size: int, rotation: Rotation | None):
@@ -130,14 +177,20 @@ def _search(rotation: Rotation, k: int):
     size, width = len(rotation.centre), len(rotation.matrix) // 8
 
     def searched(pairs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A block of queries meets the blocks of its cell one after another.
+        best = None
         for part in pairs:
             for i in range(part.num_rows):
                 raw = [x[i].as_buffer() for x in part.columns]
                 own, queries, ids, vectors = (np.frombuffer(x, t) for x, t in zip(raw, ("<i8", "<f8") * 2, strict=False))
-                codes, scale, bound = (np.frombuffer(x, t) for x, t in zip(raw[4:], ("u1", "<f4", "<f4"), strict=True))
-                block = Block(ids, vectors.reshape(-1, size), codes.reshape(-1, width), scale, bound)
-                row, near, score = block.search(own, queries.reshape(-1, size), rotation, k)
-                yield pa.record_batch([pa.array(own[row]), pa.array(near), pa.array(score)], ["query_id", "vec_id", "score"])
+                codes, scale, bound = (np.frombuffer(x, t) for x, t in zip(raw[4:], ("u1", "<f8", "<f8"), strict=True))
+                if best is None or not np.array_equal(best.own, own):
+                    if best:
+                        yield best.rows()
+                    best = Nearest(own.copy(), queries.reshape(-1, size).copy(), k)
+                Block(ids, vectors.reshape(-1, size), codes.reshape(-1, width), scale, bound).search(best, rotation)
+        if best:
+            yield best.rows()
 
     return searched
 
@@ -179,7 +232,7 @@ def nearest_neighbours(
 
     blocks = -(-vectors.count() // BLOCK)
     rows, columns = grid or (n * -(-blocks // GRID_BLOCKS) for n in GRID)
-    # Full blocks, as each gives k candidates to every query.
+    # Full blocks, as lookup tables are built once for each block and query.
     index = vectors.repartition(blocks).mapInArrow(
         _blocks(BLOCK, rotation), "ids binary, vectors binary, codes binary, scale binary, bound binary"
     )
