@@ -22,7 +22,8 @@ from helpers import rows_of
 from txnrisk.operators.lateness import late_cut, late_cut_features, late_row_count
 from txnrisk.operators.decode import decode
 from txnrisk.operators.scoring import LinearModel
-from txnrisk.schemas import TOPIC_RECORD
+from txnrisk.plans import queries
+from txnrisk.schemas import FEATURE_ROW, SCORE_MODEL, TOPIC_RECORD
 from txnrisk.sources.tables import read_feature_store
 from txnrisk.streaming import StageMetrics, replay, start_feature_job, start_scoring_job, topic_file_stream
 from txnrisk.streaming.metrics import FEATURE_FIGURE
@@ -226,3 +227,27 @@ def test_state_partitions_apply_to_the_query_only(spark, scratch):
         meta = json.loads(fh.read().splitlines()[1])
     assert meta["conf"]["spark.sql.shuffle.partitions"] == "3"
     assert len(glob.glob(f"{scratch}/ck/state/0/[0-9]*")) == 3
+
+
+def stored_tables(spark, folder, events):
+    """A topic in several files, one model and a feature store with both classes, all made up."""
+    records = topic(spark, [(0, u, t, a, t) for u, t, a in events]).drop("delivery")
+    records.repartition(3).write.parquet(f"{folder}/txn_messages.parquet")
+    model = (1, "m", ["total_spend", "transaction_count", "avg_amount"], [0.001, 0.0, 0.0], -10.0, 0.5, at(0))
+    spark.createDataFrame([model], SCORE_MODEL).write.parquet(f"{folder}/score_models.parquet")
+    rows = [(at(5 * i), at(5 * i + 5), "a", s, 1, s) for i, s in enumerate([10.0, 500.0, 9000.0, 12000.0, 30000.0, 50000.0] * 5)]
+    spark.createDataFrame(rows, FEATURE_ROW).write.parquet(f"{folder}/feature_store.parquet")
+
+
+@pytest.mark.parametrize("name", ["stream_fraud_scoring"])
+def test_a_stream_reads_a_topic_of_several_files(spark, scratch, name):
+    stored_tables(spark, f"{scratch}/some", [("a", at(0), 10), ("b", at(10), 40000), ("a", at(20), 5), ("z", at(60), 1)])
+    got = rows_of(getattr(queries, name)(spark, f"{scratch}/some"))
+    assert {(r["window_start"], r["user_id"], r["total_spend"]) for r in got} == {
+        (us(at(0)), "a", 10.0), (us(at(10)), "b", 40000.0), (us(at(20)), "a", 5.0)
+    }
+    assert all(r.get("prediction", r["total_spend"] > 10000) == (r["total_spend"] > 10000) for r in got)
+    # No window has closed yet.
+    stored_tables(spark, f"{scratch}/none", [("a", at(0), 10)])
+    nothing = getattr(queries, name)(spark, f"{scratch}/none")
+    assert nothing.count() == 0 and nothing.columns == list(got[0])

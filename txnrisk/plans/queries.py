@@ -16,6 +16,7 @@ from itertools import count
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from txnrisk.functions.amounts import coerce_amount
 from txnrisk.functions.times import parse_event_time, truncate_to_millis
@@ -51,6 +52,7 @@ from txnrisk.schemas import (
     LABEL_THRESHOLD,
     LATENESS,
     PREDICTION_COLUMNS,
+    PREDICTION_ROW,
     PREDICTION_TOPIC,
     SERVING_WINDOW,
     TRAINING_WINDOW,
@@ -331,8 +333,9 @@ def train_and_score(spark: SparkSession, tables: str, threshold: float = LABEL_T
 
 
 def _whole_topic_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """The stored topic as a stream."""
-    return topic_file_stream(spark, tables, glob="txn_messages.parquet")
+    """The stored topic, a single file or a folder of them, as a stream."""
+    # A stream cannot read the path of a single file, but it can read a pattern that matches it.
+    return topic_file_stream(spark, table_path(tables, "[t]xn_messages"), base=tables)
 
 
 def stream_decode_to_table(spark: SparkSession, tables: str, restart_at: str = RESTART_AT) -> DataFrame:
@@ -355,6 +358,17 @@ def stream_decode_to_table(spark: SparkSession, tables: str, restart_at: str = R
     return spark.read.parquet(table)
 
 
+def _stream_results(spark: SparkSession, path: str, columns: StructType | str) -> DataFrame:
+    """The table that a stream has filled; there is none if no batch had a result."""
+    nothing = spark.createDataFrame([], columns)
+    try:
+        return spark.read.schema(nothing.schema).parquet(path).select(*nothing.columns)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return nothing
+
+
 def _feature_stream_run(spark: SparkSession, tables: str):
     folder = run_folder(spark, "feature_stream")
     store = f"{folder}/feature_store"
@@ -395,7 +409,7 @@ def _scoring_stream_run(spark: SparkSession, tables: str, model_id: int):
 def stream_fraud_scoring(spark: SparkSession, tables: str, model_id: int = 1) -> DataFrame:
     """Predictions published by the scoring stream over the whole topic."""
     _, preds = _scoring_stream_run(spark, tables, model_id)
-    return spark.read.parquet(preds).select(*PREDICTION_COLUMNS)
+    return _stream_results(spark, preds, PREDICTION_ROW)
 
 
 def _table_stream_run(spark: SparkSession, results: DataFrame, name: str) -> DataFrame:
@@ -403,11 +417,7 @@ def _table_stream_run(spark: SparkSession, results: DataFrame, name: str) -> Dat
     folder = run_folder(spark, name)
     start_table_job(results, f"{folder}/{name}", f"{folder}/checkpoint", available_now=True).finish()
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in results.schema.fields)
-    # Without a single result there are no files, only the columns.
-    try:
-        return spark.read.schema(columns).parquet(f"{folder}/{name}").select(*results.columns)
-    except AnalysisException:
-        return spark.createDataFrame([], columns)
+    return _stream_results(spark, f"{folder}/{name}", columns)
 
 
 def stream_features_once(spark: SparkSession, tables: str) -> DataFrame:

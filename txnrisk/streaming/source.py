@@ -18,6 +18,7 @@ def topic_file_stream(
     glob: str | None = None,
     max_files_per_trigger: int | None = None,
     min_partitions: int | None = None,
+    base: str | None = None,
 ) -> DataFrame:
     """Stream the topic-record Parquet files of ``folder``.
 
@@ -25,12 +26,16 @@ def topic_file_stream(
     a folder). ``max_files_per_trigger`` caps each micro-batch.
     ``min_partitions`` redistributes each micro-batch over that many tasks
     before decoding, like the Kafka source's ``minPartitions``; it costs a
-    shuffle, so use it only for stores of few, large files.
+    shuffle, so use it only for stores of few, large files. ``folder`` can be a
+    pattern; ``base`` is then the folder below which names such as ``day=1``
+    are columns.
     """
     reader = spark.readStream.schema(TOPIC_RECORD)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if base:
+        reader = reader.option("basePath", base)
     stream = reader.parquet(folder)
     return stream.repartition(int(min_partitions)) if min_partitions else stream
