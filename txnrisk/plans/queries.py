@@ -450,7 +450,7 @@ def _score_stream_with_new_model(spark: SparkSession, tables: str, fit, threshol
         predictions_table=f"{folder}/predictions",
         available_now=True,
     ).finish()
-    return spark.read.parquet(f"{folder}/predictions").select(*PREDICTION_COLUMNS)
+    return _stream_results(spark, f"{folder}/predictions", PREDICTION_ROW)
 
 
 def stream_scoring_trained_model(spark: SparkSession, tables: str, threshold: float = LABEL_THRESHOLD) -> DataFrame:
