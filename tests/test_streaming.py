@@ -239,7 +239,9 @@ def stored_tables(spark, folder, events):
     spark.createDataFrame(rows, FEATURE_ROW).write.parquet(f"{folder}/feature_store.parquet")
 
 
-@pytest.mark.parametrize("name", ["stream_fraud_scoring", "stream_scoring_boosted_trees", "stream_scoring_trained_model"])
+@pytest.mark.parametrize(
+    "name", ["stream_fraud_scoring", "stream_scoring_boosted_trees", "stream_scoring_trained_model", "stream_window_features"]
+)
 def test_a_stream_reads_a_topic_of_several_files(spark, scratch, name):
     stored_tables(spark, f"{scratch}/some", [("a", at(0), 10), ("b", at(10), 40000), ("a", at(20), 5), ("z", at(60), 1)])
     got = rows_of(getattr(queries, name)(spark, f"{scratch}/some"))

@@ -49,6 +49,7 @@ from txnrisk.operators.windows import (
 from txnrisk.plans import jobs
 from txnrisk.schemas import (
     FEATURE_COLUMNS,
+    FEATURE_ROW,
     LABEL_THRESHOLD,
     LATENESS,
     PREDICTION_COLUMNS,
@@ -381,7 +382,7 @@ def _feature_stream_run(spark: SparkSession, tables: str):
 def stream_window_features(spark: SparkSession, tables: str) -> DataFrame:
     """Closed 5-minute windows appended to a feature store by the feature stream."""
     _, store = _feature_stream_run(spark, tables)
-    return read_feature_store(spark, store)
+    return _stream_results(spark, store, FEATURE_ROW)
 
 
 def feature_stage_metrics(spark: SparkSession, tables: str) -> DataFrame:
