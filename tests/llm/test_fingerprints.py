@@ -56,3 +56,12 @@ def test_edited_texts_and_likeness_match_a_plain_version(spark, tiny_tables):
     small = {7: "é b c d", 9: ""}
     rows = spark.createDataFrame(list(small.items()), "doc_id long, text string")
     check_edits(small, {r.doc_id: r for r in compare_with_edits(rows).collect()})
+
+
+def test_documents_are_read_for_one_pass_only(spark, tmp_path):
+    rows = [(i, f"{i} a b c d e") for i in range(6)] + [(5, "again x y")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/docs")
+    found = compare_with_edits(spark.read.parquet(f"{tmp_path}/docs"))
+    # What is left to do needs the stored fingerprints and digests, not the texts.
+    assert found.inputFiles() and not [f for f in found.inputFiles() if f"{tmp_path}/docs" in f]
+    assert {r.doc_id for r in found.collect()} == set(range(6))

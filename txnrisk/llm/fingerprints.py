@@ -127,13 +127,17 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     kept = F.left("text", F.length("text") - F.floor(F.length("text") / 3).cast("int"))
     texts = docs.join(starts, "doc_id").select("doc_id", "text", F.concat(kept, "start").alias("edited"))
     both = F.inline(F.array(*[F.struct(F.lit(n).alias("version"), F.col(c).alias("text")) for n, c in enumerate(("text", "edited"))]))
-    prints = stored(fingerprints(texts.select("doc_id", both), ("doc_id", "version"), "text"), "fingerprints")
+    digests = texts.groupBy("doc_id").agg(F.collect_list(F.sha2("edited", 256)).alias("digests"))
+    # Stored together, so that both use the same shuffle of the whole texts.
+    prints = fingerprints(texts.select("doc_id", both), ("doc_id", "version"), "text").join(digests, "doc_id")
+    prints = stored(prints, "fingerprints")
     own = prints.filter("version = 0").select("doc_id", "fingerprint")
-    edited = prints.filter("version = 1").select("doc_id", F.col("fingerprint").alias("edited_fingerprint"))
+    edited = prints.filter("version = 1").select(
+        "doc_id", F.explode("digests").alias("edited_sha256"), F.col("fingerprint").alias("edited_fingerprint")
+    )
     following = own.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
-    digests = texts.select("doc_id", F.sha2("edited", 256).alias("edited_sha256"))
     return (
-        links.join(digests, "doc_id").join(own, "doc_id").join(edited, "doc_id").join(following, "next_id").select(
+        links.join(own, "doc_id").join(edited, "doc_id").join(following, "next_id").select(
             "doc_id",
             "n_chars",
             "edited_sha256",
